@@ -1,0 +1,20 @@
+"""Broadcasting of lookup tables behind a size check."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups (products, tariffs, payment methods) hold a handful of rows. Above
+# this many rows a side is joined with a shuffle instead of being copied to
+# every executor.
+LOOKUP_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large; a larger table is returned unmarked and
+    Spark plans a shuffle join (or adaptive execution picks one at run time).
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
