@@ -20,7 +20,7 @@ from ledgerline.functions import date_text, decimal_comma, integer_text, long_te
 from ledgerline.sources.schemas import LAYOUTS, Field
 
 
-def _text_schema(folder: str) -> StructType:
+def text_schema(folder: str) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in LAYOUTS[folder]])
 
 
@@ -43,7 +43,7 @@ def read_extract_text(spark: SparkSession, path: str, folder: str, glob: str = "
     """Every record of the extract files of one source under ``path`` (searched
     recursively), all fields as text, plus ``source_path``."""
     return (
-        spark.read.schema(_text_schema(folder))
+        spark.read.schema(text_schema(folder))
         .options(
             sep=";",
             header=True,
