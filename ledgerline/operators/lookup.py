@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # every executor.
 LOOKUP_ROW_LIMIT = 100_000
 
+# Size-check outcomes per lookup plan. The outcome only chooses the join
+# strategy, never the result, so a stale entry can cost speed but not
+# correctness.
+_checked: dict[tuple[int, int, int], bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
@@ -15,6 +20,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFr
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large; a larger table is returned unmarked and
     Spark plans a shuffle join (or adaptive execution picks one at run time).
+    The outcome is remembered per session and plan, so reports that share a
+    lookup check it once.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df

@@ -7,7 +7,7 @@ a window over raw charges would put a whole product into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
@@ -97,29 +97,31 @@ def failed_charge_recovery(charges: DataFrame, window_days: int = 7) -> DataFram
     subscription within ``window_days`` days (both ends included), per product
     -> (product_id, declined, recovered, recovery_rate).
 
-    The range condition becomes an equi-join: every distinct paid date d of a
-    subscription can recover declines dated d - window_days .. d, so each is
-    expanded into those window_days + 1 candidate dates (a fixed fan-out) and
-    de-duplicated. Declines are counted per (subscription, product, date).
+    Charges are reduced to one row per (subscription, day) with a "paid that
+    day" flag; a range window over the following ``window_days`` days of the
+    same subscription tells whether a day's declines were recovered. A
+    subscription has at most one row per calendar day, so even one billed
+    many times a day stays a small window partition. Declines, counted per
+    (subscription, day, product), then join their day's flag.
     """
-    dated = charges.where(F.col("transacted_on").isNotNull())
+    dated = charges.where(F.col("transacted_on").isNotNull()).select(
+        "subscription_id", "product_id", "transacted_on", "transaction_status"
+    )
+    days = dated.groupBy("subscription_id", "transacted_on").agg(
+        F.max((F.col("transaction_status") == 1).cast("int")).alias("paid")
+    )
+    ahead = (
+        Window.partitionBy("subscription_id")
+        .orderBy(F.datediff("transacted_on", F.lit("1970-01-01")))
+        .rangeBetween(0, window_days)
+    )
+    recovered_days = days.withColumn("recovered", F.max("paid").over(ahead) > 0).drop("paid")
     declines = (
         dated.where(F.col("transaction_status") == 0)
-        .groupBy("subscription_id", "product_id", "transacted_on")
+        .groupBy("subscription_id", "transacted_on", "product_id")
         .agg(F.count(F.lit(1)).alias("declined"))
     )
-    recoverable = (
-        dated.where(F.col("transaction_status") == 1)
-        .select("subscription_id", "transacted_on")
-        .distinct()
-        .select(
-            "subscription_id",
-            F.explode(F.sequence(F.date_sub("transacted_on", window_days), F.col("transacted_on"))).alias("transacted_on"),
-        )
-        .distinct()
-        .withColumn("recovered", F.lit(True))
-    )
-    marked = declines.join(recoverable, ["subscription_id", "transacted_on"], "left")
+    marked = declines.join(recovered_days, ["subscription_id", "transacted_on"], "inner")
     out = marked.groupBy("product_id").agg(
         F.sum("declined").cast("bigint").alias("declined"),
         F.sum(F.when(F.col("recovered"), F.col("declined")).otherwise(0)).cast("bigint").alias("recovered"),
