@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.plans.changes import as_merge_target, merge_subscription_updates, unknown_subscription_updates
 from ledgerline.plans.revenue import revenue_by_product
-from ledgerline.sources.lake import read_csv_text, sink_csv, write_charges_by_month
+from ledgerline.sources.lake import csv_options, read_csv_text, sink_csv, write_charges_by_month
 
 TARIFF_SCHEMA = "product_id int, step int, step_label string, price decimal(12,2), access_days int"
 
@@ -39,14 +39,10 @@ def clean_tariff_prices_job(spark: SparkSession, tariffs: DataFrame, path: str)
     (
         cleaned.coalesce(1)
         .write.mode("overwrite")
-        .options(sep=";", header=True, encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
-    )
-    return (
-        spark.read.schema(TARIFF_SCHEMA)
-        .options(sep=";", header=True, encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .options(**csv_options(";"))
         .csv(path)
     )
+    return spark.read.schema(TARIFF_SCHEMA).options(**csv_options(";")).csv(path)
 
 
 def write_transactions_partitioned(spark: SparkSession, charges: DataFrame, path: str) -> DataFrame:

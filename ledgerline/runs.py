@@ -125,7 +125,7 @@ def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def paid_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     t = LakeTables(spark, root)
-    return revenue.paid_revenue_by_product(t.charges(), t.tariffs())
+    return revenue.paid_revenue_by_product(t.charges(F.col("transaction_status") == 1), t.tariffs())
 
 
 def lowest_revenue_product(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,8 @@ def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     t = LakeTables(spark, root)
-    return revenue.net_revenue_by_month(t.charges(), t.tariffs())
+    dated = F.col("transacted_on").isNotNull() & F.col("transaction_status").isin(1, 2, 3)
+    return revenue.net_revenue_by_month(t.charges(dated), t.tariffs())
 
 
 def monthly_recurring_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +187,8 @@ def preferred_method_by_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failed_charge_recovery(spark: SparkSession, root: str) -> DataFrame:
-    return payments.failed_charge_recovery(LakeTables(spark, root).charges())
+    dated = F.col("transacted_on").isNotNull() & F.col("transaction_status").isin(0, 1)
+    return payments.failed_charge_recovery(LakeTables(spark, root).charges(dated))
 
 
 # --- lifecycle ---------------------------------------------------------------
@@ -217,16 +219,16 @@ def returning_subscribers(spark: SparkSession, root: str) -> DataFrame:
 
 def subscriber_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     t = LakeTables(spark, root)
-    return lifecycle.subscriber_lifetime_value(t.charges(), t.tariffs(), t.subscriptions())
+    return lifecycle.subscriber_lifetime_value(t.charges(F.col("transaction_status") == 1), t.tariffs(), t.subscriptions())
 
 
 def subscription_charge_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.subscription_charge_gaps(LakeTables(spark, root).charges())
+    return lifecycle.subscription_charge_gaps(LakeTables(spark, root).charges(F.col("transacted_on").isNotNull()))
 
 
 def charges_outside_subscription_period(spark: SparkSession, root: str) -> DataFrame:
     t = LakeTables(spark, root)
-    return lifecycle.charges_outside_subscription_period(t.charges(), t.subscriptions())
+    return lifecycle.charges_outside_subscription_period(t.charges(F.col("transacted_on").isNotNull()), t.subscriptions())
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:

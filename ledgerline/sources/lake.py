@@ -30,12 +30,27 @@ def land_extracts(spark: SparkSession, landing_root: str, lake_uri: str, dataset
     return out
 
 
+def csv_options(sep: str) -> dict:
+    # Spark trims surrounding white space when writing CSV unless told not to;
+    # text must come back exactly as it went in. Fields holding the separator
+    # or a quote are quoted.
+    return {
+        "sep": sep,
+        "header": True,
+        "encoding": "UTF-8",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "quote": '"',
+        "escape": '"',
+    }
+
+
 def sink_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Writes ``df`` as ``sep``-separated UTF-8 text with a header, replacing
     whatever ``path`` held. Decimals are written with a dot."""
     (
         df.write.mode("overwrite")
-        .options(sep=sep, header=True, encoding="UTF-8", quote="", escape="", emptyValue="", nullValue="")
+        .options(**csv_options(sep))
         .csv(path)
     )
 
@@ -43,7 +58,7 @@ def sink_csv(df: DataFrame, path: str, sep: str = ";") -> None:
 def read_csv_text(spark: SparkSession, path: str, columns, sep: str = ";") -> DataFrame:
     """Reads a ``sep``-separated export back with every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).options(sep=sep, header=True, quote="", encoding="UTF-8").csv(path)
+    return spark.read.schema(schema).options(**csv_options(sep)).csv(path)
 
 
 def write_charges_by_month(charges: DataFrame, path: str) -> None:

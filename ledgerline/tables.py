@@ -63,9 +63,15 @@ class LakeTables:
         return self.read("extract_lines")
 
     # De-duplicated views.
-    def charges(self) -> DataFrame:
-        """Charges with redeliveries removed: one row per transaction_id."""
-        return distinct_charges(self.billing_transactions())
+    def charges(self, where=None) -> DataFrame:
+        """Charges with redeliveries removed: one row per transaction_id.
+
+        ``where`` (a Column) is applied before the de-duplication. Copies are
+        identical rows, so filtering first gives the same rows, while the
+        filter reaches the Parquet scan and fewer rows are shuffled.
+        """
+        raw = self.billing_transactions()
+        return distinct_charges(raw if where is None else raw.where(where))
 
     def users(self) -> DataFrame:
         """User accounts with exact copies removed: one row per user_id."""
