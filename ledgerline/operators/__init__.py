@@ -19,7 +19,21 @@ from ledgerline.operators.subscribers import (
     users_without_subscription,
 )
 
+# Names of the same steps as they appear in the operator inventory.
+agg_count_by = count_by
+agg_count_non_null = count_non_null
+agg_distinct = distinct_of
+agg_sum_by = sum_by
+join_transaction_prices = price_charges
+anti_join_subscribers = users_without_subscription
+
 __all__ = [
+    "agg_count_by",
+    "agg_count_non_null",
+    "agg_distinct",
+    "agg_sum_by",
+    "join_transaction_prices",
+    "anti_join_subscribers",
     "bounded_broadcast",
     "clean_tariffs",
     "price_charges",

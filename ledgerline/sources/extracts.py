@@ -110,6 +110,13 @@ def scan_transaction_batches(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_directory(spark: SparkSession, root: str, table: str, glob: str = "*.csv") -> DataFrame:
+    """Every extract file of ``table`` under ``root`` matching ``glob``, typed,
+    with each record tagged by its file's base name (``file_name``)."""
+    typed = type_extract(read_extract_text(spark, root, table, glob), table)
+    return typed.withColumn("file_name", F.element_at(F.split("source_path", "/"), -1)).drop("source_path")
+
+
 SCANNERS = {
     "users": scan_users,
     "subscriptions": scan_subscriptions,

@@ -45,6 +45,9 @@ def csv_options(sep: str) -> dict:
     }
 
 
+land_to_lake = land_extracts
+
+
 def sink_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Writes ``df`` as ``sep``-separated UTF-8 text with a header, replacing
     whatever ``path`` held. Decimals are written with a dot."""
