@@ -26,3 +26,13 @@ def date_text(text) -> Column:
 def month_start(day) -> Column:
     """First day of the calendar month of a date (NULL stays NULL)."""
     return F.trunc(as_column(day), "month")
+
+
+# The catalogue writes launch times as yyyy-MM-dd HH:mm:ss.SSS.
+STAMP_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}\z"
+
+
+def stamp_date(text) -> Column:
+    """Date part of 'yyyy-MM-dd HH:mm:ss.SSS' text; any other shape gives NULL."""
+    day = F.regexp_extract(as_column(text), STAMP_TEXT_PATTERN, 1)
+    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))

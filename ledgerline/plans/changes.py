@@ -104,12 +104,36 @@ def subscription_history_scd2(updates: DataFrame) -> DataFrame:
     Versions are numbered in (changed_at, update_id) order; each is valid from
     its changed_at to the next version's changed_at, and the last one is
     current with an open end.
+
+    A subscription with a large share of the feed must not be numbered by a
+    single task. Its history is cut into chunks by the calendar month of
+    changed_at (a value of the data, so every task sees the same chunks);
+    versions are numbered within each (subscription, month) chunk, and a small
+    table of per-chunk counts and first timestamps gives each chunk its offset
+    and the start of the next chunk, which closes its last version.
     """
-    w = Window.partitionBy("subscription_id").orderBy("changed_at", "update_id")
-    nxt = F.lead("changed_at").over(w)
-    return updates.select(
+    chunked = updates.withColumn("chunk", F.date_trunc("month", "changed_at"))
+    within = Window.partitionBy("subscription_id", "chunk").orderBy("changed_at", "update_id")
+    local = chunked.select(
+        "*",
+        F.row_number().over(within).alias("_local_version"),
+        F.lead("changed_at").over(within).alias("_local_next"),
+    )
+    per_chunk = chunked.groupBy("subscription_id", "chunk").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("changed_at").alias("_first")
+    )
+    along = Window.partitionBy("subscription_id").orderBy("chunk")
+    offsets = per_chunk.select(
+        "subscription_id",
+        "chunk",
+        F.coalesce(F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(along).alias("_next_chunk_first"),
+    )
+    joined = local.join(offsets, ["subscription_id", "chunk"], "inner")
+    valid_to = F.coalesce("_local_next", "_next_chunk_first")
+    return joined.select(
         "subscription_id",
-        F.row_number().over(w).cast("int").alias("version"),
+        (F.col("_local_version") + F.col("_offset")).cast("int").alias("version"),
         "update_id",
         "event_type",
         "subscription_status",
@@ -117,8 +141,8 @@ def subscription_history_scd2(updates: DataFrame) -> DataFrame:
         "cancelled_on",
         "next_billing_on",
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 

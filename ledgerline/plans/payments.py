@@ -170,3 +170,17 @@ SELECT d.product_id, count(*) AS declined,
            AND p.transacted_on BETWEEN d.transacted_on AND d.transacted_on + INTERVAL 7 DAY)) / count(*) AS recovery_rate
 FROM d GROUP BY d.product_id
 """
+
+PREFERRED_METHOD_BY_USER_SQL = f"""
+WITH c AS (
+  SELECT CASE WHEN regexp_full_match(trim(s.user_code), '[0-9]{{1,18}}') THEN CAST(trim(s.user_code) AS BIGINT) END AS user_id,
+         c.method_id
+  FROM {CHARGES} c
+  JOIN subscriptions s ON s.subscription_id = c.subscription_id
+  JOIN payment_methods m ON m.method_id = c.method_id),
+u AS (SELECT user_id, method_id, count(*) AS uses FROM c WHERE user_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(uses) OVER (PARTITION BY user_id) AS total,
+             row_number() OVER (PARTITION BY user_id ORDER BY uses DESC, method_id) AS rn FROM u)
+SELECT r.user_id, r.method_id, m.method_name, r.uses, r.total
+FROM r JOIN payment_methods m ON m.method_id = r.method_id WHERE rn = 1
+"""

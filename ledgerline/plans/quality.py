@@ -116,7 +116,7 @@ def record_fields(line) -> Column:
 def _valid(kind: str, field: Column) -> Column | None:
     if kind in ("int", "long"):
         return field.rlike(INTEGER_PATTERN)
-    if kind == "date":
+    if kind in ("date", "stamp_date"):
         return field.rlike(DATE_TEXT_PATTERN)
     if kind == "price":
         return field.rlike(PRICE_FIELD_PATTERN)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions import date_text, decimal_comma, integer_text, long_text
+from ledgerline.functions.dates import stamp_date
 from ledgerline.sources.schemas import LAYOUTS, Field
 
 
@@ -34,6 +35,8 @@ def _typed(field: Field) -> Column:
         return integer_text(text).alias(field.name)
     if field.kind == "date":
         return date_text(text).alias(field.name)
+    if field.kind == "stamp_date":
+        return stamp_date(text).alias(field.name)
     if field.kind == "price":
         return decimal_comma(text).alias(field.name)
     return text.alias(field.name)

@@ -6,6 +6,8 @@ skipped. ``kind`` says how a field's text is read:
 
 * ``long`` / ``int`` - an optional sign followed by digits
 * ``date`` - yyyy-MM-dd, optionally followed by a time of day
+* ``stamp_date`` - the date part of a timestamp written
+  yyyy-MM-dd HH:mm:ss.SSS (validated like ``date``)
 * ``price`` - digits with a decimal comma or dot
 * ``text`` - kept exactly as written
 
@@ -57,7 +59,7 @@ LAYOUTS: dict[str, tuple[Field, ...]] = {
         Field("cod_produto", "product_id", "int"),
         Field("nome_produto", "product_name", "text"),
         Field("descricao_produto", "product_description", "text"),
-        Field("data_criacao", "created_on", "date"),
+        Field("data_criacao", "created_on", "stamp_date"),
     ),
     "payment_methods": (
         Field("cod_metodo", "method_id", "int"),

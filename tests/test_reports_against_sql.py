@@ -43,6 +43,7 @@ CASES = [
     (runs.payment_method_share_monthly, payments.PAYMENT_METHOD_SHARE_MONTHLY_SQL),
     (runs.payment_failure_rate_by_method, payments.PAYMENT_FAILURE_RATE_BY_METHOD_SQL),
     (runs.failed_charge_recovery, payments.FAILED_CHARGE_RECOVERY_SQL),
+    (runs.preferred_method_by_user, payments.PREFERRED_METHOD_BY_USER_SQL),
     (runs.new_subscriptions_by_month, lifecycle.NEW_SUBSCRIPTIONS_BY_MONTH_SQL),
     (runs.monthly_churn_rate, lifecycle.MONTHLY_CHURN_RATE_SQL),
     (runs.subscription_cohort_retention, lifecycle.SUBSCRIPTION_COHORT_RETENTION_SQL),

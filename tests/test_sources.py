@@ -29,6 +29,14 @@ def parse_field(kind, text):
         value = int(text)
         limit = 2**31 if kind == "int" else 2**63
         return value if -limit <= value < limit else None
+    if kind == "stamp_date":
+        m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}", text)
+        if not m:
+            return None
+        try:
+            return dt.date.fromisoformat(m.group(1))
+        except ValueError:
+            return None
     if kind == "date":
         m = DATE.fullmatch(text)
         if not m:
@@ -164,7 +172,7 @@ def test_quarantine_matches_python_rules(spark, sf001):
             want[(r.file_name, r.line_number)] = "missing_required"
         elif any(v != "" and (
             (f.kind in ("int", "long") and not INT.fullmatch(v))
-            or (f.kind == "date" and not DATE.fullmatch(v))
+            or (f.kind in ("date", "stamp_date") and not DATE.fullmatch(v))
             or (f.kind == "price" and not re.fullmatch(r"[0-9]+[.,][0-9]+", v))
         ) for f, v in zip(layout, fields)):
             want[(r.file_name, r.line_number)] = "bad_value"
@@ -180,3 +188,25 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     lake.sink_csv(df, str(tmp_path / "out"))
     back = lake.read_csv_text(spark, str(tmp_path / "out"), ["id", "label", "price"])
     assert sorted(tuple(r) for r in back.collect()) == [("1", " Plano  30 dias ", "7.49"), ("2", "Promoção", "5.90"), ("3", 'a;"b"', None)]
+
+
+def test_extract_file_summary_matches_python(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/extract_lines.parquet")
+    by_file: dict = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, {})[r.line_number] = r.line
+    bad = {(r.file_name, r.line_number) for r in quality.quarantine_bad_records(lines).collect()}
+    want = {}
+    for name, numbered in by_file.items():
+        records = [n for n, line in numbered.items() if n != 1 and (line[:-1] if line.endswith("\r") else line) != ""]
+        want[name] = (
+            name.split("/")[1],
+            len(numbered),
+            len(records),
+            sum(1 for n in records if (name, n) in bad),
+            sum(1 for n in records if numbered.get(n - 1) == numbered[n]),
+            numbered.get(1, "").startswith("\ufeff"),
+            all(line.endswith("\r") for line in numbered.values() if line != ""),
+        )
+    got = {r.file_name: tuple(r)[1:] for r in quality.extract_file_summary(lines).collect()}
+    assert got == want
