@@ -29,14 +29,6 @@ def transactions_without_tariff(charges: DataFrame, tariffs: DataFrame) -> DataF
     ).agg(F.count(F.lit(1)).alias("charges"), F.count_if(F.col("transaction_status") == 1).alias("paid"))
 
 
-def _check(relation: str, df: DataFrame, broken: Column) -> DataFrame:
-    return df.agg(
-        F.lit(relation).alias("relation"),
-        F.count(F.lit(1)).alias("checked"),
-        F.count_if(broken).alias("broken"),
-    )
-
-
 def referential_integrity_report(
     charges: DataFrame,
     subscriptions: DataFrame,
@@ -49,38 +41,70 @@ def referential_integrity_report(
     """Rows checked and rows pointing at nothing, per implied foreign key ->
     (relation, checked, broken). Inputs must be de-duplicated.
 
-    Each check is a left join against the distinct keys of the referenced
-    table (lookups broadcast after a size check, subscriptions and users by
-    shuffle) followed by a global count.
+    Each table is read once: charges are checked against subscriptions,
+    tariffs and methods in one pass of left joins (lookups broadcast after a
+    size check, subscriptions by shuffle), subscriptions against users and
+    products in another, and updates against subscriptions in a third. Each
+    pass ends in a single global aggregate, and the counts are unpivoted into
+    one row per relation.
     """
-    sub_ids = subscriptions.select("subscription_id").distinct().withColumn("_hit", F.lit(True))
-    ladder = bounded_broadcast(clean_tariffs(tariffs).select("product_id", "step").withColumn("_hit", F.lit(True)))
-    method_ids = bounded_broadcast(methods.select("method_id").distinct().withColumn("_hit", F.lit(True)))
-    product_ids = bounded_broadcast(products.select("product_id").distinct().withColumn("_hit", F.lit(True)))
-    user_ids = users.select("user_id").distinct().withColumn("_hit", F.lit(True))
-    missing = F.col("_hit").isNull()
-
-    checks = [
-        _check(
-            "transaction_subscription",
-            charges.select("subscription_id").join(sub_ids, "subscription_id", "left"),
-            missing,
-        ),
-        _check("transaction_tariff", charges.select("product_id", "step").join(ladder, ["product_id", "step"], "left"), missing),
-        _check(
-            "transaction_method",
-            charges.select("method_id").where(F.col("method_id").isNotNull()).join(method_ids, "method_id", "left"),
-            missing,
-        ),
-        _check(
-            "subscription_user",
-            subscriptions.select(user_key("user_code").alias("user_id")).join(user_ids, "user_id", "left"),
-            missing,
-        ),
-        _check("subscription_product", subscriptions.select("product_id").join(product_ids, "product_id", "left"), missing),
-        _check("update_subscription", updates.select("subscription_id").join(sub_ids, "subscription_id", "left"), missing),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    sub_ids = subscriptions.select("subscription_id").distinct().withColumn("_sub", F.lit(True))
+    ladder = bounded_broadcast(clean_tariffs(tariffs).select("product_id", "step").withColumn("_tariff", F.lit(True)))
+    method_ids = bounded_broadcast(methods.select("method_id").distinct().withColumn("_method", F.lit(True)))
+    product_ids = bounded_broadcast(products.select("product_id").distinct().withColumn("_product", F.lit(True)))
+    user_ids = users.select("user_id").distinct().withColumn("_user", F.lit(True))
+
+    checked_charges = (
+        charges.select("subscription_id", "product_id", "step", "method_id")
+        .join(sub_ids, "subscription_id", "left")
+        .join(ladder, ["product_id", "step"], "left")
+        .join(method_ids, "method_id", "left")
+        .agg(
+            F.count(F.lit(1)).alias("charges"),
+            F.count_if(F.col("_sub").isNull()).alias("no_subscription"),
+            F.count_if(F.col("_tariff").isNull()).alias("no_tariff"),
+            F.count(F.col("method_id")).alias("with_method"),
+            F.count_if(F.col("method_id").isNotNull() & F.col("_method").isNull()).alias("no_method"),
+        )
+    )
+    checked_subs = (
+        subscriptions.select(user_key("user_code").alias("user_id"), "product_id")
+        .join(user_ids, "user_id", "left")
+        .join(product_ids, "product_id", "left")
+        .agg(
+            F.count(F.lit(1)).alias("subscriptions"),
+            F.count_if(F.col("_user").isNull()).alias("no_user"),
+            F.count_if(F.col("_product").isNull()).alias("no_product"),
+        )
+    )
+    checked_updates = (
+        updates.select("subscription_id")
+        .join(sub_ids, "subscription_id", "left")
+        .agg(F.count(F.lit(1)).alias("updates"), F.count_if(F.col("_sub").isNull()).alias("no_subscription"))
+    )
+
+    def rows(df: DataFrame, triples) -> DataFrame:
+        pairs = ", ".join(f"'{name}', {checked}, {broken}" for name, checked, broken in triples)
+        return df.selectExpr(f"stack({len(triples)}, {pairs}) AS (relation, checked, broken)")
+
+    return reduce(
+        DataFrame.unionByName,
+        [
+            rows(
+                checked_charges,
+                [
+                    ("transaction_subscription", "charges", "no_subscription"),
+                    ("transaction_tariff", "charges", "no_tariff"),
+                    ("transaction_method", "with_method", "no_method"),
+                ],
+            ),
+            rows(
+                checked_subs,
+                [("subscription_user", "subscriptions", "no_user"), ("subscription_product", "subscriptions", "no_product")],
+            ),
+            rows(checked_updates, [("update_subscription", "updates", "no_subscription")]),
+        ],
+    )
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:

@@ -31,43 +31,53 @@ from ledgerline.workspace import fresh_folder
 # --- subscriptions -------------------------------------------------------
 
 def active_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Active subscriptions per product."""
     return subscriptions.active_by_product(LakeTables(spark, root).subscriptions())
 
 
 def cancelled_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled subscriptions per product."""
     return subscriptions.cancelled_by_product(LakeTables(spark, root).subscriptions())
 
 
 def never_subscribed_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users that no subscription of any status names."""
     t = LakeTables(spark, root)
     return subscriptions.never_subscribed_count(t.user_accounts(), t.subscriptions())
 
 
 def repeat_subscriber_count(spark: SparkSession, root: str) -> DataFrame:
+    """Users with two or more subscription rows, cancelled ones included."""
     return subscriptions.repeat_subscriber_count(LakeTables(spark, root).subscriptions())
 
 
 def multi_product_subscriber_count(spark: SparkSession, root: str) -> DataFrame:
+    """Users who subscribed to two or more different products."""
     return subscriptions.multi_product_subscriber_count(LakeTables(spark, root).subscriptions())
 
 
 def clean_user_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscription's text user code beside its numeric key."""
     return subscriptions.clean_user_key(LakeTables(spark, root).subscriptions())
 
 
 def billing_due_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Active subscriptions due for billing by ``as_of + horizon_days``."""
     return subscriptions.billing_due_subscriptions(LakeTables(spark, root).subscriptions())
 
 
 def status_consistency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Status text against presence of a cancellation date."""
     return subscriptions.status_consistency_report(LakeTables(spark, root).subscriptions())
 
 
 def subscription_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions whose dates contradict each other or the snapshot day."""
     return subscriptions.subscription_date_anomalies(LakeTables(spark, root).subscriptions())
 
 
 def unknown_user_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw user codes that name no user."""
     t = LakeTables(spark, root)
     return subscriptions.unknown_user_codes(t.subscriptions(), t.user_accounts())
 
@@ -75,86 +85,103 @@ def unknown_user_codes(spark: SparkSession, root: str) -> DataFrame:
 # --- places --------------------------------------------------------------
 
 def active_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Active subscriptions per place of the subscriber."""
     t = LakeTables(spark, root)
     return geography.active_by_region(t.subscriptions(), t.users())
 
 
 def price_points_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ladder prices of every product anyone in a place ever subscribed to."""
     t = LakeTables(spark, root)
     return geography.price_points_by_region(t.subscriptions(), t.users(), t.tariffs())
 
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Amount billed per place."""
     t = LakeTables(spark, root)
     return geography.revenue_by_region(t.charges(), t.tariffs(), t.subscriptions(), t.users())
 
 
 def revenue_rollup_state_product(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by state and product with state subtotals and a grand total."""
     t = LakeTables(spark, root)
     return geography.revenue_rollup_state_product(t.charges(), t.tariffs(), t.subscriptions(), t.users())
 
 
 def approx_top_places_by_charges(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` places with the most charges."""
     t = LakeTables(spark, root)
     return geography.approx_top_places_by_charges(t.charges(), t.subscriptions(), t.users())
 
 
 def normalize_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One clean profile per user."""
     return geography.normalize_user_profiles(LakeTables(spark, root).users())
 
 
 def place_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """City spellings grouped by their comparable key per state."""
     return geography.place_name_variants(LakeTables(spark, root).users())
 
 
 def link_accounts_by_phone(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts linked by a shared phone number."""
     return geography.link_accounts_by_phone(LakeTables(spark, root).users())
 
 
 # --- revenue ---------------------------------------------------------------
 
 def revenue_by_product_step(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per rung of each product's ladder."""
     t = LakeTables(spark, root)
     return revenue.revenue_by_product_step(t.charges(), t.tariffs())
 
 
 def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product."""
     t = LakeTables(spark, root)
     return revenue.revenue_by_product(t.charges(), t.tariffs())
 
 
 def paid_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product over charges whose status is in ``statuses`` (paid by default)."""
     t = LakeTables(spark, root)
     return revenue.paid_revenue_by_product(t.charges(F.col("transaction_status") == 1), t.tariffs())
 
 
 def lowest_revenue_product(spark: SparkSession, root: str) -> DataFrame:
+    """The row of a revenue-per-product report with the lowest revenue; ties go to the lowest product_id."""
     t = LakeTables(spark, root)
     return revenue.lowest_revenue_product(revenue.revenue_by_product(t.charges(), t.tariffs()))
 
 
 def highest_revenue_product(spark: SparkSession, root: str) -> DataFrame:
+    """The row with the highest revenue; ties go to the lowest product_id."""
     t = LakeTables(spark, root)
     return revenue.highest_revenue_product(revenue.revenue_by_product(t.charges(), t.tariffs()))
 
 
 def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and charge count per product and calendar month of the charge. Undated charges form a NULL month."""
     t = LakeTables(spark, root)
     return revenue.revenue_by_month(t.charges(), t.tariffs())
 
 
 def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Paid revenue (status 1) minus refunds and chargebacks (status 2 and 3) per month of the charge."""
     t = LakeTables(spark, root)
     dated = F.col("transacted_on").isNotNull() & F.col("transaction_status").isin(1, 2, 3)
     return revenue.net_revenue_by_month(t.charges(dated), t.tariffs())
 
 
 def monthly_recurring_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring revenue at each month's end."""
     t = LakeTables(spark, root)
     return revenue.monthly_recurring_revenue(t.subscriptions(), t.tariffs())
 
 
 def top_subscribers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` users with the highest billed revenue (every status)."""
     t = LakeTables(spark, root)
     return revenue.top_subscribers_by_revenue(t.charges(), t.tariffs(), t.subscriptions())
 
@@ -162,31 +189,37 @@ def top_subscribers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
 # --- payments --------------------------------------------------------------
 
 def payment_method_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Charges per product and method name, any status."""
     t = LakeTables(spark, root)
     return payments.payment_method_counts(t.charges(), t.payment_methods())
 
 
 def payment_method_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each method's fraction of its product's charges with a known method."""
     t = LakeTables(spark, root)
     return payments.payment_method_share(t.charges(), t.payment_methods())
 
 
 def payment_method_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Method mix per product and calendar month of the charge."""
     t = LakeTables(spark, root)
     return payments.payment_method_share_monthly(t.charges(), t.payment_methods())
 
 
 def payment_failure_rate_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Decline rate per method code, missing and unknown codes included."""
     t = LakeTables(spark, root)
     return payments.payment_failure_rate_by_method(t.charges(), t.payment_methods())
 
 
 def preferred_method_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each paying user's most used method."""
     t = LakeTables(spark, root)
     return payments.preferred_method_by_user(t.charges(), t.subscriptions(), t.payment_methods())
 
 
 def failed_charge_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Share of declined charges followed by a paid charge on the same subscription within ``window_days`` days (both ends included), per product."""
     dated = F.col("transacted_on").isNotNull() & F.col("transaction_status").isin(0, 1)
     return payments.failed_charge_recovery(LakeTables(spark, root).charges(dated))
 
@@ -194,44 +227,54 @@ def failed_charge_recovery(spark: SparkSession, root: str) -> DataFrame:
 # --- lifecycle ---------------------------------------------------------------
 
 def new_subscriptions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Starts and cancellations per product and calendar month."""
     return lifecycle.new_subscriptions_by_month(LakeTables(spark, root).subscriptions())
 
 
 def monthly_churn_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, subscriptions active at its first day and the share of them cancelled within it."""
     return lifecycle.monthly_churn_rate(LakeTables(spark, root).subscriptions())
 
 
 def subscription_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each monthly start cohort still uncancelled k months later."""
     return lifecycle.subscription_cohort_retention(LakeTables(spark, root).subscriptions())
 
 
 def subscription_tenure_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """How long cancelled subscriptions lasted, per product."""
     return lifecycle.subscription_tenure_by_product(LakeTables(spark, root).subscriptions())
 
 
 def cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Users holding both products of a pair, at any time."""
     return lifecycle.cross_sell_pairs(LakeTables(spark, root).subscriptions())
 
 
 def returning_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Users who started a new subscription after their first cancellation."""
     return lifecycle.returning_subscribers(LakeTables(spark, root).subscriptions())
 
 
 def subscriber_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, paid revenue over all their subscriptions."""
     t = LakeTables(spark, root)
     return lifecycle.subscriber_lifetime_value(t.charges(F.col("transaction_status") == 1), t.tariffs(), t.subscriptions())
 
 
 def subscription_charge_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per subscription, the span of its dated charges and the longest gap between consecutive distinct charge dates."""
     return lifecycle.subscription_charge_gaps(LakeTables(spark, root).charges(F.col("transacted_on").isNotNull()))
 
 
 def charges_outside_subscription_period(spark: SparkSession, root: str) -> DataFrame:
+    """Charges dated before their subscription started or after it was cancelled, per product of the charge."""
     t = LakeTables(spark, root)
     return lifecycle.charges_outside_subscription_period(t.charges(F.col("transacted_on").isNotNull()), t.subscriptions())
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day, charges that arrived and those more than a day after their business date."""
     return lifecycle.late_arrival_report(LakeTables(spark, root).charges())
 
 
@@ -255,12 +298,14 @@ def subscription_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscription_state_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscription's state by its latest update at or before ``as_of`` (by event time, whenever it arrived)."""
     return changes.subscription_state_as_of(LakeTables(spark, root).updates())
 
 
 # --- quality -----------------------------------------------------------------
 
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows checked and rows pointing at nothing, per implied foreign key."""
     t = LakeTables(spark, root)
     return quality.referential_integrity_report(
         t.charges(), t.subscriptions(), t.updates(), t.users(), t.products(), t.tariffs(), t.payment_methods()
@@ -278,6 +323,7 @@ def transactions_without_tariff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """``duplicate_rows`` for several tables, one row per table name."""
     t = LakeTables(spark, root)
     return quality.duplicate_rows_report(
         {
@@ -296,31 +342,37 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of each raw extract file."""
     return quality.extract_file_summary(LakeTables(spark, root).extract_lines())
 
 
 # --- approximate -----------------------------------------------------------
 
 def approx_distinct_payers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct subscriptions with a paid charge per month."""
     return approximate.approx_distinct_payers_by_month(LakeTables(spark, root).billing_transactions())
 
 
 def approx_charges_per_subscription_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the approximate median, 90th and 99th percentile of charges per subscription."""
     return approximate.approx_charges_per_subscription_quantiles(LakeTables(spark, root).charges())
 
 
 def sample_transactions_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible sample of about ``fraction`` of the distinct charges of every product (NULL product included)."""
     return approximate.sample_transactions_by_product(LakeTables(spark, root).charges())
 
 
 # --- cleaning ----------------------------------------------------------------
 
 def clean_decimal_comma(spark: SparkSession, root: str) -> DataFrame:
+    """Tariff price text beside its exact decimal value."""
     tariffs = LakeTables(spark, root).tariffs()
     return tariffs.select("product_id", "step", F.col("price").alias("price_text"), decimal_comma("price").alias("price"))
 
 
 def clean_date(spark: SparkSession, root: str) -> DataFrame:
+    """Product launch text beside its date."""
     products = LakeTables(spark, root).products()
     return products.select("product_id", F.col("created_on").alias("created_text"), date_text("created_on").alias("created_on"))
 
@@ -328,20 +380,24 @@ def clean_date(spark: SparkSession, root: str) -> DataFrame:
 # --- lake jobs -----------------------------------------------------------------
 
 def export_revenue_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Writes revenue per product to ``path`` as ';' text with the header product_id;revenue and dot decimals, replacing earlier output; returns the written text read back."""
     t = LakeTables(spark, root)
     return jobs.export_revenue_csv(spark, t.charges(), t.tariffs(), fresh_folder(spark, "revenue-export"))
 
 
 def clean_tariff_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    """The tariff price fix: writes the ladder with exact dot-decimal prices as ';' text with a header (replacing earlier output), then reads it back with the fixed tariff schema."""
     return jobs.clean_tariff_prices_job(spark, LakeTables(spark, root).tariffs(), fresh_folder(spark, "tariffs-clean"))
 
 
 def write_transactions_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Writes de-duplicated charges partitioned by business month and returns the rows per written month partition."""
     t = LakeTables(spark, root)
     return jobs.write_transactions_partitioned(spark, t.charges(), fresh_folder(spark, "charges-by-month"))
 
 
 def incremental_transaction_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads charges into the lake in monthly runs by arrival time, each exactly once."""
     base = fresh_folder(spark, "incremental-load")
     source = LakeTables(spark, root).billing_transactions()
     return jobs.incremental_transaction_load(spark, source, f"{base}/lake", f"{base}/state")
