@@ -120,6 +120,40 @@ def scan_directory(spark: SparkSession, root: str, table: str, glob: str = "*.cs
     return typed.withColumn("file_name", F.element_at(F.split("source_path", "/"), -1)).drop("source_path")
 
 
+def _as_source_text(field: Field) -> Column:
+    value = F.col(field.name)
+    if field.kind == "price":
+        return F.translate(value.cast("string"), ".", ",")
+    if field.kind == "stamp_date":
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSS")
+    if field.kind == "date":
+        return F.date_format(value, "yyyy-MM-dd")
+    return value.cast("string")
+
+
+def write_extract(df: DataFrame, path: str, folder: str) -> None:
+    """Writes ``df`` (columns named as the library names them) in the source
+    dialect of ``folder``: ';'-separated UTF-8 text, the source header names,
+    comma decimals, launch dates as timestamps, NULL as an empty field. No
+    quoting, so text must not contain ';'. Replaces earlier output."""
+    layout = LAYOUTS[folder]
+    (
+        df.select(*[_as_source_text(f).alias(f.source) for f in layout])
+        .write.mode("overwrite")
+        .options(
+            sep=";",
+            header=True,
+            encoding="UTF-8",
+            quote="",
+            nullValue="",
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        .csv(path)
+    )
+
+
 SCANNERS = {
     "users": scan_users,
     "subscriptions": scan_subscriptions,

@@ -25,11 +25,18 @@ TABLE_NAMES = (
 
 
 class LakeTables:
-    """Lazy readers for the billing tables stored under ``root``."""
+    """Lazy readers for the billing tables stored under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``charges_distinct=True`` declares that the stored charge table already
+    holds one row per transaction_id (for example the output of the
+    de-duplicating stream or of the incremental load); reports then read it
+    as is and skip the de-duplication shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, charges_distinct: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.charges_distinct = charges_distinct
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -71,7 +78,8 @@ class LakeTables:
         filter reaches the Parquet scan and fewer rows are shuffled.
         """
         raw = self.billing_transactions()
-        return distinct_charges(raw if where is None else raw.where(where))
+        rows = raw if where is None else raw.where(where)
+        return rows if self.charges_distinct else distinct_charges(rows)
 
     def users(self) -> DataFrame:
         """User accounts with exact copies removed: one row per user_id."""

@@ -65,3 +65,17 @@ def test_apply_updates_writes_rejects(spark, sf001):
     merged = runs.apply_subscription_updates(spark, sf001)
     assert merged.count() == LakeTables(spark, sf001).subscriptions().count()
     assert "last_update_id" in merged.columns
+
+
+def test_reports_read_a_deduplicated_charge_table_as_is(spark, sf001, tmp_path):
+    from ledgerline.plans import revenue
+
+    t = LakeTables(spark, sf001)
+    t.charges().write.parquet(str(tmp_path / "billing_transactions.parquet"))
+    t.tariffs().write.parquet(str(tmp_path / "tariffs.parquet"))
+    clean = LakeTables(spark, str(tmp_path), charges_distinct=True)
+    plan = clean.charges()._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Deduplicate" not in plan
+    assert sorted(revenue.revenue_by_product(clean.charges(), clean.tariffs()).collect()) == sorted(
+        revenue.revenue_by_product(t.charges(), t.tariffs()).collect()
+    )

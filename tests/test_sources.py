@@ -10,6 +10,7 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import quality
 from ledgerline.sources import extracts, lake
@@ -210,3 +211,32 @@ def test_extract_file_summary_matches_python(spark, sf001):
         )
     got = {r.file_name: tuple(r)[1:] for r in quality.extract_file_summary(lines).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("table,folder", [
+    ("subscriptions", "subscriptions"),
+    ("billing_transactions", "transactions"),
+    ("user_accounts", "users"),
+    ("payment_methods", "payment_methods"),
+])
+def test_table_to_extract_to_scan_round_trip(spark, sf001, tmp_path, table, folder):
+    names = [f.name for f in LAYOUTS[folder]]
+    source = spark.read.parquet(f"{sf001}/{table}.parquet").select(*names)
+    # An empty text field is written as an empty field and read back as NULL.
+    expected = source.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in names])
+    extracts.write_extract(source, str(tmp_path), folder)
+    back = extracts.scan_extract(spark, str(tmp_path), folder)
+    assert sorted(back.collect(), key=key) == sorted(expected.collect(), key=key)
+
+
+def test_tariff_and_product_dialects_round_trip(spark, tmp_path):
+    # Made-up ladder and catalogue rows.
+    tariffs = spark.createDataFrame([(1, 1, "Plano 30 dias", decimal.Decimal("7.49"), 30), (5, 1, "Semana", decimal.Decimal("9.90"), 7)],
+                                    "product_id int, step int, step_label string, price decimal(12,2), access_days int")
+    extracts.write_extract(tariffs, str(tmp_path / "t"), "tariffs")
+    assert "7,49" in "".join(open(p, encoding="utf-8").read() for p in (tmp_path / "t").glob("part-*"))
+    assert sorted(extracts.scan_tariffs(spark, str(tmp_path / "t")).collect()) == sorted(tariffs.collect())
+    products = spark.createDataFrame([(1, "Edição diária", "Notícias, esportes", dt.date(2019, 3, 11))],
+                                     "product_id int, product_name string, product_description string, created_on date")
+    extracts.write_extract(products, str(tmp_path / "p"), "products")
+    assert extracts.scan_products(spark, str(tmp_path / "p")).collect() == products.collect()
