@@ -146,6 +146,45 @@ def subscription_history_scd2(updates: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_UPDATE_COLUMNS = (
+    "update_id",
+    "subscription_id",
+    "event_type",
+    "subscription_status",
+    "product_id",
+    "cancelled_on",
+    "next_billing_on",
+    "changed_at",
+)
+
+
+def extend_history(history: DataFrame, new_updates: DataFrame) -> DataFrame:
+    """Adds newly arrived updates to a history built by
+    ``subscription_history_scd2``.
+
+    Only subscriptions named by the new updates are rebuilt: their stored
+    versions are turned back into updates, joined with the new ones (an
+    update already in the history counts once), and renumbered, which closes
+    the previous current version and reopens nothing else. All other
+    subscriptions keep their rows untouched.
+    """
+    touched = new_updates.select("subscription_id").distinct()
+    kept = history.join(touched, "subscription_id", "left_anti")
+    previous = history.join(touched, "subscription_id", "left_semi").select(
+        "update_id",
+        "subscription_id",
+        "event_type",
+        "subscription_status",
+        "product_id",
+        "cancelled_on",
+        "next_billing_on",
+        F.col("valid_from").alias("changed_at"),
+    )
+    arrived = new_updates.select(*HISTORY_UPDATE_COLUMNS)
+    merged = previous.unionByName(arrived).dropDuplicates(["update_id"])
+    return kept.unionByName(subscription_history_scd2(merged))
+
+
 def subscription_state_as_of(updates: DataFrame, as_of: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
     """Each subscription's state by its latest update at or before ``as_of``
     (by event time, whenever it arrived) ->

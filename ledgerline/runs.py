@@ -291,10 +291,23 @@ def apply_subscription_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscription_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the versioned history table and returns it as written."""
-    path = fresh_folder(spark, "subscription-history")
-    changes.subscription_history_scd2(LakeTables(spark, root).updates()).write.parquet(path)
-    return spark.read.parquet(path)
+    """Versioned history of every subscription, maintained the way it runs in
+    production: the history of earlier arrivals is written first, then the
+    last 30 days of arrivals extend it (closing the versions they supersede)
+    into the final table, which is returned as written."""
+    import datetime as dt
+
+    updates = LakeTables(spark, root).updates()
+    base = fresh_folder(spark, "subscription-history")
+    last = updates.agg(F.max("received_at")).first()[0]
+    if last is None:
+        changes.subscription_history_scd2(updates).write.parquet(f"{base}/v1")
+        return spark.read.parquet(f"{base}/v1")
+    cut = F.lit(last - dt.timedelta(days=30))
+    changes.subscription_history_scd2(updates.where(F.col("received_at") < cut)).write.parquet(f"{base}/v1")
+    extended = changes.extend_history(spark.read.parquet(f"{base}/v1"), updates.where(F.col("received_at") >= cut))
+    extended.write.parquet(f"{base}/v2")
+    return spark.read.parquet(f"{base}/v2")
 
 
 def subscription_state_as_of(spark: SparkSession, root: str) -> DataFrame:

@@ -10,18 +10,29 @@ from ledgerline.sources.extracts import scan_extract
 from ledgerline.sources.schemas import SOURCE_FOLDERS
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def land_extracts(spark: SparkSession, landing_root: str, lake_uri: str, dataset: str, folders=SOURCE_FOLDERS) -> DataFrame:
     """Lands every extract folder as one typed Parquet table under
     ``<lake_uri>/<dataset>/data/<folder>`` -> (table_name, rows_landed).
 
     Each record is kept, bad fields as NULL, a repeated record as often as it
-    occurs. A target that already exists is refused (Spark's
-    ``errorifexists`` mode), leaving it unchanged. The returned counts are read
+    occurs. If any target already exists nothing is written and the call
+    fails, leaving the lake unchanged (each write also uses Spark's
+    ``errorifexists`` mode, so a target appearing meanwhile is refused too). The returned counts are read
     back from the landed tables.
     """
+    targets = {folder: f"{lake_uri.rstrip('/')}/{dataset}/data/{folder}" for folder in folders}
+    taken = [t for t in targets.values() if path_exists(spark, t)]
+    if taken:
+        raise FileExistsError(f"PATH_ALREADY_EXISTS: refusing to land over {', '.join(taken)}")
     landed = []
-    for folder in folders:
-        target = f"{lake_uri.rstrip('/')}/{dataset}/data/{folder}"
+    for folder, target in targets.items():
         scan_extract(spark, f"{landing_root.rstrip('/')}/{folder}", folder).write.mode("errorifexists").parquet(target)
         landed.append(spark.read.parquet(target).agg(F.lit(folder).alias("table_name"), F.count(F.lit(1)).alias("rows_landed")))
     out = landed[0]

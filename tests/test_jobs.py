@@ -79,3 +79,26 @@ def test_reports_read_a_deduplicated_charge_table_as_is(spark, sf001, tmp_path):
     assert sorted(revenue.revenue_by_product(clean.charges(), clean.tariffs()).collect()) == sorted(
         revenue.revenue_by_product(t.charges(), t.tariffs()).collect()
     )
+
+
+def test_history_extends_incrementally(spark, sf001):
+    from pyspark.sql import functions as F
+
+    updates = LakeTables(spark, sf001).updates()
+    cut = F.col("received_at") < F.lit(dt.datetime(2023, 6, 1))
+    first, later = updates.where(cut), updates.where(~cut)
+    built = changes.subscription_history_scd2(first)
+    extended = changes.extend_history(built, later.unionByName(first.limit(50)))
+    full = changes.subscription_history_scd2(updates)
+    assert sorted(tuple(r) for r in extended.collect()) == sorted(tuple(r) for r in full.collect())
+
+
+def test_land_refuses_before_writing_anything(spark, sf001, tmp_path):
+    import pytest
+    from ledgerline.sources.lake import path_exists
+
+    lake_root = str(tmp_path / "lake")
+    spark.range(1).write.parquet(f"{lake_root}/billing/data/tariffs")
+    with pytest.raises(FileExistsError, match="PATH_ALREADY_EXISTS"):
+        lake.land_extracts(spark, str(tmp_path / "nowhere"), lake_root, "billing")
+    assert not path_exists(spark, f"{lake_root}/billing/data/users")
