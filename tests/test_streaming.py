@@ -80,3 +80,11 @@ def test_status_counts_ignore_older_and_repeated_events(spark, tmp_path):
     query.stop()
     counts = sorted(tuple(r) for r in update_streams.status_counts(spark, str(tmp_path / "state")).collect())
     assert counts == [("ACTIVE", 1), ("CANCELED", 1)]
+
+
+def test_dedupe_with_horizon_drops_copies_within_it(spark, tmp_path):
+    d1 = dt.date(2024, 1, 1)
+    batches = [[_charge(1, d1), _charge(2, d1)], [_charge(1, d1), _charge(3, dt.date(2024, 1, 2))], [_charge(2, d1)]]
+    _run(spark, tmp_path, batches,
+         lambda s: charge_streams.dedupe_charges_stream(s, str(tmp_path / "lake"), str(tmp_path / "cp"), horizon="7 days"))
+    assert sorted(r.transaction_id for r in spark.read.parquet(str(tmp_path / "lake")).collect()) == [1, 2, 3]
