@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
@@ -19,7 +19,7 @@ from ledgerline.operators import price_charges, sort_report, sum_by, top_k, with
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.plans.calendar import month_series
-from ledgerline.plans.reference_sql import CHARGES, LADDER, PRICED, user_key
+from ledgerline.plans.reference_sql import LADDER, PRICED, user_key
 
 
 def _with_statuses(charges: DataFrame, statuses: Sequence[int] | None) -> DataFrame:
@@ -129,8 +129,6 @@ def monthly_recurring_revenue(
 def _running_levels(deltas: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """Cumulative sums of per-month deltas (month, n, v), reported for every month
     of the calendar range. Deltas before the range carry into its first month."""
-    from pyspark.sql import Window
-
     spark = deltas.sparkSession
     months = month_series(spark, first_month, last_month)
     earlier = deltas.where(F.col("month") < F.lit(first_month)).agg(
