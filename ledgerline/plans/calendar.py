@@ -20,3 +20,9 @@ def month_series(spark: SparkSession, first_month: dt.date, last_month: dt.date)
 def month_end(month) -> F.Column:
     """Last day of the month that starts on ``month``."""
     return F.last_day(month)
+
+
+def not_before(month, first) -> F.Column:
+    """``month`` moved up to ``first`` when earlier; NULL stays NULL (unlike
+    ``greatest``, which would skip it)."""
+    return F.when(month.isNotNull(), F.greatest(month, first))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
 from ledgerline.operators import price_charges, with_user_key
-from ledgerline.plans.calendar import month_series
+from ledgerline.plans.calendar import month_series, not_before
 from ledgerline.plans.reference_sql import CHARGES, PRICED, user_key as sql_key
 
 
@@ -56,43 +56,31 @@ def monthly_churn_rate(
     enters = F.add_months(start_m, 1)
     leaves = F.when(F.col("cancelled_on").isNotNull(), F.greatest(F.add_months(cancel_m, 1), enters))
     churned = F.col("cancelled_on").isNotNull() & (F.col("subscribed_on") < cancel_m)
+    # Level changes before the first reported month carry into it; starts and
+    # churn before it belong to months that are not reported.
+    first = F.lit(first_month)
     events = subscriptions.select(
         F.explode(
             F.array(
-                F.struct(enters.alias("month"), F.lit(1).alias("level"), F.lit(0).alias("new"), F.lit(0).alias("churned")),
-                F.struct(leaves.alias("month"), F.lit(-1).alias("level"), F.lit(0).alias("new"), F.lit(0).alias("churned")),
+                F.struct(not_before(enters, first).alias("month"), F.lit(1).alias("level"), F.lit(0).alias("new"), F.lit(0).alias("churned")),
+                F.struct(not_before(leaves, first).alias("month"), F.lit(-1).alias("level"), F.lit(0).alias("new"), F.lit(0).alias("churned")),
                 F.struct(start_m.alias("month"), F.lit(0).alias("level"), F.lit(1).alias("new"), F.lit(0).alias("churned")),
                 F.struct(
                     F.when(churned, cancel_m).alias("month"), F.lit(0).alias("level"), F.lit(0).alias("new"), F.lit(1).alias("churned")
                 ),
             )
         ).alias("e")
-    ).select("e.*").where(F.col("month").isNotNull())
-    per_month = events.groupBy("month").agg(
-        F.sum("level").alias("level"), F.sum("new").alias("new"), F.sum("churned").alias("churned")
-    )
+    ).select("e.*").where(F.col("month").between(F.lit(first_month), F.lit(last_month)))
     months = month_series(subscriptions.sparkSession, first_month, last_month).select(
-        "month", *[F.lit(0).cast("bigint").alias(c) for c in ("level", "new", "churned")]
+        "month", *[F.lit(0).alias(c) for c in ("level", "new", "churned")]
     )
-    # Subscriptions that entered the level before the first reported month are
-    # carried into it as one row.
-    carried = per_month.where(F.col("month") < F.lit(first_month)).agg(
-        F.lit(first_month).alias("month"),
-        F.sum("level").cast("bigint").alias("level"),
-        F.lit(0).cast("bigint").alias("new"),
-        F.lit(0).cast("bigint").alias("churned"),
-    )
-    inside = per_month.where((F.col("month") >= F.lit(first_month)) & (F.col("month") <= F.lit(last_month)))
-    folded = (
-        months.unionByName(carried.where(F.col("level").isNotNull()))
-        .unionByName(inside.select("month", *[F.col(c).cast("bigint").alias(c) for c in ("level", "new", "churned")]))
-        .groupBy("month")
-        .agg(F.sum("level").alias("level"), F.sum("new").alias("new"), F.sum("churned").alias("churned"))
+    per_month = months.unionByName(events).groupBy("month").agg(
+        F.sum("level").alias("level"), F.sum("new").alias("new"), F.sum("churned").alias("churned")
     )
     # One row per month: an unpartitioned window over a few dozen rows.
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     active = F.sum("level").over(running).cast("bigint")
-    return folded.select(
+    return per_month.select(
         "month",
         active.alias("active_at_start"),
         F.col("new").cast("bigint").alias("new_subscriptions"),

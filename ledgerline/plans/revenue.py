@@ -18,7 +18,7 @@ from ledgerline.functions import month_start
 from ledgerline.operators import price_charges, sort_report, sum_by, top_k, with_user_key
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.operators.lookup import bounded_broadcast
-from ledgerline.plans.calendar import month_series
+from ledgerline.plans.calendar import month_series, not_before
 from ledgerline.plans.reference_sql import LADDER, PRICED, user_key
 
 
@@ -110,42 +110,27 @@ def monthly_recurring_revenue(
     # Cancelled before or in the month it started: never active at a month end
     # of its own; clamp so the removal never precedes the addition.
     stop = F.when(F.col("cancelled_on").isNotNull(), F.greatest(month_start("cancelled_on"), start))
+    # Events before the first reported month only carry a level into it.
+    first = F.lit(first_month)
     events = valued.select(
         F.explode(
             F.array(
-                F.struct(start.alias("month"), F.lit(1).alias("n"), F.col("monthly_value").alias("v")),
-                F.struct(stop.alias("month"), F.lit(-1).alias("n"), (-F.col("monthly_value")).alias("v")),
+                F.struct(not_before(start, first).alias("month"), F.lit(1).alias("n"), F.col("monthly_value").alias("v")),
+                F.struct(not_before(stop, first).alias("month"), F.lit(-1).alias("n"), (-F.col("monthly_value")).alias("v")),
             )
         ).alias("e")
-    ).select("e.*").where(F.col("month").isNotNull())
-    deltas = events.groupBy("month").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
-    return _running_levels(deltas, first_month, last_month).select(
-        "month",
-        F.col("n").cast("bigint").alias("active_subscriptions"),
-        F.col("v").cast("double").alias("mrr"),
-    )
-
-
-def _running_levels(deltas: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """Cumulative sums of per-month deltas (month, n, v), reported for every month
-    of the calendar range. Deltas before the range carry into its first month."""
-    spark = deltas.sparkSession
-    months = month_series(spark, first_month, last_month)
-    earlier = deltas.where(F.col("month") < F.lit(first_month)).agg(
-        F.lit(first_month).alias("month"), F.sum("n").alias("n"), F.sum("v").alias("v")
+    ).select("e.*").where(F.col("month").isNotNull() & (F.col("month") <= F.lit(last_month)))
+    months = month_series(subscriptions.sparkSession, first_month, last_month).select(
+        "month", F.lit(0).alias("n"), F.lit(0).cast(events.schema["v"].dataType).alias("v")
     )
-    inside = deltas.where(F.col("month") >= F.lit(first_month))
-    folded = (
-        months.select("month", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast(deltas.schema["v"].dataType).alias("v"))
-        .unionByName(earlier.where(F.col("n").isNotNull()))
-        .unionByName(inside.select("month", F.col("n").cast("bigint"), "v"))
-        .groupBy("month")
-        .agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
-    )
-    # One row per month: an unpartitioned window over a few hundred rows.
+    per_month = months.unionByName(events).groupBy("month").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    # One row per month: an unpartitioned window over a few dozen rows.
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = folded.select("month", F.sum("n").over(running).alias("n"), F.sum("v").over(running).alias("v"))
-    return levels.where(F.col("month") <= F.lit(last_month))
+    return per_month.select(
+        "month",
+        F.sum("n").over(running).cast("bigint").alias("active_subscriptions"),
+        F.sum("v").over(running).cast("double").alias("mrr"),
+    )
 
 
 def top_subscribers_by_revenue(charges: DataFrame, tariffs: DataFrame, subscriptions: DataFrame, k: int = 20) -> DataFrame:
