@@ -88,3 +88,19 @@ def test_dedupe_with_horizon_drops_copies_within_it(spark, tmp_path):
     _run(spark, tmp_path, batches,
          lambda s: charge_streams.dedupe_charges_stream(s, str(tmp_path / "lake"), str(tmp_path / "cp"), horizon="7 days"))
     assert sorted(r.transaction_id for r in spark.read.parquet(str(tmp_path / "lake")).collect()) == [1, 2, 3]
+
+
+def test_hourly_revenue_emits_closed_windows_only(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 1, 10, 15)
+    def at(tid, when):
+        return (tid, 10, 1, 1, when.date(), 1, 1, when)
+    batches = [
+        [at(1, t0), at(2, t0 + dt.timedelta(minutes=30))],
+        [at(1, t0), at(3, t0 + dt.timedelta(hours=1))],  # a copy, and the next hour
+        [at(4, t0 + dt.timedelta(hours=12))],  # moves the watermark past both hours
+    ]
+    tariffs = spark.createDataFrame([(1, 1, "plan", "2,50", 30)], "product_id int, step int, step_label string, price string, access_days int")
+    _run(spark, tmp_path, batches,
+         lambda s: charge_streams.hourly_revenue_stream(s, tariffs, str(tmp_path / "hourly"), str(tmp_path / "cp"), lateness="1 hour"))
+    got = sorted((r.window_start.hour, r.transaction_count, r.revenue) for r in spark.read.parquet(str(tmp_path / "hourly")).collect())
+    assert got == [(10, 2, Decimal("5.00")), (11, 1, Decimal("2.50"))]
