@@ -41,8 +41,9 @@ def referential_integrity_report(
     """Rows checked and rows pointing at nothing, per implied foreign key ->
     (relation, checked, broken). Inputs must be de-duplicated.
 
-    Each table is read once: charges are checked against subscriptions,
-    tariffs and methods in one pass of left joins (lookups broadcast after a
+    Each table is read once and reduced to counts per distinct reference;
+    charges are then checked against subscriptions, tariffs and methods in
+    one pass of left joins (lookups broadcast after a
     size check, subscriptions by shuffle), subscriptions against users and
     products in another, and updates against subscriptions in a third. Each
     pass ends in a single global aggregate, and the counts are unpivoted into
@@ -54,27 +55,33 @@ def referential_integrity_report(
     product_ids = bounded_broadcast(products.select("product_id").distinct().withColumn("_product", F.lit(True)))
     user_ids = users.select("user_id").distinct().withColumn("_user", F.lit(True))
 
+    # Charges are counted per distinct reference first: a subscription billed
+    # every day becomes a handful of rows before it meets the subscription keys.
+    references = charges.groupBy("subscription_id", "product_id", "step", "method_id").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
     checked_charges = (
-        charges.select("subscription_id", "product_id", "step", "method_id")
-        .join(sub_ids, "subscription_id", "left")
+        references.join(sub_ids, "subscription_id", "left")
         .join(ladder, ["product_id", "step"], "left")
         .join(method_ids, "method_id", "left")
         .agg(
-            F.count(F.lit(1)).alias("charges"),
-            F.count_if(F.col("_sub").isNull()).alias("no_subscription"),
-            F.count_if(F.col("_tariff").isNull()).alias("no_tariff"),
-            F.count(F.col("method_id")).alias("with_method"),
-            F.count_if(F.col("method_id").isNotNull() & F.col("_method").isNull()).alias("no_method"),
+            F.sum(n).alias("charges"),
+            F.sum(F.when(F.col("_sub").isNull(), n).otherwise(0)).alias("no_subscription"),
+            F.sum(F.when(F.col("_tariff").isNull(), n).otherwise(0)).alias("no_tariff"),
+            F.sum(F.when(F.col("method_id").isNotNull(), n).otherwise(0)).alias("with_method"),
+            F.sum(F.when(F.col("method_id").isNotNull() & F.col("_method").isNull(), n).otherwise(0)).alias("no_method"),
         )
     )
+    # Subscriptions are counted per (user key, product) for the same reason.
+    subscription_refs = subscriptions.groupBy(user_key("user_code").alias("user_id"), "product_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     checked_subs = (
-        subscriptions.select(user_key("user_code").alias("user_id"), "product_id")
-        .join(user_ids, "user_id", "left")
+        subscription_refs.join(user_ids, "user_id", "left")
         .join(product_ids, "product_id", "left")
         .agg(
-            F.count(F.lit(1)).alias("subscriptions"),
-            F.count_if(F.col("_user").isNull()).alias("no_user"),
-            F.count_if(F.col("_product").isNull()).alias("no_product"),
+            F.sum(n).alias("subscriptions"),
+            F.sum(F.when(F.col("_user").isNull(), n).otherwise(0)).alias("no_user"),
+            F.sum(F.when(F.col("_product").isNull(), n).otherwise(0)).alias("no_product"),
         )
     )
     checked_updates = (
@@ -84,7 +91,7 @@ def referential_integrity_report(
     )
 
     def rows(df: DataFrame, triples) -> DataFrame:
-        pairs = ", ".join(f"'{name}', {checked}, {broken}" for name, checked, broken in triples)
+        pairs = ", ".join(f"'{name}', CAST(coalesce({checked}, 0) AS BIGINT), CAST(coalesce({broken}, 0) AS BIGINT)" for name, checked, broken in triples)
         return df.selectExpr(f"stack({len(triples)}, {pairs}) AS (relation, checked, broken)")
 
     return reduce(

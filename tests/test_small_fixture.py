@@ -91,3 +91,13 @@ def test_payment_share_monthly(t):
         (1, dt.date(2024, 2, 1), "card"): 1.0,
         (2, None, "wallet"): 1.0,
     }
+
+
+def test_integrity_on_empty_tables(t):
+    from ledgerline.plans import quality
+
+    empty = t["charges"].limit(0)
+    got = {r.relation: (r.checked, r.broken) for r in quality.referential_integrity_report(
+        empty, t["subs"].limit(0), t["subs"].limit(0).select("subscription_id"), t["users"], t["users"].selectExpr("1 AS product_id"),
+        t["tariffs"], t["methods"]).collect()}
+    assert all(v == (0, 0) for v in got.values()) and len(got) == 6
