@@ -231,3 +231,21 @@ SELECT user_id,
        CASE WHEN d IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY d) END AS cluster_size
 FROM a
 """
+
+JOIN_SUBSCRIBERS_SQL = f"""
+SELECT s.subscription_id, u.user_id, u.city, u.state
+FROM subscriptions s JOIN {USERS} u ON u.user_id = {sql_key('s.user_code')}
+"""
+
+JOIN_PRICE_LADDER_SQL = f"""
+SELECT s.subscription_id, s.product_id, l.step, l.price, u.city, u.state
+FROM subscriptions s JOIN {USERS} u ON u.user_id = {sql_key('s.user_code')}
+JOIN {LADDER} l ON l.product_id = s.product_id
+"""
+
+SORT_REPORT_SQL = f"""
+SELECT count(*) AS active_subscriptions, u.city, u.state
+FROM subscriptions s JOIN {USERS} u ON u.user_id = {sql_key('s.user_code')}
+WHERE s.cancelled_on IS NULL
+GROUP BY u.city, u.state ORDER BY u.state, u.city
+"""

@@ -184,3 +184,8 @@ r AS (SELECT *, sum(uses) OVER (PARTITION BY user_id) AS total,
 SELECT r.user_id, r.method_id, m.method_name, r.uses, r.total
 FROM r JOIN payment_methods m ON m.method_id = r.method_id WHERE rn = 1
 """
+
+JOIN_PAYMENT_METHODS_SQL = f"""
+SELECT c.method_id, c.transaction_id, m.method_name
+FROM {CHARGES} c JOIN payment_methods m ON c.method_id = m.method_id
+"""

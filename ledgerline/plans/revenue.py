@@ -233,3 +233,22 @@ GROUP BY 1
 ORDER BY revenue DESC, user_id
 LIMIT 20
 """
+
+JOIN_TRANSACTION_PRICES_SQL = f"""
+SELECT product_id, step, transaction_id, price FROM {PRICED} p
+"""
+
+AGG_SUM_BY_SQL = f"""
+SELECT product_id, transaction_status, sum(price) AS revenue FROM {PRICED} p GROUP BY 1, 2
+"""
+
+WINDOW_SHARE_SQL = f"""
+SELECT product_id, step, count(*) AS charges,
+       count(*) / sum(count(*)) OVER (PARTITION BY product_id) AS share
+FROM {PRICED} p GROUP BY 1, 2
+"""
+
+TOP_K_SQL = f"""
+SELECT product_id, step, sum(price) AS revenue FROM {PRICED} p
+GROUP BY 1, 2 ORDER BY revenue DESC, product_id, step LIMIT 3
+"""

@@ -204,3 +204,23 @@ WHERE {sql_key('s.user_code')} IS NULL
    OR NOT EXISTS (SELECT 1 FROM user_accounts u WHERE u.user_id = {sql_key('s.user_code')})
 GROUP BY user_code
 """
+
+FILTER_ACTIVE_SQL = "SELECT subscription_id, product_id, cancelled_on FROM subscriptions WHERE cancelled_on IS NULL"
+
+FILTER_CANCELLED_SQL = "SELECT subscription_id, product_id, cancelled_on FROM subscriptions WHERE cancelled_on IS NOT NULL"
+
+FILTER_REPEAT_SUBSCRIBERS_SQL = f"""
+SELECT {sql_key('user_code')} AS user_id, count(*) AS subscriptions FROM subscriptions
+WHERE {sql_key('user_code')} IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+AGG_COUNT_BY_SQL = "SELECT product_id, subscription_status, count(*) AS subscriptions FROM subscriptions GROUP BY 1, 2"
+
+AGG_COUNT_NON_NULL_SQL = "SELECT count(cancelled_on) AS cancelled FROM subscriptions"
+
+AGG_DISTINCT_SQL = "SELECT DISTINCT user_code, product_id FROM subscriptions"
+
+ANTI_JOIN_SUBSCRIBERS_SQL = f"""
+SELECT DISTINCT u.user_id FROM user_accounts u
+WHERE NOT EXISTS (SELECT 1 FROM subscriptions s WHERE {sql_key('s.user_code')} = u.user_id)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import date_text, decimal_comma
+from ledgerline import operators as ops
 from ledgerline.operators import unpriced_charges
 from ledgerline.plans import (
     approximate,
@@ -27,6 +28,7 @@ from ledgerline.plans import (
     revenue,
     subscriptions,
 )
+from ledgerline.sources import lake
 from ledgerline.tables import LakeTables
 from ledgerline.workspace import fresh_folder
 
@@ -413,3 +415,134 @@ def incremental_transaction_load(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_folder(spark, "incremental-load")
     source = LakeTables(spark, root).billing_transactions()
     return jobs.incremental_transaction_load(spark, source, f"{base}/lake", f"{base}/state")
+
+
+# --- building blocks ----------------------------------------------------------
+# Each shared step run on its own over the whole tables: filters and joins
+# return the row ids plus the columns they add, aggregates their counts.
+
+def filter_active(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions without a cancellation date."""
+    subs = LakeTables(spark, root).subscriptions()
+    return subscriptions.filter_active(subs).select("subscription_id", "product_id", "cancelled_on")
+
+
+def filter_cancelled(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions with a cancellation date."""
+    subs = LakeTables(spark, root).subscriptions()
+    return subscriptions.filter_cancelled(subs).select("subscription_id", "product_id", "cancelled_on")
+
+
+def filter_repeat_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """User keys holding more than one subscription, with their count."""
+    return subscriptions.filter_repeat_subscribers(LakeTables(spark, root).subscriptions())
+
+
+def join_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscription with its user's city and state (matched by numeric key)."""
+
+    t = LakeTables(spark, root)
+    return ops.join_subscribers(t.subscriptions().select("subscription_id", "user_code"), t.users()).select(
+        "subscription_id", "user_id", "city", "state"
+    )
+
+
+def join_price_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscription's place beside every step price of its product."""
+
+    t = LakeTables(spark, root)
+    placed = ops.join_subscribers(t.subscriptions().select("subscription_id", "user_code", "product_id"), t.users())
+    return ops.join_price_ladder(placed, t.tariffs()).select("subscription_id", "product_id", "step", "price", "city", "state")
+
+
+def join_transaction_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct charge with the price of its ladder step."""
+
+    t = LakeTables(spark, root)
+    return ops.price_charges(t.charges().select("transaction_id", "product_id", "step"), t.tariffs())
+
+
+def join_payment_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct charge with a known method, beside the method's name."""
+
+    t = LakeTables(spark, root)
+    return ops.join_payment_methods(t.charges().select("transaction_id", "method_id"), t.payment_methods())
+
+
+def anti_join_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """User ids that no subscription names."""
+
+    t = LakeTables(spark, root)
+    return ops.users_without_subscription(t.users().select("user_id"), t.subscriptions()).select("user_id")
+
+
+def agg_count_by(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions per product and status text."""
+
+    return ops.count_by(LakeTables(spark, root).subscriptions(), ["product_id", "subscription_status"], "subscriptions")
+
+
+def agg_count_non_null(spark: SparkSession, root: str) -> DataFrame:
+    """How many subscriptions carry a cancellation date."""
+
+    return ops.count_non_null(LakeTables(spark, root).subscriptions(), "cancelled_on", "cancelled")
+
+
+def agg_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (user_code, product_id) pairs of the subscriptions."""
+
+    return ops.distinct_of(LakeTables(spark, root).subscriptions(), ["user_code", "product_id"])
+
+
+def agg_sum_by(spark: SparkSession, root: str) -> DataFrame:
+    """Priced charge value summed per product and status."""
+
+    t = LakeTables(spark, root)
+    priced = ops.price_charges(t.charges().select("product_id", "step", "transaction_status"), t.tariffs())
+    return ops.sum_by(priced, ["product_id", "transaction_status"], "price", "revenue")
+
+
+def window_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each ladder step's share of its product's priced charges."""
+
+    t = LakeTables(spark, root)
+    per_step = ops.count_by(ops.price_charges(t.charges().select("product_id", "step"), t.tariffs()), ["product_id", "step"], "charges")
+    return ops.window_share(per_step, ["product_id"], "charges")
+
+
+def sort_report(spark: SparkSession, root: str) -> DataFrame:
+    """Active subscriptions per place, sorted by state and city."""
+
+    t = LakeTables(spark, root)
+    return ops.sort_report(geography.active_by_region(t.subscriptions(), t.users()), ["state", "city"])
+
+
+def top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The three ladder steps with the highest revenue."""
+
+    t = LakeTables(spark, root)
+    return ops.top_k(revenue.revenue_by_product_step(t.charges(), t.tariffs()), "revenue", ["product_id", "step"], k=3)
+
+
+def sink_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per ladder step written as ';' text and read back as text."""
+
+    t = LakeTables(spark, root)
+    path = fresh_folder(spark, "step-revenue-csv")
+    lake.sink_csv(revenue.revenue_by_product_step(t.charges(), t.tariffs()), path)
+    return lake.read_csv_text(spark, path, ["product_id", "step", "revenue"])
+
+
+REVENUE_BY_PRODUCT_VIEWS_SQL = """
+SELECT c.product_id, sum(l.price) AS revenue
+FROM charges c JOIN price_ladder l ON c.product_id = l.product_id AND c.step = l.step
+GROUP BY c.product_id
+"""
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product through named session views and Spark SQL."""
+
+    t = LakeTables(spark, root)
+    lake.register_views({"charges": t.charges(), "price_ladder": ops.clean_tariffs(t.tariffs())})
+    return spark.sql(REVENUE_BY_PRODUCT_VIEWS_SQL)

@@ -60,6 +60,22 @@ CASES = [
     (runs.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (runs.transactions_without_tariff, quality.TRANSACTIONS_WITHOUT_TARIFF_SQL),
     (runs.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
+    (runs.filter_active, subscriptions.FILTER_ACTIVE_SQL),
+    (runs.filter_cancelled, subscriptions.FILTER_CANCELLED_SQL),
+    (runs.filter_repeat_subscribers, subscriptions.FILTER_REPEAT_SUBSCRIBERS_SQL),
+    (runs.agg_count_by, subscriptions.AGG_COUNT_BY_SQL),
+    (runs.agg_count_non_null, subscriptions.AGG_COUNT_NON_NULL_SQL),
+    (runs.agg_distinct, subscriptions.AGG_DISTINCT_SQL),
+    (runs.anti_join_subscribers, subscriptions.ANTI_JOIN_SUBSCRIBERS_SQL),
+    (runs.join_subscribers, geography.JOIN_SUBSCRIBERS_SQL),
+    (runs.join_price_ladder, geography.JOIN_PRICE_LADDER_SQL),
+    (runs.sort_report, geography.SORT_REPORT_SQL),
+    (runs.join_transaction_prices, revenue.JOIN_TRANSACTION_PRICES_SQL),
+    (runs.agg_sum_by, revenue.AGG_SUM_BY_SQL),
+    (runs.window_share, revenue.WINDOW_SHARE_SQL),
+    (runs.top_k, revenue.TOP_K_SQL),
+    (runs.register_views, revenue.REVENUE_BY_PRODUCT_SQL),
+    (runs.join_payment_methods, payments.JOIN_PAYMENT_METHODS_SQL),
 ]
 
 
