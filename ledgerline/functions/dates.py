@@ -36,3 +36,10 @@ def stamp_date(text) -> Column:
     """Date part of 'yyyy-MM-dd HH:mm:ss.SSS' text; any other shape gives NULL."""
     day = F.regexp_extract(as_column(text), STAMP_TEXT_PATTERN, 1)
     return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+
+
+def wall_clock(value) -> Column:
+    """A local date-time (no time zone) as a TIMESTAMP_NTZ literal, built from
+    its text so it compares with TIMESTAMP_NTZ columns whatever the session
+    and process time zones are."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import wall_clock
+
 from ledgerline.plans.reference_sql import UPDATES
 
 UPDATE_VALUES = ("subscription_status", "product_id", "cancelled_on", "next_billing_on")
@@ -189,7 +191,7 @@ def subscription_state_as_of(updates: DataFrame, as_of: dt.datetime = dt.datetim
     """Each subscription's state by its latest update at or before ``as_of``
     (by event time, whenever it arrived) ->
     (subscription_id, update_id, event_type, subscription_status, product_id, changed_at)."""
-    seen = updates.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    seen = updates.where(F.col("changed_at") <= wall_clock(as_of))
     return latest_updates(seen, ("event_type", "subscription_status", "product_id")).select(
         "subscription_id", "update_id", "event_type", "subscription_status", "product_id", "changed_at"
     )

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import wall_clock
+
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.plans.changes import as_merge_target, merge_subscription_updates, unknown_subscription_updates
 from ledgerline.plans.revenue import revenue_by_product
@@ -70,10 +72,10 @@ def append_increment(source: DataFrame, lake_path: str, mark, cut) -> None:
     """Writes the rows with ``mark < recorded_at <= cut`` (copies once) as the
     run's own partition of the lake table. Re-running a run rewrites only its
     partition, so a run repeated after a stop never loads a row twice."""
-    rows = source.where(F.col("recorded_at") <= F.lit(cut))
+    rows = source.where(F.col("recorded_at") <= wall_clock(cut))
     if mark is not None:
-        rows = rows.where(F.col("recorded_at") > F.lit(mark))
-    run = rows.dropDuplicates(["transaction_id"]).withColumn("load_cut", F.lit(cut).cast("string"))
+        rows = rows.where(F.col("recorded_at") > wall_clock(mark))
+    run = rows.dropDuplicates(["transaction_id"]).withColumn("load_cut", wall_clock(cut).cast("string"))
     (
         run.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

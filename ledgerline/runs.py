@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import wall_clock
+
 from ledgerline.functions import date_text, decimal_comma
 from ledgerline import operators as ops
 from ledgerline.operators import unpriced_charges
@@ -306,7 +308,7 @@ def subscription_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     if last is None:
         changes.subscription_history_scd2(updates).write.parquet(f"{base}/v1")
         return spark.read.parquet(f"{base}/v1")
-    cut = F.lit(last - dt.timedelta(days=30))
+    cut = wall_clock(last - dt.timedelta(days=30))
     changes.subscription_history_scd2(updates.where(F.col("received_at") < cut)).write.parquet(f"{base}/v1")
     extended = changes.extend_history(spark.read.parquet(f"{base}/v1"), updates.where(F.col("received_at") >= cut))
     extended.write.parquet(f"{base}/v2")
