@@ -48,3 +48,16 @@ def test_sorted_reports_are_sorted(spark, sf001):
     assert steps == sorted(steps)
     counts = [(r.product_id if r.product_id is not None else -1, r.method_name) for r in runs.payment_method_counts(spark, sf001).collect()]
     assert counts == sorted(counts)
+
+
+def test_anti_join_shuffles_when_broadcast_is_off(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = runs.never_subscribed_count(spark, sf001)
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and "LeftAnti" in text
+        assert "BroadcastNestedLoopJoin" not in text and "NullAware" not in text
+        assert df.first()[0] > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
