@@ -21,12 +21,11 @@ def payment_method_counts(charges: DataFrame, methods: DataFrame) -> DataFrame:
     (product_id, method_name, transaction_count), sorted by both keys.
     NULL and unknown method codes drop out.
 
-    Charges are counted per (product_id, method_id) first; the name lookup
-    then joins a handful of rows.
+    The name lookup is a broadcast join inside the scan stage, so the only
+    shuffle after de-duplication carries partial counts per name.
     """
-    per_code = charges.groupBy("product_id", "method_id").agg(F.count(F.lit(1)).alias("n"))
-    named = join_payment_methods(per_code, methods)
-    counts = named.groupBy("product_id", "method_name").agg(F.sum("n").cast("bigint").alias("transaction_count"))
+    named = join_payment_methods(charges.select("product_id", "method_id"), methods)
+    counts = named.groupBy("product_id", "method_name").agg(F.count(F.lit(1)).alias("transaction_count"))
     return sort_report(counts, ["product_id", "method_name"])
 
 
@@ -43,11 +42,10 @@ def payment_method_share_monthly(charges: DataFrame, methods: DataFrame) -> Data
     (product_id, month, method_name, transaction_count, share). Undated
     charges form a NULL month, which is a group like any other; share is
     NULL for a NULL product."""
-    per_code = charges.groupBy("product_id", month_start("transacted_on").alias("month"), "method_id").agg(
-        F.count(F.lit(1)).alias("n")
+    named = join_payment_methods(charges.select("product_id", "transacted_on", "method_id"), methods)
+    counts = named.groupBy("product_id", month_start("transacted_on").alias("month"), "method_name").agg(
+        F.count(F.lit(1)).alias("transaction_count")
     )
-    named = join_payment_methods(per_code, methods)
-    counts = named.groupBy("product_id", "month", "method_name").agg(F.sum("n").cast("bigint").alias("transaction_count"))
     # A NULL month is a group like any other: only a NULL product blanks the share.
     return window_share(counts, ["product_id", "month"], "transaction_count", blank_when_null=["product_id"])
 

@@ -37,11 +37,11 @@ def revenue_by_product_step(charges: DataFrame, tariffs: DataFrame, statuses: Se
 
 
 def revenue_by_product(charges: DataFrame, tariffs: DataFrame, statuses: Sequence[int] | None = None) -> DataFrame:
-    """Revenue per product -> (product_id, revenue), sorted by product. It is the
-    per-step report summed per product; a product without a priced charge is
-    absent, not zero."""
-    per_step = revenue_by_product_step(charges, tariffs, statuses)
-    return sort_report(sum_by(per_step, ["product_id"], "revenue"), ["product_id"])
+    """Revenue per product -> (product_id, revenue), sorted by product. It equals
+    the per-step report summed per product; a product without a priced charge
+    is absent, not zero."""
+    priced = price_charges(_with_statuses(charges, statuses).select("product_id", "step", "transaction_status"), tariffs)
+    return sort_report(sum_by(priced, ["product_id"], "price", "revenue"), ["product_id"])
 
 
 def paid_revenue_by_product(charges: DataFrame, tariffs: DataFrame, statuses: Sequence[int] = (1,)) -> DataFrame:

@@ -546,5 +546,7 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per product through named session views and Spark SQL."""
 
     t = LakeTables(spark, root)
-    lake.register_views({"charges": t.charges(), "price_ladder": ops.clean_tariffs(t.tariffs())})
+    # The ladder view carries the size-checked broadcast mark into the SQL plan.
+    ladder = ops.bounded_broadcast(ops.clean_tariffs(t.tariffs()))
+    lake.register_views({"charges": t.charges(), "price_ladder": ladder})
     return spark.sql(REVENUE_BY_PRODUCT_VIEWS_SQL)
