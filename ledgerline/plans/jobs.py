@@ -17,6 +17,7 @@ from ledgerline.functions.dates import wall_clock
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.plans.changes import as_merge_target, merge_subscription_updates, unknown_subscription_updates
 from ledgerline.plans.revenue import revenue_by_product
+from ledgerline.tables import path_missing
 from ledgerline.sources.lake import csv_options, read_csv_text, sink_csv, write_charges_by_month
 
 TARIFF_SCHEMA = "product_id int, step int, step_label string, price decimal(12,2), access_days int"
@@ -59,13 +60,10 @@ def write_transactions_partitioned(spark: SparkSession, charges: DataFrame, path
 
 def high_water_mark(spark: SparkSession, state_path: str):
     """The cut of the last finished run, or None before the first run."""
-    try:
-        row = spark.read.parquet(state_path).agg(F.max("cut").alias("cut")).first()
-    except Exception as exc:  # the state folder does not exist before the first run
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row["cut"] if row else None
+    found = []
+    if path_missing(lambda: found.append(spark.read.parquet(state_path).agg(F.max("cut").alias("cut")).first())):
+        return None
+    return found[0]["cut"] if found and found[0] else None
 
 
 def append_increment(source: DataFrame, lake_path: str, mark, cut) -> None:

@@ -10,6 +10,7 @@ a report does not use before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -69,6 +70,21 @@ class LakeTables:
     def extract_lines(self) -> DataFrame:
         return self.read("extract_lines")
 
+    def register_views(self) -> None:
+        """Registers every table present under its own name, plus the
+        de-duplicated ``charges``, ``users`` and ``updates``, as session views
+        for Spark SQL."""
+        views = {
+            "charges": self.charges,
+            "users": self.users,
+            "updates": self.updates,
+        }
+        # A lake folder need not hold every table; absent ones are skipped.
+        for name in TABLE_NAMES:
+            path_missing(lambda: self.read(name).createOrReplaceTempView(name))
+        for name, make in views.items():
+            path_missing(lambda: make().createOrReplaceTempView(name))
+
     # De-duplicated views.
     def charges(self, where=None) -> DataFrame:
         """Charges with redeliveries removed: one row per transaction_id.
@@ -100,3 +116,15 @@ def distinct_users(users: DataFrame) -> DataFrame:
 
 def distinct_updates(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
+
+
+def path_missing(action) -> bool:
+    """Runs ``action``; returns True when it failed only because a path does
+    not exist, re-raising any other error."""
+    try:
+        action()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return True
+    return False

@@ -102,3 +102,10 @@ def test_land_refuses_before_writing_anything(spark, sf001, tmp_path):
     with pytest.raises(FileExistsError, match="PATH_ALREADY_EXISTS"):
         lake.land_extracts(spark, str(tmp_path / "nowhere"), lake_root, "billing")
     assert not path_exists(spark, f"{lake_root}/billing/data/users")
+
+
+def test_lake_views_answer_sql(spark, sf001, duck):
+    LakeTables(spark, sf001).register_views()
+    got = spark.sql("SELECT count(*) FROM charges").first()[0]
+    assert got == duck.execute("SELECT count(DISTINCT transaction_id) FROM billing_transactions").fetchone()[0]
+    assert spark.sql("SELECT count(*) FROM tariffs").first()[0] == 18
