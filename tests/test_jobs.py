@@ -109,3 +109,23 @@ def test_lake_views_answer_sql(spark, sf001, duck):
     got = spark.sql("SELECT count(*) FROM charges").first()[0]
     assert got == duck.execute("SELECT count(DISTINCT transaction_id) FROM billing_transactions").fetchone()[0]
     assert spark.sql("SELECT count(*) FROM tariffs").first()[0] == 18
+
+
+def test_tariff_price_fix_round_trip(spark, sf001, tmp_path):
+    from ledgerline.operators.pricing import clean_tariffs
+
+    tariffs = LakeTables(spark, sf001).tariffs()
+    # Each result reads the folder lazily, so it is collected before the rerun replaces the files.
+    back = jobs.clean_tariff_prices_job(spark, tariffs, str(tmp_path)).collect()
+    again = jobs.clean_tariff_prices_job(spark, tariffs, str(tmp_path)).collect()
+    expected = clean_tariffs(tariffs).select("product_id", "step", "step_label", "price", "access_days").collect()
+    assert sorted(back) == sorted(expected) == sorted(again)
+
+
+def test_export_matches_revenue_per_product(spark, sf001, tmp_path):
+    from ledgerline.plans import revenue
+
+    t = LakeTables(spark, sf001)
+    written = {r.product_id: r.revenue for r in jobs.export_revenue_csv(spark, t.charges(), t.tariffs(), str(tmp_path)).collect()}
+    exact = {str(r.product_id): f"{r.revenue:.2f}" for r in revenue.revenue_by_product(t.charges(), t.tariffs()).collect()}
+    assert written == exact
