@@ -550,3 +550,41 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
     ladder = ops.bounded_broadcast(ops.clean_tariffs(t.tariffs()))
     lake.register_views({"charges": t.charges(), "price_ladder": ladder})
     return spark.sql(REVENUE_BY_PRODUCT_VIEWS_SQL)
+
+
+# --- models ---------------------------------------------------------------------
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next three months of revenue per product from a linear trend, with the
+    trend's holdout error."""
+    from ledgerline.plans import forecasting
+
+    t = LakeTables(spark, root)
+    return forecasting.revenue_forecast(t.charges(), t.tariffs())
+
+
+def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of cancelling for every active subscription, from a logistic
+    model trained on past subscriptions, with its holdout AUC."""
+    from ledgerline.plans import models
+
+    t = LakeTables(spark, root)
+    return models.churn_propensity_model(t.subscriptions(), t.charges(), t.users())
+
+
+def payment_decline_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of decline for every charge attempt, from a logistic model on
+    method, product, step and the subscription's history, with its holdout AUC."""
+    from ledgerline.plans import models
+
+    t = LakeTables(spark, root)
+    return models.payment_decline_model(t.charges(), t.subscriptions())
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Users clustered into four segments by age, tenure, products held and
+    paid revenue."""
+    from ledgerline.plans import models
+
+    t = LakeTables(spark, root)
+    return models.user_segments(t.users(), t.subscriptions(), t.charges(), t.tariffs())
