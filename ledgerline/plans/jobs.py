@@ -88,14 +88,18 @@ def commit_mark(spark: SparkSession, state_path: str, cut) -> None:
     spark.createDataFrame([(cut,)], "cut timestamp_ntz").write.mode("append").parquet(state_path)
 
 
-def run_increment(spark: SparkSession, source: DataFrame, lake_path: str, state_path: str, cut) -> None:
-    """One incremental run up to ``cut``: append what arrived after the stored
-    mark, then move the mark."""
-    mark = high_water_mark(spark, state_path)
+def run_increment(spark: SparkSession, source: DataFrame, lake_path: str, state_path: str, cut, mark=None):
+    """One incremental run up to ``cut``: append what arrived after the mark,
+    then store ``cut`` as the new mark. ``mark`` is the stored mark when the
+    caller already knows it; otherwise it is read. Returns the mark after
+    the run."""
+    if mark is None:
+        mark = high_water_mark(spark, state_path)
     if mark is not None and mark >= cut:
-        return
+        return mark
     append_increment(source, lake_path, mark, cut)
     commit_mark(spark, state_path, cut)
+    return cut
 
 
 def month_end_cuts(source: DataFrame) -> list[dt.datetime]:
@@ -113,8 +117,10 @@ def incremental_transaction_load(spark: SparkSession, source: DataFrame, lake_pa
     """Loads ``source`` into the lake in runs with rising cuts and returns, per
     transaction_id, its recorded_at and how many rows of it the lake holds ->
     (transaction_id, recorded_at, loads)."""
+    # The stored mark is read once; after that each run knows the mark it committed.
+    mark = high_water_mark(spark, state_path)
     for cut in cuts if cuts is not None else month_end_cuts(source):
-        run_increment(spark, source, lake_path, state_path, cut)
+        mark = run_increment(spark, source, lake_path, state_path, cut, mark)
     lake = spark.read.parquet(lake_path)
     return lake.groupBy("transaction_id").agg(F.min("recorded_at").alias("recorded_at"), F.count(F.lit(1)).alias("loads"))
 
