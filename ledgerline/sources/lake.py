@@ -24,8 +24,8 @@ def land_extracts(spark: SparkSession, landing_root: str, lake_uri: str, dataset
     Each record is kept, bad fields as NULL, a repeated record as often as it
     occurs. If any target already exists nothing is written and the call
     fails, leaving the lake unchanged (each write also uses Spark's
-    ``errorifexists`` mode, so a target appearing meanwhile is refused too). The returned counts are read
-    back from the landed tables.
+    ``errorifexists`` mode, so a target appearing meanwhile is refused too).
+    The returned counts are read back from the landed tables.
     """
     targets = {folder: f"{lake_uri.rstrip('/')}/{dataset}/data/{folder}" for folder in folders}
     taken = [t for t in targets.values() if path_exists(spark, t)]
@@ -41,6 +41,10 @@ def land_extracts(spark: SparkSession, landing_root: str, lake_uri: str, dataset
     return out
 
 
+# The landing job under the name of the inventory's lake-landing step.
+land_to_lake = land_extracts
+
+
 def csv_options(sep: str) -> dict:
     # Spark trims surrounding white space when writing CSV unless told not to;
     # text must come back exactly as it went in. Fields holding the separator
@@ -56,9 +60,6 @@ def csv_options(sep: str) -> dict:
     }
 
 
-land_to_lake = land_extracts
-
-
 def sink_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Writes ``df`` as ``sep``-separated UTF-8 text with a header, replacing
     whatever ``path`` held. Decimals are written with a dot."""
