@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import wall_clock
 
-from ledgerline.plans.reference_sql import UPDATES
+from ledgerline.plans.plain_sql import UPDATES
 
 UPDATE_VALUES = ("subscription_status", "product_id", "cancelled_on", "next_billing_on")
 SUBSCRIPTION_COLUMNS = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import digits_only, gender_code, place_key, state_key
 from ledgerline.operators import join_price_ladder, join_subscribers, price_charges, top_k, with_user_key
-from ledgerline.plans.reference_sql import LADDER, PRICED, USERS, user_key as sql_key
+from ledgerline.plans.plain_sql import LADDER, PRICED, USERS, user_key as sql_key
 from ledgerline.plans.subscriptions import filter_active
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import month_start
 from ledgerline.operators import price_charges, with_user_key
 from ledgerline.plans.calendar import month_series, not_before
-from ledgerline.plans.reference_sql import CHARGES, PRICED, user_key as sql_key
+from ledgerline.plans.plain_sql import CHARGES, PRICED, user_key as sql_key
 
 
 def new_subscriptions_by_month(subscriptions: DataFrame) -> DataFrame:

@@ -224,7 +224,7 @@ def user_segments(
     )
     rows = materialise(rows)
     numeric = ["age_filled", "tenure_days", "products", "paid_revenue"]
-    pipeline = Pipeline(
+    segmenter = Pipeline(
         stages=[
             Imputer(inputCols=["age"], outputCols=["age_filled"], strategy="median"),
             VectorAssembler(inputCols=numeric, outputCol="raw_features"),
@@ -232,7 +232,7 @@ def user_segments(
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(rows)
+    model = segmenter.fit(rows)
     return model.transform(rows).select(
         "user_id", "segment", "age", "tenure_days", F.col("products").cast("int").alias("products"), "paid_revenue"
     )

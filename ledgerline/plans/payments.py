@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import month_start
 from ledgerline.operators import join_payment_methods, sort_report, window_share, with_user_key
 from ledgerline.operators.lookup import bounded_broadcast
-from ledgerline.plans.reference_sql import CHARGES
+from ledgerline.plans.plain_sql import CHARGES
 
 
 def payment_method_counts(charges: DataFrame, methods: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""SQL fragments shared by the reference SQL of the reports.
+"""SQL fragments shared by the plain-SQL statements of the reports.
 
-The reference SQL states each report in plain SQL over the raw tables
-(registered as views under their table names) so tests can check the Spark
-plans against an independent engine. The fragments below are the cleaning
-rules, written once.
+Beside each report's plan sits a plain SQL statement of the same result over
+the raw tables (registered as views under their table names), so tests can
+check the Spark plans against an independent engine. The fragments below
+are the cleaning rules, written once.
 """
 
 # Numeric user key of a text user code: trimmed of spaces, 1 to 18 digits.

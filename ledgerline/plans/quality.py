@@ -14,7 +14,7 @@ from ledgerline.functions.numbers import INTEGER_PATTERN
 from ledgerline.operators import unpriced_charges
 from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.operators.pricing import clean_tariffs
-from ledgerline.plans.reference_sql import CHARGES, UPDATES, user_key as sql_key
+from ledgerline.plans.plain_sql import CHARGES, UPDATES, user_key as sql_key
 from ledgerline.sources.schemas import LAYOUTS
 
 # A valid price field: digits with one decimal comma or dot.

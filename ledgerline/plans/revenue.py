@@ -19,7 +19,7 @@ from ledgerline.operators import price_charges, sort_report, sum_by, top_k, with
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.plans.calendar import month_series, not_before
-from ledgerline.plans.reference_sql import LADDER, PRICED, user_key
+from ledgerline.plans.plain_sql import LADDER, PRICED, user_key
 
 
 def _with_statuses(charges: DataFrame, statuses: Sequence[int] | None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import status_key, user_key
 from ledgerline.operators import count_by, users_without_subscription, with_user_key
-from ledgerline.plans.reference_sql import USERS, user_key as sql_key
+from ledgerline.plans.plain_sql import USERS, user_key as sql_key
 
 
 def filter_active(subscriptions: DataFrame) -> DataFrame:

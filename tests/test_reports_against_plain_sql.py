@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as that SQL run by
+"""Every report with a plain-SQL statement gives the same rows as that SQL run by
 DuckDB over the same tables, on the sf0.01 tables and on the odd tables
 (nulls, repeated rows and repeated keys)."""
 
@@ -80,7 +80,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck, run, sql):
+def test_matches_plain_sql(spark, sf001, duck, run, sql):
     assert_same_rows(run(spark, sf001), duck.execute(sql).fetchall())
 
 
@@ -90,5 +90,5 @@ def duck_odd(odd_dir):
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, duck_odd, run, sql):
+def test_matches_plain_sql_on_odd_tables(spark, odd_dir, duck_odd, run, sql):
     assert_same_rows(run(spark, odd_dir), duck_odd.execute(sql).fetchall())
