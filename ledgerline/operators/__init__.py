@@ -4,6 +4,7 @@ from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.operators.pricing import clean_tariffs, price_charges, unpriced_charges
 from ledgerline.operators.relational import (
     count_by,
+    money,
     count_non_null,
     distinct_of,
     sum_by,
@@ -39,6 +40,7 @@ __all__ = [
     "price_charges",
     "unpriced_charges",
     "count_by",
+    "money",
     "count_non_null",
     "distinct_of",
     "sum_by",

@@ -8,6 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Money totals: a sum of decimal(12,2) prices, kept at the width of a single
+# sum even when partial sums are added up again.
+MONEY = "decimal(22,2)"
+
+
+def money(column) -> Column:
+    """A money total as decimal(22,2)."""
+    column = F.col(column) if isinstance(column, str) else column
+    return column.cast(MONEY)
+
+
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key combination; NULL is a group of its own and groups with no
     rows are absent."""

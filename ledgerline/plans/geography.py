@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import digits_only, gender_code, place_key, state_key
-from ledgerline.operators import join_price_ladder, join_subscribers, price_charges, top_k, with_user_key
+from ledgerline.operators import join_price_ladder, join_subscribers, money, price_charges, top_k, with_user_key
 from ledgerline.plans.plain_sql import LADDER, PRICED, USERS, user_key as sql_key
 from ledgerline.plans.subscriptions import filter_active
 
@@ -72,7 +72,7 @@ def revenue_by_region(charges: DataFrame, tariffs: DataFrame, subscriptions: Dat
     per_user = _charges_per_user(priced, subscriptions)
     placed = per_user.join(users.select("user_id", "city", "state"), "user_id", "inner")
     return placed.groupBy("state", "city").agg(
-        F.sum("transaction_count").alias("transaction_count"), F.sum("revenue").alias("revenue")
+        F.sum("transaction_count").cast("bigint").alias("transaction_count"), money(F.sum("revenue")).alias("revenue")
     )
 
 
@@ -95,7 +95,11 @@ def revenue_rollup_state_product(charges: DataFrame, tariffs: DataFrame, subscri
         .otherwise(F.lit("total"))
     )
     return rolled.select(
-        level.alias("level"), "state", "product_id", F.col("transaction_count").cast("bigint").alias("transaction_count"), "revenue"
+        level.alias("level"),
+        "state",
+        "product_id",
+        F.col("transaction_count").cast("bigint").alias("transaction_count"),
+        money("revenue").alias("revenue"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
-from ledgerline.operators import price_charges, with_user_key
+from ledgerline.operators import money, price_charges, with_user_key
 from ledgerline.plans.calendar import month_series, not_before
 from ledgerline.plans.plain_sql import CHARGES, PRICED, user_key as sql_key
 
@@ -216,8 +216,7 @@ def subscriber_lifetime_value(charges: DataFrame, tariffs: DataFrame, subscripti
         F.count(F.lit(1)).alias("subscriptions"),
         F.sum("paid").alias("paid_revenue"),
     )
-    zero = F.lit(0).cast(out.schema["paid_revenue"].dataType)
-    return out.withColumn("paid_revenue", F.coalesce("paid_revenue", zero))
+    return out.withColumn("paid_revenue", money(F.coalesce("paid_revenue", F.lit(0))))
 
 
 def subscription_charge_gaps(charges: DataFrame) -> DataFrame:

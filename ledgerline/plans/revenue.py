@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
-from ledgerline.operators import price_charges, sort_report, sum_by, top_k, with_user_key
+from ledgerline.operators import money, price_charges, sort_report, sum_by, top_k, with_user_key
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.plans.calendar import month_series, not_before
@@ -146,7 +146,7 @@ def top_subscribers_by_revenue(charges: DataFrame, tariffs: DataFrame, subscript
     per_sub = priced.groupBy("subscription_id").agg(F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("n"))
     owners = with_user_key(subscriptions.select("subscription_id", "user_code")).where(F.col("user_id").isNotNull())
     per_user = per_sub.join(owners.select("subscription_id", "user_id"), "subscription_id", "inner").groupBy("user_id").agg(
-        F.sum("revenue").alias("revenue"),
+        money(F.sum("revenue")).alias("revenue"),
         F.sum("n").alias("transaction_count"),
         F.count(F.lit(1)).alias("subscriptions"),
     )
