@@ -10,6 +10,7 @@ from ledgerline.operators.relational import (
     sum_by,
     window_share,
     sort_report,
+    sort_lookup_sized,
     top_k,
 )
 from ledgerline.operators.subscribers import (
@@ -46,6 +47,7 @@ __all__ = [
     "sum_by",
     "window_share",
     "sort_report",
+    "sort_lookup_sized",
     "top_k",
     "with_user_key",
     "join_subscribers",

@@ -70,6 +70,14 @@ def sort_report(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def sort_lookup_sized(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Ascending sort of a result whose size is bounded by the lookups (a row
+    per product, ladder step or payment method): the few rows are gathered
+    into one partition and sorted there, skipping the sampling job of a
+    range-partitioned sort. Unbounded results use ``sort_report``."""
+    return df.repartition(1).sortWithinPartitions(*keys)
+
+
 def top_k(
     df: DataFrame,
     by: str,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
-from ledgerline.operators import join_payment_methods, sort_report, window_share, with_user_key
+from ledgerline.operators import join_payment_methods, sort_lookup_sized, window_share, with_user_key
 from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.plans.plain_sql import CHARGES
 
@@ -26,7 +26,7 @@ def payment_method_counts(charges: DataFrame, methods: DataFrame) -> DataFrame:
     """
     named = join_payment_methods(charges.select("product_id", "method_id"), methods)
     counts = named.groupBy("product_id", "method_name").agg(F.count(F.lit(1)).alias("transaction_count"))
-    return sort_report(counts, ["product_id", "method_name"])
+    return sort_lookup_sized(counts, ["product_id", "method_name"])
 
 
 def payment_method_share(charges: DataFrame, methods: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def payment_method_share(charges: DataFrame, methods: DataFrame) -> DataFrame:
     (product_id, method_name, transaction_count, share); share is NULL for a
     NULL product."""
     counts = payment_method_counts(charges, methods)
-    return sort_report(window_share(counts, ["product_id"], "transaction_count"), ["product_id", "method_name"])
+    return sort_lookup_sized(window_share(counts, ["product_id"], "transaction_count"), ["product_id", "method_name"])
 
 
 def payment_method_share_monthly(charges: DataFrame, methods: DataFrame) -> DataFrame:

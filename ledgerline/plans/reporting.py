@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import money, sort_report, window_share
+from ledgerline.operators import money, sort_lookup_sized, window_share
 from ledgerline.plans import geography, payments, revenue, subscriptions
 from ledgerline.sources.extracts import scan_payment_methods, scan_subscriptions, scan_tariffs, scan_transactions, scan_users
 from ledgerline.sources.lake import register_views
@@ -38,7 +38,7 @@ def revenue_report_job(spark: SparkSession, landing_root: str, output_root: str)
     charges = scan_transactions(spark, f"{landing_root}/transactions").distinct()
     per_step = _write(revenue.revenue_by_product_step(charges, tariffs), f"{output_root}/revenue_by_product_step")
     per_product = _write(
-        sort_report(per_step.groupBy("product_id").agg(money(F.sum("revenue")).alias("revenue")), ["product_id"]),
+        sort_lookup_sized(per_step.groupBy("product_id").agg(money(F.sum("revenue")).alias("revenue")), ["product_id"]),
         f"{output_root}/revenue_by_product",
     )
     lowest = _write(revenue.lowest_revenue_product(per_product), f"{output_root}/lowest_revenue_product")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
-from ledgerline.operators import money, price_charges, sort_report, sum_by, top_k, with_user_key
+from ledgerline.operators import money, price_charges, sort_lookup_sized, sum_by, top_k, with_user_key
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.plans.calendar import month_series, not_before
@@ -33,7 +33,7 @@ def revenue_by_product_step(charges: DataFrame, tariffs: DataFrame, statuses: Se
     sorted by product and step. Every status counts unless ``statuses`` is given."""
     priced = price_charges(_with_statuses(charges, statuses).select("product_id", "step", "transaction_status"), tariffs)
     per_step = sum_by(priced, ["product_id", "step"], "price", "revenue")
-    return sort_report(per_step, ["product_id", "step"])
+    return sort_lookup_sized(per_step, ["product_id", "step"])
 
 
 def revenue_by_product(charges: DataFrame, tariffs: DataFrame, statuses: Sequence[int] | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def revenue_by_product(charges: DataFrame, tariffs: DataFrame, statuses: Sequenc
     the per-step report summed per product; a product without a priced charge
     is absent, not zero."""
     priced = price_charges(_with_statuses(charges, statuses).select("product_id", "step", "transaction_status"), tariffs)
-    return sort_report(sum_by(priced, ["product_id"], "price", "revenue"), ["product_id"])
+    return sort_lookup_sized(sum_by(priced, ["product_id"], "price", "revenue"), ["product_id"])
 
 
 def paid_revenue_by_product(charges: DataFrame, tariffs: DataFrame, statuses: Sequence[int] = (1,)) -> DataFrame:
