@@ -69,3 +69,23 @@ def test_state_status_gender_digits(spark):
     # Made-up phone numbers.
     assert _one_column(spark, ["(555) 0123-4567", "+55 5 0660 4306", "n/a", None], digits_only) == [
         "55501234567", "55506604306", None, None]
+
+
+def test_cleaning_queries_match_python(spark, sf001, odd_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+    import re
+
+    from ledgerline import runs
+
+    for folder in (sf001, odd_dir):
+        for r in runs.clean_decimal_comma(spark, folder).collect():
+            text = r.price_text
+            want = (
+                Decimal(text.replace(",", ".")).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                if text is not None and re.fullmatch(r"[0-9]+([.,][0-9]+)?", text)
+                else None
+            )
+            assert r.price == want
+        for r in runs.clean_date(spark, folder).collect():
+            m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?", r.created_text or "")
+            assert r.created_on == (dt.date.fromisoformat(m.group(1)) if m else None)
