@@ -4,7 +4,8 @@ One function runs the whole night's work in order, each step reading what
 the previous one wrote:
 
 1. land the raw extract files as typed tables of a new dataset;
-2. validate the raw records, writing the bad ones to a quarantine table;
+2. validate the raw records, writing the bad ones to a quarantine table
+   and passing the good ones on in a validated table per source folder;
 3. merge the subscription change feed into the subscription table;
 4. append charges that arrived after the stored high-water mark;
 5. rebuild every report from the refreshed tables.
@@ -43,9 +44,10 @@ def nightly_refresh(
     for row in landed.collect():
         written.append(("land", row.table_name, f"{lake_root}/{dataset}/data/{row.table_name}"))
 
-    quarantine = f"{lake_root}/quarantine"
+    quarantine, validated = f"{lake_root}/quarantine", f"{lake_root}/validated_records"
     quality.quarantine_bad_records(extract_lines).write.mode("overwrite").parquet(quarantine)
-    written.append(("validate", "quarantine", quarantine))
+    quality.good_records(extract_lines).write.mode("overwrite").partitionBy("folder").parquet(validated)
+    written += [("validate", "quarantine", quarantine), ("validate", "validated_records", validated)]
 
     snapshot, merged, rejects = f"{lake_root}/subscriptions_v0", f"{lake_root}/subscriptions", f"{lake_root}/update_rejects"
     changes.as_merge_target(t.subscriptions()).write.mode("overwrite").parquet(snapshot)
