@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"ledgerline-{args.report}").getOrCreate()
+    spark = SparkSession.builder.appName(f"ledgerline-{args.report}").config("spark.ui.enabled", "false").getOrCreate()
     df = reports[args.report](spark, args.tables)
     if args.output:
         writer = df.write.mode("overwrite")
