@@ -36,11 +36,23 @@ def test_tariffs_are_broadcast_and_charges_pruned(spark, sf001):
     assert "recorded_at" not in scan and "method_id" not in scan
 
 
-def test_users_are_never_broadcast(spark, sf001):
-    df = runs.revenue_by_region(spark, sf001)
-    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
-        if "BroadcastExchange" in line:
-            assert "user_id" not in line or "city" not in line
+def test_only_size_checked_lookups_are_broadcast(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for run in (runs.revenue_by_region, runs.price_points_by_region, runs.preferred_method_by_user):
+            plan = run(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+            lines = plan.splitlines()
+            broadcast_scans = []
+            for i, line in enumerate(lines):
+                if "BroadcastExchange" in line:
+                    below = [x for x in lines[i + 1:] if "FileScan" in x]
+                    broadcast_scans.append(below[0] if below else "")
+            assert broadcast_scans
+            for scan in broadcast_scans:
+                assert "tariffs.parquet" in scan or "payment_methods.parquet" in scan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_sorted_reports_are_sorted(spark, sf001):
