@@ -4,7 +4,7 @@ Every function takes and returns ``pyspark.sql.Column`` objects built from
 Spark's built-in functions, so they run inside whole-stage code generation.
 """
 
-from ledgerline.functions.dates import date_text, month_start
+from ledgerline.functions.dates import date_text, month_start, stamp_date, wall_clock
 from ledgerline.functions.keys import user_key, digits_only
 from ledgerline.functions.numbers import decimal_comma, integer_text, long_text
 from ledgerline.functions.text import (
@@ -19,6 +19,8 @@ from ledgerline.functions.text import (
 __all__ = [
     "date_text",
     "month_start",
+    "stamp_date",
+    "wall_clock",
     "user_key",
     "digits_only",
     "decimal_comma",
