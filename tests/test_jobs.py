@@ -129,3 +129,14 @@ def test_export_matches_revenue_per_product(spark, sf001, tmp_path):
     written = {r.product_id: r.revenue for r in jobs.export_revenue_csv(spark, t.charges(), t.tariffs(), str(tmp_path)).collect()}
     exact = {str(r.product_id): f"{r.revenue:.2f}" for r in revenue.revenue_by_product(t.charges(), t.tariffs()).collect()}
     assert written == exact
+
+
+def test_command_line_lists_and_writes_reports(spark, sf001, tmp_path, capsys):
+    from ledgerline.__main__ import available_reports, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert {line.split("\t")[0] for line in listed} == set(available_reports())
+    assert all(line.split("\t")[1] for line in listed)
+    assert main(["revenue_by_product", sf001, "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
