@@ -240,3 +240,16 @@ def test_tariff_and_product_dialects_round_trip(spark, tmp_path):
                                      "product_id int, product_name string, product_description string, created_on date")
     extracts.write_extract(products, str(tmp_path / "p"), "products")
     assert extracts.scan_products(spark, str(tmp_path / "p")).collect() == products.collect()
+
+
+def test_scan_directory_filters_by_name_and_tags_files(spark, tmp_path):
+    # Made-up batch files; the notes file must not be read.
+    header = "id_transacao;id_assinatura;cod_produto;step_tarifacao;data_transacao;cod_metodo;status_transacao"
+    write_files(str(tmp_path), {
+        "landing/transactions/2025-01-01/batch_000001.csv": [header, "1;10;1;1;2024-01-05;1;1"],
+        "landing/transactions/2025-01-02/batch_000002.csv": [header, "2;11;2;1;2024-01-06;;0", "3;11;2;1;;2;1"],
+        "landing/transactions/2025-01-02/notes.csv": [header, "9;9;9;9;2024-01-01;9;9"],
+    })
+    got = extracts.scan_directory(spark, f"{tmp_path}/landing/transactions", "transactions", "batch_*.csv")
+    assert sorted((r.file_name, r.transaction_id) for r in got.collect()) == [
+        ("batch_000001.csv", 1), ("batch_000002.csv", 2), ("batch_000002.csv", 3)]
