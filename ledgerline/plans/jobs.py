@@ -8,6 +8,7 @@ answer reflects the stored data and the lineage is cut at the write.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from ledgerline.functions.dates import wall_clock
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.plans.changes import as_merge_target, merge_subscription_updates, unknown_subscription_updates
 from ledgerline.plans.revenue import revenue_by_product
-from ledgerline.tables import path_missing
 from ledgerline.sources.lake import csv_options, read_csv_text, sink_csv, write_charges_by_month
 
 TARIFF_SCHEMA = "product_id int, step int, step_label string, price decimal(12,2), access_days int"
@@ -58,34 +58,48 @@ def write_transactions_partitioned(spark: SparkSession, charges: DataFrame, path
 
 # --- incremental loads -------------------------------------------------------
 
+# High-water marks are stored as empty marker files named after the cut;
+# partition folders of the lake table use the same token.
+MARK_FORMAT = "%Y%m%dT%H%M%S%f"
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def high_water_mark(spark: SparkSession, state_path: str):
     """The cut of the last finished run, or None before the first run."""
-    found = []
-    if path_missing(lambda: found.append(spark.read.parquet(state_path).agg(F.max("cut").alias("cut")).first())):
+    fs, folder = _file_system(spark, state_path)
+    if not fs.exists(folder):
         return None
-    return found[0]["cut"] if found and found[0] else None
+    marks = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if re.fullmatch(r"[0-9]{8}T[0-9]{12}", name):
+            marks.append(dt.datetime.strptime(name, MARK_FORMAT))
+    return max(marks) if marks else None
 
 
 def append_increment(source: DataFrame, lake_path: str, mark, cut) -> None:
     """Writes the rows with ``mark < recorded_at <= cut`` (copies once) as the
-    run's own partition of the lake table. Re-running a run rewrites only its
-    partition, so a run repeated after a stop never loads a row twice."""
+    run's own partition (``load_cut=<cut>``) of the lake table. Re-running a
+    run replaces only its partition, so a run repeated after a stop never
+    loads a row twice, and a run stopped before its write commits leaves no
+    files behind."""
     rows = source.where(F.col("recorded_at") <= wall_clock(cut))
     if mark is not None:
         rows = rows.where(F.col("recorded_at") > wall_clock(mark))
-    run = rows.dropDuplicates(["transaction_id"]).withColumn("load_cut", wall_clock(cut).cast("string"))
-    (
-        run.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_cut")
-        .parquet(lake_path)
-    )
+    target = f"{lake_path.rstrip('/')}/load_cut={cut.strftime(MARK_FORMAT)}"
+    rows.dropDuplicates(["transaction_id"]).write.mode("overwrite").parquet(target)
 
 
 def commit_mark(spark: SparkSession, state_path: str, cut) -> None:
     """Records ``cut`` as the high-water mark; called only after the run's data
-    is committed."""
-    spark.createDataFrame([(cut,)], "cut timestamp_ntz").write.mode("append").parquet(state_path)
+    is committed. The mark is an empty marker file, created in one step."""
+    fs, marker = _file_system(spark, f"{state_path.rstrip('/')}/{cut.strftime(MARK_FORMAT)}")
+    fs.create(marker, True).close()
 
 
 def run_increment(spark: SparkSession, source: DataFrame, lake_path: str, state_path: str, cut, mark=None):
