@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -27,6 +27,8 @@ WIDTH = 5
 PERCENT = 80
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 400_000
+FRAME_SHINGLES = 500_000
+MEMBERS = "set_key long, n_shingles long, shingle long"
 #: Shingles below this fingerprint are counted over all documents to rule out classes early.
 COUNTED_BELOW = np.uint64(int(0.28 * 2**64))
 
@@ -59,28 +61,55 @@ def _describe(width: int):
     return describe
 
 
-def _members(width: int, below: np.uint64 | None):
-    """One row per document and shingle, or only the shingles below a fingerprint."""
+def _counted_members(width: int):
+    """One row per document and shingle whose fingerprint is below the limit."""
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fingerprints = WordFingerprints()
         for batch in batches:
-            keys, parts, held = [], [], 0
-            for one in _shingle_sets(batch.text, width, fingerprints):
-                key = _set_key(one)
-                part = one if below is None else one[: np.searchsorted(one, below)]
-                keys.append(np.full(len(part), key))
-                parts.append(part.view(np.int64))
-                held += len(part)
-                if held > 1_000_000:
-                    yield pd.DataFrame({"set_key": np.concatenate(keys), "shingle": np.concatenate(parts)})
-                    keys, parts, held = [], [], 0
-            if parts:
-                yield pd.DataFrame({"set_key": np.concatenate(keys), "shingle": np.concatenate(parts)})
+            sets = ((_set_key(one), one) for one in _shingle_sets(batch.text, width, fingerprints))
+            yield from _member_rows((key, len(one), one[: np.searchsorted(one, COUNTED_BELOW)]) for key, one in sets)
 
     return members
 
 
+def _all_members(width: int):
+    """One row per shingle of each document whose set is the wanted one."""
+
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fingerprints = WordFingerprints()
+        for batch in batches:
+            sets = zip(batch.set_key, _shingle_sets(batch.text, width, fingerprints), strict=True)
+            yield from _member_rows((key, len(one), one) for key, one in sets if key == _set_key(one))
+
+    return members
+
+
+def _member_rows(sets: Iterator[tuple[int, int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Rows of (set_key, n_shingles, shingle) in frames of bounded size."""
+    held: list[tuple[int, int, np.ndarray]] = []
+
+    def frame() -> pd.DataFrame:
+        sizes = [len(part) for _, _, part in held]
+        return pd.DataFrame(
+            {
+                "set_key": np.repeat(np.array([key for key, _, _ in held], np.int64), sizes),
+                "n_shingles": np.repeat(np.array([n for _, n, _ in held], np.int64), sizes),
+                "shingle": np.concatenate([part for _, _, part in held]).view(np.int64),
+            }
+        )
+
+    total = 0
+    for one in sets:
+        held.append(one)
+        total += len(one[2])
+        if total > FRAME_SHINGLES:
+            yield frame()
+            held, total = [], 0
+    if held:
+        yield frame()
+
+
 class Postings:
     """For each member number, the sets that hold it."""
 
@@ -162,17 +191,17 @@ def _join_blocks(percent: int):
 
 def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets, from (set_key, n_shingles, shingle) rows."""
-    shared = sets.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     ordered = staged(
-        sets.join(shared, "shingle")
+        sets.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+        .where("holders > 1")
         .groupBy("set_key", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered"))
+        .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("holders", "shingle")))).alias("ordered"))
+        .select("set_key", "n_shingles", F.col("ordered.shingle").alias("ordered"))
         .where(F.size("ordered") >= least_overlap(percent)),
         "ordered-sets",
     )
-    first = ordered.select(
-        "set_key", F.explode(F.slice("ordered", F.lit(1), F.size("ordered") - least_overlap(percent).cast("int") + 1))
-    ).select("set_key", "col.shingle")
+    n_first = F.size("ordered") - least_overlap(percent).cast("int") + 1
+    first = ordered.select("set_key", F.explode(F.slice("ordered", F.lit(1), n_first)).alias("shingle"))
     centres = first.groupBy("shingle").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1")
     candidates = connected_components(first.join(centres, "shingle").select(F.col("set_key").alias("a"), "b"))
 
@@ -186,7 +215,7 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
             "component",
             "set_key",
             "n_shingles",
-            F.reverse("ordered.shingle").alias("members"),
+            F.reverse("ordered").alias("members"),
             F.expr("pmod(xxhash64(set_key), blocks)").alias("block"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
         )
@@ -216,22 +245,19 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, percent: int =
         .agg(F.min("doc_id").alias("doc_id"))
     )
     own = (
-        texts.mapInPandas(_members(width, COUNTED_BELOW), "set_key long, shingle long")
+        texts.mapInPandas(_counted_members(width), MEMBERS)
         .groupBy("shingle")
         .agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
         .where("set_key = last")
         .groupBy("set_key")
         .agg(F.count("*").alias("own"))
     )
-    likely = staged(
-        classes.join(own, "set_key", "left").where(F.coalesce("own", F.lit(0)) <= F.col("n_shingles") - least_overlap(percent)),
-        "likely-sets",
+    likely = classes.join(own, "set_key", "left").where(
+        F.coalesce("own", F.lit(0)) <= F.col("n_shingles") - least_overlap(percent)
     )
-    sets = staged(
-        texts.join(likely.select("doc_id"), "doc_id", "left_semi")
-        .mapInPandas(_members(width, None), "set_key long, shingle long")
-        .join(likely.select("set_key", "n_shingles"), "set_key"),
-        "set-members",
+    # Texts and the list of likely sets both grow with the corpus: always a shuffled join.
+    sets = texts.join(likely.select("doc_id", "set_key").hint("merge"), "doc_id").mapInPandas(
+        _all_members(width), MEMBERS
     )
     components = connected_components(_similar_sets(sets, percent)).withColumnRenamed("node", "set_key")
     grouped = described.join(components, "set_key", "left").withColumn(
