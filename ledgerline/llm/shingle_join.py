@@ -195,8 +195,8 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         sets.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
         .where("holders > 1")
         .groupBy("set_key", "n_shingles")
-        .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("holders", "shingle")))).alias("ordered"))
-        .select("set_key", "n_shingles", F.col("ordered.shingle").alias("ordered"))
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered"))
+        .select("set_key", "n_shingles", F.array_distinct("ordered.shingle").alias("ordered"))
         .where(F.size("ordered") >= least_overlap(percent)),
         "ordered-sets",
     )
