@@ -1,6 +1,5 @@
 """Relational building blocks shared by the reports."""
 
-from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.operators.pricing import clean_tariffs, price_charges, unpriced_charges
 from ledgerline.operators.relational import (
     count_by,
@@ -36,7 +35,6 @@ __all__ = [
     "agg_sum_by",
     "join_transaction_prices",
     "anti_join_subscribers",
-    "bounded_broadcast",
     "clean_tariffs",
     "price_charges",
     "unpriced_charges",

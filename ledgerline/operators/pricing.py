@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import decimal_comma
-from ledgerline.operators.lookup import bounded_broadcast
 
 
 def clean_tariffs(tariffs: DataFrame) -> DataFrame:
@@ -31,14 +30,14 @@ def price_charges(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Inner join of charges to their step's price (adds ``price``).
 
     Charges whose (product_id, step) has no tariff, NULL product included,
-    drop out. The cleaned ladder is a small lookup and is broadcast after a
-    size check, so the charge table is never shuffled for pricing.
+    drop out. Spark copies the cleaned ladder to every executor while it is
+    below its broadcast threshold, and shuffles both sides once it is not.
     """
-    ladder = bounded_broadcast(clean_tariffs(tariffs).select("product_id", "step", "price"))
+    ladder = clean_tariffs(tariffs).select("product_id", "step", "price")
     return charges.join(ladder, ["product_id", "step"], "inner")
 
 
 def unpriced_charges(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Charges that no tariff row prices; a NULL product is always unpriced."""
-    ladder = bounded_broadcast(clean_tariffs(tariffs).select("product_id", "step"))
+    ladder = clean_tariffs(tariffs).select("product_id", "step")
     return charges.join(ladder, ["product_id", "step"], "left_anti")

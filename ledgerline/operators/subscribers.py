@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import user_key
-from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.operators.pricing import clean_tariffs
 
 
@@ -30,13 +29,13 @@ def join_subscribers(subscriptions: DataFrame, users: DataFrame, user_columns=("
 def join_price_ladder(places: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Every ladder step of each row's product (a product-only join, so one row
     becomes one row per step). Apply it to de-duplicated input."""
-    ladder = bounded_broadcast(clean_tariffs(tariffs).select("product_id", "step", "price"))
+    ladder = clean_tariffs(tariffs).select("product_id", "step", "price")
     return places.join(ladder, "product_id", "inner")
 
 
 def join_payment_methods(charges: DataFrame, methods: DataFrame) -> DataFrame:
     """Inner lookup of the method name; NULL and unknown method codes drop out."""
-    lookup = bounded_broadcast(methods.select("method_id", "method_name").dropDuplicates(["method_id"]))
+    lookup = methods.select("method_id", "method_name").dropDuplicates(["method_id"])
     return charges.join(lookup, "method_id", "inner")
 
 

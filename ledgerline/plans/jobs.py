@@ -17,6 +17,7 @@ from ledgerline.functions.dates import wall_clock
 
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.plans.changes import as_merge_target, merge_subscription_updates, unknown_subscription_updates
+from ledgerline.plans.quality import good_records, quarantine_bad_records
 from ledgerline.plans.revenue import revenue_by_product
 from ledgerline.sources.lake import csv_options, read_csv_text, sink_csv, write_charges_by_month
 
@@ -58,8 +59,9 @@ def write_transactions_partitioned(spark: SparkSession, charges: DataFrame, path
 
 # --- incremental loads -------------------------------------------------------
 
-# High-water marks are stored as empty marker files named after the cut;
-# partition folders of the lake table use the same token.
+# High-water marks are stored as empty marker files named after the cut. A
+# run's partition folder is named after the mark it started from.
+FIRST_RUN = "start"
 MARK_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
@@ -84,14 +86,15 @@ def high_water_mark(spark: SparkSession, state_path: str):
 
 def append_increment(source: DataFrame, lake_path: str, mark, cut) -> None:
     """Writes the rows with ``mark < recorded_at <= cut`` (copies once) as the
-    run's own partition (``load_cut=<cut>``) of the lake table. Re-running a
-    run replaces only its partition, so a run repeated after a stop never
-    loads a row twice, and a run stopped before its write commits leaves no
-    files behind."""
+    run's own partition (``load_after=<mark>``) of the lake table. A run that
+    stopped before it stored its mark is repeated from the same mark, so it
+    replaces its own partition even if the later run has a later cut, and no
+    row is loaded twice."""
     rows = source.where(F.col("recorded_at") <= wall_clock(cut))
     if mark is not None:
         rows = rows.where(F.col("recorded_at") > wall_clock(mark))
-    target = f"{lake_path.rstrip('/')}/load_cut={cut.strftime(MARK_FORMAT)}"
+    start = FIRST_RUN if mark is None else mark.strftime(MARK_FORMAT)
+    target = f"{lake_path.rstrip('/')}/load_after={start}"
     rows.dropDuplicates(["transaction_id"]).write.mode("overwrite").parquet(target)
 
 
@@ -139,6 +142,17 @@ def incremental_transaction_load(spark: SparkSession, source: DataFrame, lake_pa
     return lake.groupBy("transaction_id").agg(F.min("recorded_at").alias("recorded_at"), F.count(F.lit(1)).alias("loads"))
 
 
+# --- validation ---------------------------------------------------------------
+
+def validate_extracts(spark: SparkSession, extract_lines: DataFrame, quarantine_path: str, validated_path: str) -> DataFrame:
+    """Splits raw extract records: bad ones go to ``quarantine_path``, good
+    ones to ``validated_path``, partitioned by source folder. Both replace
+    earlier output. Returns the quarantine table as written."""
+    good_records(extract_lines).write.mode("overwrite").partitionBy("folder").parquet(validated_path)
+    quarantine_bad_records(extract_lines).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 # --- change-feed merge -----------------------------------------------------
 
 def merge_updates_into_lake(
@@ -154,3 +168,14 @@ def merge_updates_into_lake(
     unknown_subscription_updates(updates, current).write.mode("overwrite").parquet(rejects_path)
     merge_subscription_updates(current, updates).write.mode("errorifexists").parquet(target_path)
     return spark.read.parquet(target_path)
+
+
+def table_versions(spark: SparkSession, folder: str) -> tuple[str | None, str]:
+    """(path of the newest complete version, path for the next one) of a table
+    kept as numbered folders; a version that was never finished is skipped."""
+    fs, root = _file_system(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6}", name))
+    paths = [f"{folder.rstrip('/')}/v{number:06d}" for number in numbers]
+    complete = [path for path in paths if fs.exists(_file_system(spark, f"{path}/_SUCCESS")[1])]
+    return (complete[-1] if complete else None), f"{folder.rstrip('/')}/v{(numbers[-1] if numbers else 0) + 1:06d}"

@@ -25,6 +25,8 @@ from ledgerline.operators import price_charges, with_user_key
 from ledgerline.workspace import checkpoint_root
 
 HOLDOUT_FRACTION = 0.2
+#: Stands for a missing day in join keys.
+NO_DAY = dt.date(1000, 1, 1)
 
 
 def holdout_flag(id_column: str, seed: int = 7, fraction: float = HOLDOUT_FRACTION) -> F.Column:
@@ -67,55 +69,70 @@ def _fit_and_score(rows: DataFrame, id_column: str, categorical: list[str], nume
     return model, auc
 
 
-def churn_propensity_model(
-    subscriptions: DataFrame,
-    charges: DataFrame,
-    users: DataFrame,
-    snapshot_day: dt.date = dt.date(2024, 12, 31),
-) -> DataFrame:
-    """Trains a logistic model of cancellation on past subscriptions and scores
-    every active one -> (subscription_id, product_id, churn_probability,
-    holdout_auc).
-
-    A subscription is labelled 1 when it was cancelled on or before the
-    snapshot day and 0 when it is still active. Features: product, the
-    owner's age, tenure in days up to cancellation or the snapshot, and the
-    subscription's charge history (charges, declines, refunds and
-    chargebacks, share declined).
-    """
-    snap = F.lit(snapshot_day)
-    history = charges.groupBy("subscription_id").agg(
-        F.count(F.lit(1)).alias("charges"),
-        F.count_if(F.col("transaction_status") == 0).alias("declines"),
-        F.count_if(F.col("transaction_status").isin(2, 3)).alias("reversals"),
+def churn_features(subscriptions: DataFrame, charges: DataFrame, users: DataFrame, day: dt.date) -> DataFrame:
+    """What was known on ``day`` about the subscriptions running then: product,
+    owner's age, days since the start, and the charges dated up to that day.
+    ``cancelled_on`` only tells whether a subscription still ran."""
+    on = F.lit(day)
+    history = (
+        charges.where(F.col("transacted_on") <= on)
+        .groupBy("subscription_id")
+        .agg(
+            F.count(F.lit(1)).alias("charges"),
+            F.count_if(F.col("transaction_status") == 0).alias("declines"),
+            F.count_if(F.col("transaction_status").isin(2, 3)).alias("reversals"),
+        )
     )
     ages = users.select("user_id", F.when(F.col("age").between(1, 120), F.col("age")).cast("double").alias("age"))
-    ended = F.col("cancelled_on").isNotNull() & (F.col("cancelled_on") <= snap)
-    rows = (
+    counts = [F.coalesce(name, F.lit(0)).cast("double").alias(name) for name in ("charges", "declines", "reversals")]
+    return (
         with_user_key(subscriptions.select("subscription_id", "user_code", "product_id", "subscribed_on", "cancelled_on"))
+        .where(F.col("cancelled_on").isNull() | (F.col("cancelled_on") > on))
         .join(history, "subscription_id", "left")
         .join(ages, "user_id", "left")
         .select(
             "subscription_id",
-            F.coalesce(F.col("product_id"), F.lit(0)).alias("product"),
             "product_id",
-            F.col("cancelled_on").isNull().alias("active"),
-            F.when(ended, 1.0).when(F.col("cancelled_on").isNull(), 0.0).alias("label"),
-            F.greatest(F.datediff(F.when(ended, F.col("cancelled_on")).otherwise(snap), "subscribed_on"), F.lit(0)).cast("double").alias("tenure_days"),
-            F.coalesce("charges", F.lit(0)).cast("double").alias("charges"),
-            F.coalesce("declines", F.lit(0)).cast("double").alias("declines"),
-            F.coalesce("reversals", F.lit(0)).cast("double").alias("reversals"),
+            F.coalesce(F.col("product_id"), F.lit(0)).alias("product"),
+            F.coalesce(F.greatest(F.datediff(on, "subscribed_on"), F.lit(0)), F.lit(0)).cast("double").alias("days_since_start"),
+            *counts,
             "age",
-            holdout_flag("subscription_id").alias("holdout"),
         )
         .withColumn("declined_share", F.when(F.col("charges") > 0, F.col("declines") / F.col("charges")).otherwise(0.0))
     )
-    rows = materialise(rows)
-    rows = Imputer(inputCols=["age"], outputCols=["age_filled"], strategy="median").fit(rows).transform(rows)
-    numeric = ["tenure_days", "charges", "declines", "reversals", "declined_share", "age_filled"]
-    model, auc = _fit_and_score(rows, "subscription_id", ["product"], numeric)
-    scored = model.transform(rows.where(F.col("active")))
-    return scored.select(
+
+
+def churn_propensity_model(
+    subscriptions: DataFrame,
+    charges: DataFrame,
+    users: DataFrame,
+    snapshot_day: dt.date = dt.date(2024, 12, 31),
+    horizon_days: int = 90,
+) -> DataFrame:
+    """Chance that each active subscription is cancelled within ``horizon_days``
+    -> (subscription_id, product_id, churn_probability, holdout_auc).
+
+    The model looks back: it learns from the subscriptions that ran
+    ``horizon_days`` before the snapshot, with only what was known then, and
+    the label says whether they were cancelled by the snapshot day. Today's
+    active subscriptions are scored on the same features as of the snapshot.
+    """
+    observed = snapshot_day - dt.timedelta(days=horizon_days)
+    ended = subscriptions.select(
+        "subscription_id",
+        F.coalesce(F.col("cancelled_on") <= F.lit(snapshot_day), F.lit(False)).cast("double").alias("label"),
+    )
+    started = subscriptions.where(F.col("subscribed_on") <= F.lit(observed))
+    past = materialise(
+        churn_features(started, charges, users, observed)
+        .join(ended, "subscription_id")
+        .withColumn("holdout", holdout_flag("subscription_id"))
+    )
+    active = churn_features(subscriptions.where(F.col("cancelled_on").isNull()), charges, users, snapshot_day)
+    ages = Imputer(inputCols=["age"], outputCols=["age_filled"], strategy="median").fit(past)
+    numeric = ["days_since_start", "charges", "declines", "reversals", "declined_share", "age_filled"]
+    model, auc = _fit_and_score(ages.transform(past), "subscription_id", ["product"], numeric)
+    return model.transform(ages.transform(active)).select(
         "subscription_id",
         "product_id",
         vector_to_array("probability")[1].alias("churn_probability"),
@@ -133,7 +150,10 @@ def payment_decline_model(charges: DataFrame, subscriptions: DataFrame) -> DataF
     subscription's history before the attempt's day (earlier attempts and
     declines). The history is counted per (subscription, day) and summed
     over earlier days, so a subscription billed every day is a window over
-    its calendar days, not over its charges.
+    its calendar days, not over its charges. Attempts find their history and
+    their subscription's product by subscription and day, which spreads such a
+    subscription over many tasks. Undated attempts have no history and are in
+    nobody else's.
     """
     dated = charges.select(
         "transaction_id", "subscription_id", "product_id", "step", "method_id", "transacted_on", "transaction_status"
@@ -142,16 +162,17 @@ def payment_decline_model(charges: DataFrame, subscriptions: DataFrame) -> DataF
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("transaction_status") == 0).alias("d")
     )
     before = Window.partitionBy("subscription_id").orderBy("transacted_on").rowsBetween(Window.unboundedPreceding, -1)
+    known_day = F.col("transacted_on").isNotNull()
+    subs = subscriptions.select("subscription_id", F.col("product_id").alias("subscribed_product"))
     prior = per_day.select(
         "subscription_id",
-        "transacted_on",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).cast("double").alias("prior_attempts"),
-        F.coalesce(F.sum("d").over(before), F.lit(0)).cast("double").alias("prior_declines"),
-    )
-    subs = subscriptions.select("subscription_id", F.col("product_id").alias("subscribed_product"))
+        F.coalesce("transacted_on", F.lit(NO_DAY)).alias("day"),
+        F.coalesce(F.sum(F.when(known_day, F.col("n"))).over(before), F.lit(0)).cast("double").alias("prior_attempts"),
+        F.coalesce(F.sum(F.when(known_day, F.col("d"))).over(before), F.lit(0)).cast("double").alias("prior_declines"),
+    ).join(subs, "subscription_id", "left")
     rows = (
-        dated.join(prior, ["subscription_id", "transacted_on"], "left")
-        .join(subs, "subscription_id", "left")
+        dated.withColumn("day", F.coalesce("transacted_on", F.lit(NO_DAY)))
+        .join(prior, ["subscription_id", "day"], "left")
         .select(
             "transaction_id",
             F.coalesce(F.col("method_id") + 1, F.lit(0)).alias("method"),
@@ -195,7 +216,9 @@ def user_segments(
 
     Tenure is the summed days of the user's subscriptions up to cancellation
     or the snapshot day. Users without subscriptions have zero tenure,
-    products and revenue; a missing or impossible age takes the median.
+    products and revenue; a missing or impossible age takes the median. Tenure
+    and revenue are clustered on a log scale, so that one account with
+    thousands of subscriptions does not take a segment for itself.
     """
     snap = F.lit(snapshot_day)
     paid = price_charges(charges.where(F.col("transaction_status") == 1).select("subscription_id", "product_id", "step"), tariffs)
@@ -222,8 +245,10 @@ def user_segments(
         F.coalesce("products", F.lit(0)).cast("double").alias("products"),
         F.coalesce(F.col("paid_revenue").cast("double"), F.lit(0.0)).alias("paid_revenue"),
     )
-    rows = materialise(rows)
-    numeric = ["age_filled", "tenure_days", "products", "paid_revenue"]
+    rows = materialise(
+        rows.withColumns({f"log_{name}": F.log1p(F.greatest(name, F.lit(0.0))) for name in ("tenure_days", "paid_revenue")})
+    )
+    numeric = ["age_filled", "log_tenure_days", "products", "log_paid_revenue"]
     segmenter = Pipeline(
         stages=[
             Imputer(inputCols=["age"], outputCols=["age_filled"], strategy="median"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
 from ledgerline.operators import join_payment_methods, sort_lookup_sized, window_share, with_user_key
-from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.plans.plain_sql import CHARGES
 
 
@@ -57,7 +56,7 @@ def payment_failure_rate_by_method(charges: DataFrame, methods: DataFrame) -> Da
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("transaction_status") == 0).alias("declined"),
     )
-    lookup = bounded_broadcast(methods.select("method_id", "method_name").dropDuplicates(["method_id"]))
+    lookup = methods.select("method_id", "method_name").dropDuplicates(["method_id"])
     return per_code.join(lookup, "method_id", "left").select(
         "method_id",
         "method_name",
@@ -72,7 +71,7 @@ def preferred_method_by_user(charges: DataFrame, subscriptions: DataFrame, metho
     (user_id, method_id, method_name, uses, total); ties go to the lowest
     method_id. Charges are counted per (subscription, method) before they are
     traced to users, so a subscription billed every day is one row per method."""
-    lookup = bounded_broadcast(methods.select("method_id", "method_name").dropDuplicates(["method_id"]))
+    lookup = methods.select("method_id", "method_name").dropDuplicates(["method_id"])
     known = charges.select("subscription_id", "method_id").join(lookup.select("method_id"), "method_id", "left_semi")
     per_sub = known.groupBy("subscription_id", "method_id").agg(F.count(F.lit(1)).alias("n"))
     owners = with_user_key(subscriptions.select("subscription_id", "user_code")).where(F.col("user_id").isNotNull())
@@ -95,34 +94,34 @@ def failed_charge_recovery(charges: DataFrame, window_days: int = 7) -> DataFram
     subscription within ``window_days`` days (both ends included), per product
     -> (product_id, declined, recovered, recovery_rate).
 
-    Charges are reduced to one row per (subscription, day) with a "paid that
-    day" flag; a range window over the following ``window_days`` days of the
-    same subscription tells whether a day's declines were recovered. A
-    subscription has at most one row per calendar day, so even one billed
-    many times a day stays a small window partition. Declines, counted per
-    (subscription, day, product), then join their day's flag.
+    Charges are reduced to one row per (subscription, day, product) with its
+    declines and whether any was paid; a range window over the following
+    ``window_days`` days of the same subscription, all products included,
+    tells whether a day's declines were recovered. Even a subscription billed
+    many times a day stays a small window partition.
     """
-    dated = charges.where(F.col("transacted_on").isNotNull()).select(
-        "subscription_id", "product_id", "transacted_on", "transaction_status"
-    )
-    days = dated.groupBy("subscription_id", "transacted_on").agg(
-        F.max((F.col("transaction_status") == 1).cast("int")).alias("paid")
+    days = (
+        charges.where(F.col("transacted_on").isNotNull())
+        .groupBy("subscription_id", "transacted_on", "product_id")
+        .agg(
+            F.max((F.col("transaction_status") == 1).cast("int")).alias("paid"),
+            F.count_if(F.col("transaction_status") == 0).alias("declined"),
+        )
     )
     ahead = (
         Window.partitionBy("subscription_id")
         .orderBy(F.datediff("transacted_on", F.lit("1970-01-01")))
         .rangeBetween(0, window_days)
     )
-    recovered_days = days.withColumn("recovered", F.max("paid").over(ahead) > 0).drop("paid")
-    declines = (
-        dated.where(F.col("transaction_status") == 0)
-        .groupBy("subscription_id", "transacted_on", "product_id")
-        .agg(F.count(F.lit(1)).alias("declined"))
-    )
-    marked = declines.join(recovered_days, ["subscription_id", "transacted_on"], "inner")
-    out = marked.groupBy("product_id").agg(
-        F.sum("declined").cast("bigint").alias("declined"),
-        F.sum(F.when(F.col("recovered"), F.col("declined")).otherwise(0)).cast("bigint").alias("recovered"),
+    recovered = (F.max("paid").over(ahead) > 0) & F.col("subscription_id").isNotNull()
+    out = (
+        days.withColumn("recovered", recovered)
+        .where("declined > 0")
+        .groupBy("product_id")
+        .agg(
+            F.sum("declined").cast("bigint").alias("declined"),
+            F.sum(F.when(F.col("recovered"), F.col("declined")).otherwise(0)).cast("bigint").alias("recovered"),
+        )
     )
     return out.withColumn("recovery_rate", F.col("recovered") / F.col("declined"))
 

@@ -12,7 +12,6 @@ from ledgerline.functions import user_key
 from ledgerline.functions.dates import DATE_TEXT_PATTERN
 from ledgerline.functions.numbers import INTEGER_PATTERN
 from ledgerline.operators import unpriced_charges
-from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.plans.plain_sql import CHARGES, UPDATES, user_key as sql_key
 from ledgerline.sources.schemas import LAYOUTS
@@ -50,9 +49,9 @@ def referential_integrity_report(
     relation.
     """
     sub_ids = subscriptions.select("subscription_id").distinct().withColumn("_sub", F.lit(True))
-    ladder = bounded_broadcast(clean_tariffs(tariffs).select("product_id", "step").withColumn("_tariff", F.lit(True)))
-    method_ids = bounded_broadcast(methods.select("method_id").distinct().withColumn("_method", F.lit(True)))
-    product_ids = bounded_broadcast(products.select("product_id").distinct().withColumn("_product", F.lit(True)))
+    ladder = clean_tariffs(tariffs).select("product_id", "step").withColumn("_tariff", F.lit(True))
+    method_ids = methods.select("method_id").distinct().withColumn("_method", F.lit(True))
+    product_ids = products.select("product_id").distinct().withColumn("_product", F.lit(True))
     user_ids = users.select("user_id").distinct().withColumn("_user", F.lit(True))
 
     # Charges are counted per distinct reference first: a subscription billed
@@ -85,9 +84,10 @@ def referential_integrity_report(
         )
     )
     checked_updates = (
-        updates.select("subscription_id")
+        updates.groupBy("subscription_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .join(sub_ids, "subscription_id", "left")
-        .agg(F.count(F.lit(1)).alias("updates"), F.count_if(F.col("_sub").isNull()).alias("no_subscription"))
+        .agg(F.sum(n).alias("updates"), F.sum(F.when(F.col("_sub").isNull(), n).otherwise(0)).alias("no_subscription"))
     )
 
     def rows(df: DataFrame, triples) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions import month_start
 from ledgerline.operators import money, price_charges, sort_lookup_sized, sum_by, top_k, with_user_key
 from ledgerline.operators.pricing import clean_tariffs
-from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.plans.calendar import month_series, not_before
 from ledgerline.plans.plain_sql import LADDER, PRICED, user_key
 
@@ -100,7 +99,7 @@ def monthly_recurring_revenue(
     cancelled; a running sum over the (small) per-month totals gives the
     level at each month end.
     """
-    step_one = bounded_broadcast(
+    step_one = (
         clean_tariffs(tariffs)
         .where(F.col("step") == 1)
         .select("product_id", (F.col("price") * 30 / F.col("access_days")).alias("monthly_value"))

@@ -116,9 +116,9 @@ def revenue_rollup_state_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_places_by_charges(spark: SparkSession, root: str) -> DataFrame:
-    """The ``k`` places with the most charges."""
+    """The ``k`` places with the most charge rows, redelivered ones included."""
     t = LakeTables(spark, root)
-    return geography.approx_top_places_by_charges(t.charges(), t.subscriptions(), t.users())
+    return geography.approx_top_places_by_charges(t.billing_transactions(), t.subscriptions(), t.users())
 
 
 def normalize_user_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -177,8 +177,7 @@ def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
 def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Paid revenue (status 1) minus refunds and chargebacks (status 2 and 3) per month of the charge."""
     t = LakeTables(spark, root)
-    dated = F.col("transacted_on").isNotNull() & F.col("transaction_status").isin(1, 2, 3)
-    return revenue.net_revenue_by_month(t.charges(dated), t.tariffs())
+    return revenue.net_revenue_by_month(t.charges(F.col("transacted_on").isNotNull()), t.tariffs())
 
 
 def monthly_recurring_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -351,10 +350,9 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Writes bad extract records to a quarantine table and returns it."""
-    path = fresh_folder(spark, "quarantine")
-    quality.quarantine_bad_records(LakeTables(spark, root).extract_lines()).write.parquet(path)
-    return spark.read.parquet(path)
+    """Writes good extract records to a validated table per source folder and bad ones to a quarantine table, which is returned."""
+    base = fresh_folder(spark, "validation")
+    return jobs.validate_extracts(spark, LakeTables(spark, root).extract_lines(), f"{base}/quarantine", f"{base}/validated")
 
 
 def extract_file_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -546,8 +544,7 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per product through named session views and Spark SQL."""
 
     t = LakeTables(spark, root)
-    # The ladder view carries the size-checked broadcast mark into the SQL plan.
-    ladder = ops.bounded_broadcast(ops.clean_tariffs(t.tariffs()))
+    ladder = ops.clean_tariffs(t.tariffs())
     lake.register_views({"charges": t.charges(), "price_ladder": ladder})
     return spark.sql(REVENUE_BY_PRODUCT_VIEWS_SQL)
 

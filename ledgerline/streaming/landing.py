@@ -15,7 +15,7 @@ def land_files_stream(
     folder: str,
     lake_path: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Appends every record of the extract files matching ``landing_glob`` to
     the lake table at ``lake_path``, typed with ``folder``'s layout and tagged
@@ -28,7 +28,7 @@ def land_files_stream(
     text = (
         spark.readStream.schema(text_schema(folder))
         .options(sep=";", header=True, quote="", encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**({} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}))
         .csv(landing_glob)
         .withColumn("source_path", F.col("_metadata.file_path"))
     )

@@ -2,9 +2,9 @@
 
 Jobs that write (lake tables, exports, stream checkpoints) put their output
 under the shared folder the cluster names in ``spark.checkpoint.dir``, each
-call in a fresh sub-folder. Only when that setting is absent (a local session,
-as in tests) is a private temporary folder created and registered as the
-checkpoint folder.
+call in a fresh sub-folder. A session that runs on this machine alone may leave
+it unset and gets a temporary folder; on a cluster the setting is required,
+since executors would each write to a disk of their own.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new temporary folder if unset."""
+    """The session's checkpoint folder; a new temporary one if a single-machine session has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.partition("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ledgerline-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -47,7 +47,7 @@ def test_sample_is_reproducible_and_stratified(spark, sf001):
 
 def test_top_places_within_bounds(spark, sf001, duck):
     exact = duck.execute(
-        "SELECT u.city, u.state, count(*) FROM (SELECT DISTINCT * FROM billing_transactions) c "
+        "SELECT u.city, u.state, count(*) FROM billing_transactions c "
         "JOIN subscriptions s ON s.subscription_id = c.subscription_id "
         "JOIN (SELECT DISTINCT * FROM user_accounts) u ON u.user_id = CASE WHEN regexp_full_match(trim(s.user_code), '[0-9]{1,18}') "
         "THEN CAST(trim(s.user_code) AS BIGINT) END GROUP BY 1, 2 ORDER BY 3 DESC").fetchall()

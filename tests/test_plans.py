@@ -31,30 +31,27 @@ def test_tariffs_are_broadcast_and_charges_pruned(spark, sf001):
     df = runs.net_revenue_by_month(spark, sf001)
     text = plan_text(df)
     assert "BroadcastHashJoin" in text
-    assert "PushedFilters: [IsNotNull(transacted_on), In(transaction_status" in text
+    assert "PushedFilters: [IsNotNull(transacted_on)" in text
     scan = [line for line in text.splitlines() if "billing_transactions" in line][0]
     assert "recorded_at" not in scan and "method_id" not in scan
 
 
-def test_only_size_checked_lookups_are_broadcast(spark, sf001):
+def test_no_join_is_forced_into_a_broadcast(spark, sf001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for run in (runs.revenue_by_region, runs.price_points_by_region, runs.preferred_method_by_user):
-            plan = run(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-            lines = plan.splitlines()
-            broadcast_scans = []
-            for i, line in enumerate(lines):
-                if "BroadcastExchange" in line:
-                    below = [x for x in lines[i + 1:] if "FileScan" in x]
-                    broadcast_scans.append(below[0] if below else "")
-            assert broadcast_scans
-            for scan in broadcast_scans:
-                assert "tariffs.parquet" in scan or "payment_methods.parquet" in scan
+            assert "BroadcastExchange" not in plan_text(run(spark, sf001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_charge_recovery_reads_charges_once_and_joins_nothing(spark, sf001):
+    text = plan_text(runs.failed_charge_recovery(spark, sf001))
+    assert "Join" not in text
+    assert text.count("billing_transactions.parquet") == 1
+
+
 def test_sorted_reports_are_sorted(spark, sf001):
     steps = [(r.product_id, r.step) for r in runs.revenue_by_product_step(spark, sf001).collect()]
     assert steps == sorted(steps)
