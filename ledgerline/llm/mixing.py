@@ -35,9 +35,9 @@ def text_topic(text: Column) -> Column:
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    """Each document's margins (null: their own empty category) and number of words."""
+    """Each document as a struct beside its margins (null: their own empty category) and number of words."""
     return documents.select(
-        "doc_id",
+        F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"),
         F.coalesce("source", F.lit("")).alias("source"),
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce(text_topic(F.col("text")), F.lit("")).alias("topic"),
@@ -82,6 +82,28 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return state.drop(*(f"{margin}_target" for margin in targets))
 
 
+def _drawn(documents: DataFrame, targets: Mapping[str, DataFrame] | None) -> DataFrame:
+    """Documents with their factor, probability and whether they are kept.
+
+    Only the small table of cells is joined to the documents, whose texts stay
+    where they are read.
+    """
+    described = _described(documents)
+    cells = staged(described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
+    targets = targets or {margin: tempered_targets(cells, margin) for margin in MARGINS}
+    everything = Window.partitionBy()
+    factor = F.col("weight") * F.sum("tokens").over(everything) / F.col("tokens")
+    factors = raked(cells, targets).select(*MARGINS, factor.alias("factor"))
+    factors = staged(factors.withColumn("share", F.col("factor") / F.max("factor").over(everything)), "factors")
+    probability = F.when(F.col("tokens") > 0, F.coalesce("share", F.lit(0.0))).otherwise(0.0)
+    uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))
+    return (
+        described.join(factors, [*MARGINS], "left")
+        .withColumn("probability", probability)
+        .withColumn("kept", uniform < F.col("probability"))
+    )
+
+
 def mixing_plan(documents: DataFrame, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """(doc_id, source, lang, topic, tokens, weight, probability, kept) for every document.
 
@@ -92,30 +114,14 @@ def mixing_plan(documents: DataFrame, targets: Mapping[str, DataFrame] | None =
     document, so a repeated run keeps the same ones. Documents without words
     are not kept.
     """
-    described = staged(_described(documents), "documents-by-cell")
-    cells = described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
-    targets = targets or {margin: tempered_targets(cells, margin) for margin in MARGINS}
-    total = F.sum("tokens").over(Window.partitionBy())
-    factors = raked(cells, targets).withColumn("factor", F.col("weight") * total / F.col("tokens"))
-    factors = factors.select(
-        *MARGINS, "factor", (F.col("factor") / F.max("factor").over(Window.partitionBy())).alias("share")
-    )
-    probability = F.when(F.col("tokens") > 0, F.coalesce("share", F.lit(0.0))).otherwise(0.0)
-    uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))
-    return described.join(factors, [*MARGINS], "left").select(
-        "doc_id",
-        *MARGINS,
-        "tokens",
-        F.coalesce("factor", F.lit(0.0)).alias("weight"),
-        probability.alias("probability"),
-        (uniform < probability).alias("kept"),
+    return _drawn(documents, targets).select(
+        "document.doc_id", *MARGINS, "tokens", F.coalesce("factor", F.lit(0.0)).alias("weight"), "probability", "kept"
     )
 
 
-def mix_documents(documents: DataFrame) -> DataFrame:
+def mix_documents(documents: DataFrame, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The documents drawn for the target mix, columns unchanged."""
-    kept = mixing_plan(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    return _drawn(documents, targets).where("kept").select("document.*")
 
 
 def document_mix(spark: SparkSession, lake_folder: str) -> DataFrame:
