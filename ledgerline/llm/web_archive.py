@@ -97,10 +97,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     """
     rows = _linked_pages(pages, least_bytes)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    # Choose by id first: only the chosen records travel to the driver, however many tasks read the pages.
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS)
     sample = (
-        pages.select("page_id", "url", F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_RECORD_BYTES).alias("html"))
-        .orderBy(F.xxhash64("page_id"), "page_id")
-        .limit(SAMPLE_RECORDS)
+        pages.join(F.broadcast(chosen.distinct()), "page_id", "left_semi")
+        .select("page_id", "url", F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_RECORD_BYTES).alias("html"))
         .select("*", F.sha1("html").alias("sha1"), F.lit(None).cast("long").alias("refers_to"))
     )
     dictionary = trained_dictionary(list(_records(sample.toPandas(), date)))
