@@ -145,9 +145,9 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     sample = (
         known.where(calibrating)
-        .orderBy(F.xxhash64("doc_id"))
+        .select("doc_id", features("text").alias("features"), "toxic")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(CALIBRATION_TEXTS)
-        .select(features("text").alias("features"), "toxic")
         .toPandas()
     )
     known_features = np.array(sample.features.to_list()).reshape(-1, 1 + len(STRETCHES))
