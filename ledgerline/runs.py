@@ -20,6 +20,7 @@ from ledgerline.functions import date_text, decimal_comma
 from ledgerline import operators as ops
 from ledgerline.operators import unpriced_charges
 from ledgerline.plans import (
+    access,
     approximate,
     changes,
     geography,
@@ -284,6 +285,29 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.late_arrival_report(LakeTables(spark, root).charges())
 
 
+def subscription_access_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken periods of access that paid charges bought, per subscription and product."""
+    t = LakeTables(spark, root)
+    return access.subscription_access_periods(t.charges(F.col("transaction_status") == 1), t.tariffs())
+
+
+def revenue_recognition(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue billed, earned as access days pass, and still deferred, per product and month."""
+    t = LakeTables(spark, root)
+    return access.revenue_recognition(t.charges(F.col("transaction_status") == 1), t.tariffs())
+
+
+def revenue_movement_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's change in paid revenue by new, returning, growing, shrinking and lost users."""
+    t = LakeTables(spark, root)
+    return access.revenue_movement_by_month(t.charges(F.col("transaction_status") == 1), t.tariffs(), t.subscriptions())
+
+
+def payment_outage_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a payment method declined clearly more charges than in the four weeks before."""
+    return access.payment_outage_days(LakeTables(spark, root).charges(F.col("transacted_on").isNotNull()))
+
+
 # --- change feed -------------------------------------------------------------
 
 def apply_subscription_updates(spark: SparkSession, root: str) -> DataFrame:
