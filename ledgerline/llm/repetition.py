@@ -22,7 +22,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_LONGEST_REPEAT = 100
-CHUNK_WORDS = 200_000
+CHUNK_WORDS = 100_000
 
 PROFILE = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"

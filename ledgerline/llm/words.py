@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-MAX_REMEMBERED = 1 << 19
+MAX_REMEMBERED = 1 << 17
 STEP = np.uint64(0x9E3779B97F4A7C15)
 FOLD = np.uint64(0xC2B2AE3D27D4EB4F)
 
