@@ -33,7 +33,8 @@ HELD_OUT_FOLD = 0
 CALIBRATION_FOLD = 1
 #: At most this many scored texts are used to fit the calibration.
 CALIBRATION_TEXTS = 50_000
-START = np.uint64(1)
+#: Stands before the first word of a text.
+START = 1
 # A-Z to lower case; ASCII punctuation, which may cling to a word, to spaces.
 PLAIN = bytes(
     32 if chr(b) in "!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~" else b + 32 if 65 <= b <= 90 else b for b in range(256)
@@ -47,7 +48,7 @@ def _words(text: str | None, fingerprints: WordFingerprints) -> np.ndarray:
 def _slots(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word slots of each word and of the word before it."""
     slots = (words % np.uint64(WORD_SLOTS)).astype(np.int64)
-    return slots, np.concatenate([[int(START)], slots[:-1]]) if len(slots) else slots
+    return slots, np.concatenate([[START], slots[:-1]]) if len(slots) else slots
 
 
 def log_ratios(preceding: np.ndarray) -> np.ndarray:
