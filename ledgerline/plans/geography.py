@@ -156,15 +156,19 @@ def link_accounts_by_phone(users: DataFrame) -> DataFrame:
     digits" is simply the group of accounts with equal digits: the cluster
     id is the group's smallest user_id. Groups are aggregated (map-side
     combined, so a number shared by many accounts is not a hot task) and
-    joined back; accounts without digits are clusters of one.
+    joined back; accounts without digits are clusters of one. In the join
+    their own id stands for the number, which keeps them from meeting in one
+    task.
     """
-    accounts = users.select("user_id", digits_only("phone").alias("phone_digits"))
+    accounts = users.select("user_id", digits_only("phone").alias("phone_digits")).withColumn(
+        "link", F.coalesce("phone_digits", F.concat(F.lit("user "), F.col("user_id").cast("string")))
+    )
     clusters = (
         accounts.where(F.col("phone_digits").isNotNull())
-        .groupBy("phone_digits")
+        .groupBy("link")
         .agg(F.min("user_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
     )
-    linked = accounts.join(clusters, "phone_digits", "left")
+    linked = accounts.join(clusters, "link", "left")
     return linked.select(
         "user_id",
         F.coalesce("cluster_id", "user_id").alias("cluster_id"),

@@ -42,7 +42,7 @@ def referential_integrity_report(
 
     Each table is read once and reduced to counts per distinct reference;
     charges are then checked against subscriptions, tariffs and methods in
-    one pass of left joins (lookups broadcast after a size check,
+    one pass of left joins (lookups copied to the executors while small,
     subscriptions by shuffle), subscriptions against users and products in
     another, and updates against subscriptions in a third. Each pass ends in
     a single global aggregate, and the counts are unpivoted into one row per
