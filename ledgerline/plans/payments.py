@@ -1,7 +1,6 @@
 """Payment method reports.
 
-Method names come from the small payment method lookup (broadcast after a
-size check). Shares are computed on aggregated counts, never on raw charges:
+Method names come from the small payment method lookup. Shares are computed on aggregated counts, never on raw charges:
 a window over raw charges would put a whole product into one task.
 """
 
