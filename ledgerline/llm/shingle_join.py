@@ -281,5 +281,6 @@ def keep_one_per_component(documents: DataFrame) -> DataFrame:
 
     Documents without a doc_id stay.
     """
-    copies = jaccard_components(documents).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    found = jaccard_components(documents)
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
+    return documents.join(copies, documents["doc_id"] == copies["copy_id"], "left_anti")
