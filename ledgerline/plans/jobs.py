@@ -20,6 +20,7 @@ from ledgerline.plans.changes import as_merge_target, merge_subscription_updates
 from ledgerline.plans.quality import good_records, quarantine_bad_records
 from ledgerline.plans.revenue import revenue_by_product
 from ledgerline.sources.lake import csv_options, read_csv_text, sink_csv, write_charges_by_month
+from ledgerline.workspace import file_system
 
 TARIFF_SCHEMA = "product_id int, step int, step_label string, price decimal(12,2), access_days int"
 
@@ -65,15 +66,9 @@ FIRST_RUN = "start"
 MARK_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def high_water_mark(spark: SparkSession, state_path: str):
     """The cut of the last finished run, or None before the first run."""
-    fs, folder = _file_system(spark, state_path)
+    fs, folder = file_system(spark, state_path)
     if not fs.exists(folder):
         return None
     marks = []
@@ -101,7 +96,7 @@ def append_increment(source: DataFrame, lake_path: str, mark, cut) -> None:
 def commit_mark(spark: SparkSession, state_path: str, cut) -> None:
     """Records ``cut`` as the high-water mark; called only after the run's data
     is committed. The mark is an empty marker file, created in one step."""
-    fs, marker = _file_system(spark, f"{state_path.rstrip('/')}/{cut.strftime(MARK_FORMAT)}")
+    fs, marker = file_system(spark, f"{state_path.rstrip('/')}/{cut.strftime(MARK_FORMAT)}")
     fs.create(marker, True).close()
 
 
@@ -168,14 +163,3 @@ def merge_updates_into_lake(
     unknown_subscription_updates(updates, current).write.mode("overwrite").parquet(rejects_path)
     merge_subscription_updates(current, updates).write.mode("errorifexists").parquet(target_path)
     return spark.read.parquet(target_path)
-
-
-def table_versions(spark: SparkSession, folder: str) -> tuple[str | None, str]:
-    """(path of the newest complete version, path for the next one) of a table
-    kept as numbered folders; a version that was never finished is skipped."""
-    fs, root = _file_system(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    numbers = sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6}", name))
-    paths = [f"{folder.rstrip('/')}/v{number:06d}" for number in numbers]
-    complete = [path for path in paths if fs.exists(_file_system(spark, f"{path}/_SUCCESS")[1])]
-    return (complete[-1] if complete else None), f"{folder.rstrip('/')}/v{(numbers[-1] if numbers else 0) + 1:06d}"

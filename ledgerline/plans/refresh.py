@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import changes, geography, jobs, lifecycle, payments, revenue, subscriptions
 from ledgerline.sources.lake import land_extracts
 from ledgerline.tables import LakeTables
+from ledgerline.workspace import table_versions
 
 
 def _rows(spark: SparkSession, step: str, table: str, path: str) -> DataFrame:
@@ -87,7 +88,7 @@ def _merge_subscriptions(spark: SparkSession, t: LakeTables, lake_root: str) ->
     """Merges the change feed into the newest version of the subscription table,
     with subscriptions it does not hold yet taken from the snapshot, and writes
     the next version; returns its path and that of the rejected updates."""
-    previous, merged = jobs.table_versions(spark, f"{lake_root}/subscriptions")
+    previous, merged = table_versions(spark, f"{lake_root}/subscriptions")
     current = changes.as_merge_target(t.subscriptions())
     if previous:
         held = spark.read.parquet(previous)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import status_key
-from ledgerline.streaming.charges import batch_partition_writer, latest_versions
+from ledgerline.streaming.versions import COMPACT_EVERY, changed_rows_writer, read_current
 
 
-def current_status_stream(updates: DataFrame, state_path: str, checkpoint: str) -> StreamingQuery:
+def current_status_stream(
+    updates: DataFrame, state_path: str, checkpoint: str, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keeps each subscription's current status as streaming state.
 
     The current update is the latest by (changed_at, update_id), an
@@ -26,7 +28,7 @@ def current_status_stream(updates: DataFrame, state_path: str, checkpoint: str)
     ).select("subscription_id", F.col("current.status_key").alias("status_key"))
     return (
         current.writeStream.outputMode("update")
-        .foreachBatch(batch_partition_writer(state_path))
+        .foreachBatch(changed_rows_writer(state_path, ["subscription_id"], compact_every))
         .option("checkpointLocation", checkpoint)
         .start()
     )
@@ -35,5 +37,5 @@ def current_status_stream(updates: DataFrame, state_path: str, checkpoint: str)
 def status_counts(spark: SparkSession, state_path: str) -> DataFrame:
     """Subscriptions per current status from the state written by
     ``current_status_stream`` -> (status_key, subscriptions)."""
-    current = latest_versions(spark.read.parquet(state_path), ["subscription_id"])
+    current = read_current(spark, state_path, ["subscription_id"])
     return current.groupBy("status_key").agg(F.count(F.lit(1)).alias("subscriptions"))

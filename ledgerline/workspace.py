@@ -9,6 +9,7 @@ since executors would each write to a disk of their own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -32,3 +33,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def table_versions(spark: SparkSession, folder: str) -> tuple[str | None, str]:
+    """(path of the newest complete version, path for the next one) of a table
+    kept as numbered folders; a version that was never finished is skipped."""
+    fs, root = file_system(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6}", name))
+    paths = [f"{folder.rstrip('/')}/v{number:06d}" for number in numbers]
+    complete = [path for path in paths if fs.exists(file_system(spark, f"{path}/_SUCCESS")[1])]
+    return (complete[-1] if complete else None), f"{folder.rstrip('/')}/v{(numbers[-1] if numbers else 0) + 1:06d}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import jobs, payments, revenue
 from ledgerline.tables import LakeTables
+from ledgerline.workspace import table_versions
 
 
 def _arrivals(spark):
@@ -66,7 +67,7 @@ def test_validation_writes_every_record_to_one_side(spark, sf001, tmp_path):
 
 def test_table_versions_skip_what_was_never_finished(spark, tmp_path):
     folder = str(tmp_path / "table")
-    assert jobs.table_versions(spark, folder) == (None, f"{folder}/v000001")
+    assert table_versions(spark, folder) == (None, f"{folder}/v000001")
     spark.range(3).write.parquet(f"{folder}/v000001")
     (tmp_path / "table" / "v000002").mkdir()
-    assert jobs.table_versions(spark, folder) == (f"{folder}/v000001", f"{folder}/v000003")
+    assert table_versions(spark, folder) == (f"{folder}/v000001", f"{folder}/v000003")

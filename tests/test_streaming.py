@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 from ledgerline.streaming import charges as charge_streams
 from ledgerline.streaming import updates as update_streams
+from ledgerline.workspace import table_versions
 
 SCHEMA = (
     "transaction_id bigint, subscription_id bigint, product_id int, step int, transacted_on date, "
@@ -55,6 +57,24 @@ def test_dedupe_and_daily_revenue_across_restart(spark, tmp_path):
     assert totals == [(d1, 1, 2, Decimal("14.98")), (d2, 1, 1, Decimal("7.49"))]
 
 
+def test_compacted_totals_equal_all_batches(spark, tmp_path):
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    batches = [[_charge(1, d1), _charge(2, d2)], [_charge(3, d1)], [_charge(4, d1), _charge(5, d2)], [_charge(6, d1)]]
+    tariffs = spark.createDataFrame([(1, 1, "plan", "1,00", 30)], "product_id int, step int, step_label string, price string, access_days int")
+    totals, checkpoint = str(tmp_path / "totals"), str(tmp_path / "cp")
+    _run(spark, tmp_path, batches, lambda s: charge_streams.daily_revenue_stream(s, tariffs, totals, checkpoint, compact_every=2))
+
+    def current():
+        return sorted((r.day, r.transaction_count) for r in charge_streams.read_daily_revenue(spark, totals).collect())
+
+    assert current() == [(d1, 4), (d2, 2)]
+    newest, _ = table_versions(spark, f"{totals}_compacted")
+    assert newest.endswith("v000002") and spark.read.parquet(newest).count() == 2 < spark.read.parquet(totals).count()
+    # The compacted table stands in for the batches it holds; only later ones are read.
+    plan = charge_streams.read_daily_revenue(spark, totals)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id", plan)
+
+
 def test_status_counts_ignore_older_and_repeated_events(spark, tmp_path):
     schema = "update_id bigint, subscription_id bigint, subscription_status string, changed_at timestamp_ntz"
     t = dt.datetime(2024, 1, 1)
