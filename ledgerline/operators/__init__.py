@@ -12,6 +12,7 @@ from ledgerline.operators.relational import (
     sort_lookup_sized,
     top_k,
 )
+from ledgerline.operators.spread import spread_join
 from ledgerline.operators.subscribers import (
     with_user_key,
     join_subscribers,
@@ -20,7 +21,7 @@ from ledgerline.operators.subscribers import (
     users_without_subscription,
 )
 
-# Names of the same steps as they appear in the operator inventory.
+# Names that tell a step's kind: aggregate or join.
 agg_count_by = count_by
 agg_count_non_null = count_non_null
 agg_distinct = distinct_of
@@ -42,6 +43,7 @@ __all__ = [
     "money",
     "count_non_null",
     "distinct_of",
+    "spread_join",
     "sum_by",
     "window_share",
     "sort_report",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import wall_clock
-
+from ledgerline.operators import spread_join
 from ledgerline.plans.plain_sql import UPDATES
 
 UPDATE_VALUES = ("subscription_status", "product_id", "cancelled_on", "next_billing_on")
@@ -78,7 +78,7 @@ def as_merge_target(subscriptions: DataFrame) -> DataFrame:
 
 def unknown_subscription_updates(updates: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Updates whose subscription_id is not in the subscription table (rejects)."""
-    return updates.join(subscriptions.select("subscription_id"), "subscription_id", "left_anti")
+    return spread_join(updates, subscriptions.select("subscription_id"), ["subscription_id"], "update_id", "left_anti")
 
 
 def apply_subscription_updates(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -171,8 +171,8 @@ def extend_history(history: DataFrame, new_updates: DataFrame) -> DataFrame:
     subscriptions keep their rows untouched.
     """
     touched = new_updates.select("subscription_id").distinct()
-    kept = history.join(touched, "subscription_id", "left_anti")
-    previous = history.join(touched, "subscription_id", "left_semi").select(
+    kept = spread_join(history, touched, ["subscription_id"], "update_id", "left_anti")
+    previous = spread_join(history, touched, ["subscription_id"], "update_id", "left_semi").select(
         "update_id",
         "subscription_id",
         "event_type",

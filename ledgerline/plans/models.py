@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import price_charges, with_user_key
+from ledgerline.operators import price_charges, spread_join, with_user_key
 from ledgerline.workspace import checkpoint_root
 
 HOLDOUT_FRACTION = 0.2
@@ -85,11 +85,13 @@ def churn_features(subscriptions: DataFrame, charges: DataFrame, users: DataFram
     )
     ages = users.select("user_id", F.when(F.col("age").between(1, 120), F.col("age")).cast("double").alias("age"))
     counts = [F.coalesce(name, F.lit(0)).cast("double").alias(name) for name in ("charges", "declines", "reversals")]
-    return (
+    running = (
         with_user_key(subscriptions.select("subscription_id", "user_code", "product_id", "subscribed_on", "cancelled_on"))
         .where(F.col("cancelled_on").isNull() | (F.col("cancelled_on") > on))
         .join(history, "subscription_id", "left")
-        .join(ages, "user_id", "left")
+    )
+    return (
+        spread_join(running, ages, ["user_id"], "subscription_id", "left")
         .select(
             "subscription_id",
             "product_id",

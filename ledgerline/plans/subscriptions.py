@@ -43,9 +43,10 @@ def cancelled_by_product(subscriptions: DataFrame) -> DataFrame:
     return count_by(filter_cancelled(subscriptions.select("product_id", "cancelled_on")), ["product_id"], "cancelled_subscriptions")
 
 
-def never_subscribed_count(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Distinct users that no subscription of any status names -> one row (user_count)."""
-    absent = users_without_subscription(users.select("user_id"), subscriptions.select("user_code"))
+def never_subscribed_count(users: DataFrame, subscriptions: DataFrame, null_aware: bool = False) -> DataFrame:
+    """Distinct users that no subscription of any status names -> one row (user_count).
+    With ``null_aware``, one NULL code makes it 0, as SQL ``NOT IN`` does."""
+    absent = users_without_subscription(users.select("user_id"), subscriptions.select("user_code"), null_aware)
     return absent.agg(F.count_distinct("user_id").alias("user_count"))
 
 

@@ -466,7 +466,8 @@ def join_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Each subscription with its user's city and state (matched by numeric key)."""
 
     t = LakeTables(spark, root)
-    return ops.join_subscribers(t.subscriptions().select("subscription_id", "user_code"), t.users()).select(
+    subs = t.subscriptions().select("subscription_id", "user_code")
+    return ops.join_subscribers(subs, t.users(), spread_by="subscription_id").select(
         "subscription_id", "user_id", "city", "state"
     )
 
@@ -475,7 +476,8 @@ def join_price_ladder(spark: SparkSession, root: str) -> DataFrame:
     """Each subscription's place beside every step price of its product."""
 
     t = LakeTables(spark, root)
-    placed = ops.join_subscribers(t.subscriptions().select("subscription_id", "user_code", "product_id"), t.users())
+    subs = t.subscriptions().select("subscription_id", "user_code", "product_id")
+    placed = ops.join_subscribers(subs, t.users(), spread_by="subscription_id")
     return ops.join_price_ladder(placed, t.tariffs()).select("subscription_id", "product_id", "step", "price", "city", "state")
 
 

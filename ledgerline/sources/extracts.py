@@ -42,9 +42,11 @@ def _typed(field: Field) -> Column:
     return text.alias(field.name)
 
 
-def read_extract_text(spark: SparkSession, path: str, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Every record of the extract files of one source under ``path`` (searched
-    recursively), all fields as text, plus ``source_path``."""
+def read_extract_text(
+    spark: SparkSession, path: str, folder: str, glob: str = "*.csv", recursive: bool = True
+) -> DataFrame:
+    """Every record of the extract files of one source under ``path`` (with its
+    sub-folders if ``recursive``), all fields as text, plus ``source_path``."""
     return (
         spark.read.schema(text_schema(folder))
         .options(
@@ -55,7 +57,7 @@ def read_extract_text(spark: SparkSession, path: str, folder: str, glob: str = "
             mode="PERMISSIVE",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
-            recursiveFileLookup=True,
+            recursiveFileLookup=recursive,
             pathGlobFilter=glob,
         )
         .csv(path)
@@ -113,10 +115,13 @@ def scan_transaction_batches(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_directory(spark: SparkSession, root: str, table: str, glob: str = "*.csv") -> DataFrame:
-    """Every extract file of ``table`` under ``root`` matching ``glob``, typed,
-    with each record tagged by its file's base name (``file_name``)."""
-    typed = type_extract(read_extract_text(spark, root, table, glob), table)
+def scan_directory(
+    spark: SparkSession, root: str, table: str, glob: str = "*.csv", recursive: bool = True
+) -> DataFrame:
+    """Every extract file of ``table`` matching ``glob`` in ``root`` and, if
+    ``recursive``, its sub-folders, typed, with each record tagged by its
+    file's base name (``file_name``)."""
+    typed = type_extract(read_extract_text(spark, root, table, glob, recursive), table)
     return typed.withColumn("file_name", F.element_at(F.split("source_path", "/"), -1)).drop("source_path")
 
 

@@ -39,6 +39,10 @@ def test_user_counts(t, spark):
     assert rows(subscriptions.never_subscribed_count(t["users"], t["subs"].unionByName(extra))) == [(1,)]
     assert rows(subscriptions.never_subscribed_count(t["users"], t["subs"].limit(0))) == [(5,)]
     assert rows(subscriptions.repeat_subscriber_count(t["subs"].limit(0))) == [(0,)]
+    # Counted as NOT IN does, a NULL code leaves nobody; a non-numeric one still changes nothing.
+    for more, absent in ((extra, 0), (extra.where("user_code = 'u7'"), 1)):
+        assert rows(subscriptions.never_subscribed_count(t["users"], t["subs"].unionByName(more), null_aware=True)) == [(absent,)]
+    assert rows(subscriptions.never_subscribed_count(t["users"], t["subs"].limit(0), null_aware=True)) == [(5,)]
 
 
 def test_places(t):

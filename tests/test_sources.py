@@ -253,3 +253,7 @@ def test_scan_directory_filters_by_name_and_tags_files(spark, tmp_path):
     got = extracts.scan_directory(spark, f"{tmp_path}/landing/transactions", "transactions", "batch_*.csv")
     assert sorted((r.file_name, r.transaction_id) for r in got.collect()) == [
         ("batch_000001.csv", 1), ("batch_000002.csv", 2), ("batch_000002.csv", 3)]
+    day = f"{tmp_path}/landing/transactions/2025-01-01"
+    one_folder = extracts.scan_directory(spark, day, "transactions", recursive=False)
+    assert [r.transaction_id for r in one_folder.collect()] == [1]
+    assert extracts.scan_directory(spark, f"{tmp_path}/landing/transactions", "transactions", recursive=False).count() == 0
