@@ -1,9 +1,11 @@
 """Mixing documents to target weights by iterative proportional fitting.
 
 Token totals per (source, language, topic) cell are raked: scaled in turn so
-that each margin meets its target shares, until all do. A document is then
-kept with a probability proportional to its cell's calibrated weight over its
-observed one, so the expected mix of kept tokens has the target margins.
+that each margin meets its target shares, until all do. A cell's calibrated
+share over its observed one is the number of copies wanted of its documents:
+below one they are drawn with that chance, above one they all stay and repeat.
+So the expected mix has the target margins and as many tokens as the corpus,
+however small the most wanted cell is.
 """
 
 from __future__ import annotations
@@ -83,7 +85,7 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _drawn(documents: DataFrame, targets: Mapping[str, DataFrame] | None) -> DataFrame:
-    """Documents with their factor, probability and whether they are kept.
+    """Documents with the factor wanted of them, the chance to be kept and the copies drawn.
 
     Only the small table of cells is joined to the documents, whose texts stay
     where they are read.
@@ -93,35 +95,41 @@ def _drawn(documents: DataFrame, targets: Mapping[str, DataFrame] | None) -> Dat
     targets = targets or {margin: tempered_targets(cells, margin) for margin in MARGINS}
     everything = Window.partitionBy()
     factor = F.col("weight") * F.sum("tokens").over(everything) / F.col("tokens")
-    factors = raked(cells, targets).select(*MARGINS, factor.alias("factor"))
-    factors = staged(factors.withColumn("share", F.col("factor") / F.max("factor").over(everything)), "factors")
-    probability = F.when(F.col("tokens") > 0, F.coalesce("share", F.lit(0.0))).otherwise(0.0)
+    factors = staged(raked(cells, targets).select(*MARGINS, factor.alias("factor")), "factors")
+    wanted = F.when(F.col("tokens") > 0, F.coalesce("factor", F.lit(0.0))).otherwise(0.0)
     uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))
     return (
         described.join(factors, [*MARGINS], "left")
-        .withColumn("probability", probability)
-        .withColumn("kept", uniform < F.col("probability"))
+        .withColumn("probability", F.least(wanted, F.lit(1.0)))
+        .withColumn("copies", F.ceil(wanted - uniform).cast("int"))
     )
 
 
 def mixing_plan(documents: DataFrame, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """(doc_id, source, lang, topic, tokens, weight, probability, kept) for every document.
+    """(doc_id, source, lang, topic, tokens, weight, probability, kept, copies) for every document.
 
     ``targets`` gives (category, target) shares per margin; by default each
     margin's own shares, tempered. ``weight`` is the factor on a document's
-    tokens that gives the target mix, ``probability`` the same scaled so that
-    the most wanted cell keeps everything. ``kept`` is drawn from a hash of the
-    document, so a repeated run keeps the same ones. Documents without words
-    are not kept.
+    tokens that gives the target mix, ``probability`` the chance to be kept: the
+    same, but at most 1. ``copies``, the weight rounded up or down at random, is
+    drawn from a hash of the document, so a repeated run keeps the same ones.
+    Documents without words are not kept.
     """
     return _drawn(documents, targets).select(
-        "document.doc_id", *MARGINS, "tokens", F.coalesce("factor", F.lit(0.0)).alias("weight"), "probability", "kept"
+        "document.doc_id",
+        *MARGINS,
+        "tokens",
+        F.coalesce("factor", F.lit(0.0)).alias("weight"),
+        "probability",
+        (F.col("copies") > 0).alias("kept"),
+        "copies",
     )
 
 
 def mix_documents(documents: DataFrame, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """The documents drawn for the target mix, columns unchanged."""
-    return _drawn(documents, targets).where("kept").select("document.*")
+    """The documents drawn for the target mix, each as often as the mix needs it, columns unchanged."""
+    drawn = _drawn(documents, targets)
+    return drawn.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
 def document_mix(spark: SparkSession, lake_folder: str) -> DataFrame:

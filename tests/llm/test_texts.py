@@ -131,6 +131,22 @@ def test_mixing_draws_by_probability(spark):
     assert mixing_plan(table.limit(0)).count() == 0 and set(MARGINS) < set(mixing_plan(table).columns)
 
 
+def test_a_tiny_category_thins_out_no_other(spark):
+    rows = [(k, f"word{k} and more", "en", "web", 0, 0) for k in range(2000)]
+    lone = (5000, "one two", "xx", "rare", 0, 0)
+    plan = {row.doc_id: row for row in mixing_plan(spark.createDataFrame([*rows, lone], DOCUMENT)).collect()}
+    assert sum(row.kept for row in plan.values()) > 1980
+    assert plan[5000].probability == 1 and plan[5000].copies in (int(plan[5000].weight), int(plan[5000].weight) + 1)
+
+
+def test_wanted_documents_repeat_until_the_mix_is_met(spark):
+    table = documents(spark, [f"word{k} and more" for k in range(2000)]).withColumn("lang", F.lit("en"))
+    wanted = {"source": {"s0": 0.8, "s1": 0.2}, "lang": {"en": 1.0}, "topic": {"prose": 1.0}}
+    targets = {m: spark.createDataFrame([*shares.items()], f"{m} string, target double") for m, shares in wanted.items()}
+    mix = dict(mix_documents(table, targets).groupBy("source").count().collect())
+    assert mix == pytest.approx({"s0": 1600, "s1": 400}, abs=80)
+
+
 # --- packing -------------------------------------------------------------------
 
 
