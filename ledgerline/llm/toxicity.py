@@ -12,16 +12,17 @@ fitted on texts the models did not see turn that into a probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from ledgerline.llm.words import WordFingerprints
+from ledgerline.llm.staging import staged
+from ledgerline.llm.words import MAX_REMEMBERED, WordFingerprints
 
-#: Words are counted in this many slots, which bounds the model whatever the corpus.
-WORD_SLOTS = 1 << 20
 #: Words that follow no more than this many different words in a class count as unseen there.
 DISCOUNT = 2.0
 #: Weight of the shared counts beside a class's own, as a share of the latter's total.
@@ -34,37 +35,43 @@ CALIBRATION_FOLD = 1
 #: At most this many scored texts are used to fit the calibration.
 CALIBRATION_TEXTS = 50_000
 #: Stands before the first word of a text.
-START = 1
+START = np.uint64(1)
 # A-Z to lower case; ASCII punctuation, which may cling to a word, to spaces.
 PLAIN = bytes(
     32 if chr(b) in "!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~" else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
 
 
-def _words(text: str | None, fingerprints: WordFingerprints) -> np.ndarray:
-    return fingerprints.of((text or "").encode().translate(PLAIN).split())
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(PLAIN).split()
 
 
-def _slots(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word slots of each word and of the word before it."""
-    slots = (words % np.uint64(WORD_SLOTS)).astype(np.int64)
-    return slots, np.concatenate([[START], slots[:-1]]) if len(slots) else slots
+class ToxicityModel(NamedTuple):
+    """Log-likelihood of words under the toxic model less that under the ordinary one."""
 
+    #: Sorted fingerprints of the words that differ from an unseen one, and their log-ratios.
+    words: np.ndarray
+    ratios: np.ndarray
+    unseen: float
 
-def log_ratios(preceding: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each word slot under the toxic model less that under the ordinary one.
 
-    ``preceding`` holds how many different words each slot follows, in
-    ordinary texts (column 0) and toxic ones (column 1).
-    """
-    shared = preceding.sum(axis=1) + 1
-    shared = shared / shared.sum()
-    totals = np.maximum(preceding.sum(axis=0), 1)
-    own = np.maximum(preceding - DISCOUNT, 0)
-    taken = preceding.sum(axis=0) - own.sum(axis=0)
-    extra = SHARED_WEIGHT * totals
-    chance = (own + (taken + extra) * shared[:, None]) / (totals + extra)
-    return np.log(chance[:, 1] / chance[:, 0]).astype(np.float32)
+class WordRatios(dict):
+    """Log-ratio of each word, remembered for the words seen most recently."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = model
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        words, ratios, unseen = self.model
+        fingerprint = np.uint64(xxh3_64_intdigest(word))
+        place = np.searchsorted(words, fingerprint)
+        self[word] = value = float(ratios[place]) if place < len(words) and words[place] == fingerprint else unseen
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.float64, len(words))
 
 
 def text_features(ratios: np.ndarray) -> list[float]:
@@ -81,26 +88,43 @@ def _word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     fingerprints = WordFingerprints()
     for batch in batches:
         for toxic, rows in batch.groupby("toxic"):
-            parts = [_slots(_words(text, fingerprints)) for text in rows.text]
-            slots, before = (np.concatenate(side) for side in zip(*parts, strict=True))
-            yield pd.DataFrame({"pair": np.unique(before * WORD_SLOTS + slots)}).assign(toxic=toxic)
+            texts = [fingerprints.of(_words(text)) for text in rows.text]
+            words = np.concatenate(texts)
+            before = np.concatenate([np.concatenate([[START], text[:-1]]) if len(text) else text for text in texts])
+            pairs = pd.DataFrame({"before": before.view(np.int64), "word": words.view(np.int64)})
+            yield pairs.drop_duplicates().assign(toxic=toxic)
 
 
-def preceding_words(labelled: DataFrame) -> np.ndarray:
-    """How many different words each slot follows per class, from (text, toxic 0 or 1) rows.
+def preceding_words(labelled: DataFrame) -> DataFrame:
+    """(word, ordinary, toxic): how many different words each word follows per class, from (text, toxic 0 or 1) rows."""
+    pairs = labelled.mapInPandas(_word_pairs, "before long, word long, toxic long").distinct()
+    return pairs.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
 
-    Counting is distributed and reads every text whole; one row per slot is
-    collected, ``WORD_SLOTS`` at most.
+
+def toxicity_model(preceding: DataFrame) -> ToxicityModel:
+    """The log-ratio of every word, from a table of how many different words each follows.
+
+    Words that the discount takes away in both classes are all judged alike,
+    as unseen ones are. Only the others, 12 bytes each, leave the table.
     """
-    pairs = labelled.mapInPandas(_word_pairs, "pair long, toxic long").distinct()
-    found = (
-        pairs.groupBy((F.col("pair") % WORD_SLOTS).alias("slot"))
-        .agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .toPandas()
-    )
-    counts = np.zeros((WORD_SLOTS, 2))
-    counts[found.slot.to_numpy(np.int64)] = found[["ordinary", "toxic"]].to_numpy()
-    return counts
+    classes = ("ordinary", "toxic")
+    sums = preceding.agg(
+        F.count("*"), *(F.sum(c) for c in classes), *(F.sum(F.least(c, F.lit(DISCOUNT))) for c in classes)
+    ).first()
+    n_words, *sums = (float(value or 0) for value in sums)
+    totals, taken = np.maximum(sums[:2], 1), np.array(sums[2:])
+    extra = SHARED_WEIGHT * totals
+    told = preceding.where((F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT)).toArrow()
+    words = told["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    counts = np.column_stack([told[c].to_numpy() for c in classes])[order]
+    # One more word stands for all unseen ones.
+    shared = (counts.sum(axis=1) + 1) / (sum(sums[:2]) + n_words + 1)
+    chance = np.maximum(counts - DISCOUNT, 0) + (taken + extra) * shared[:, None]
+    scale = np.log(totals + extra)
+    ratios = np.log(chance[:, 1] / chance[:, 0]) - (scale[1] - scale[0])
+    unseen = np.log((taken + extra)[1] / (taken + extra)[0]) - (scale[1] - scale[0])
+    return ToxicityModel(words[order], ratios.astype(np.float32), float(unseen))
 
 
 def fitted_weights(features: np.ndarray, toxic: np.ndarray, steps: int = 30) -> np.ndarray:
@@ -134,19 +158,21 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     # Texts and labels both grow with the corpus: always a shuffled join.
     known = documents.select("doc_id", "text").join(marked.hint("merge"), "doc_id")
     calibrating = fold(F.col("doc_id")) == CALIBRATION_FOLD
-    model = log_ratios(preceding_words(known.where(~calibrating).select("text", "toxic")))
+    counted = staged(preceding_words(known.where(~calibrating).select("text", "toxic")), "preceding-words")
+    model = toxicity_model(counted)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        fingerprints = WordFingerprints()
+        ratios = WordRatios(shared.value)
         for batch in batches:
-            words = (_slots(_words(text, fingerprints))[0] for text in batch)
-            yield pd.Series([text_features(shared.value[slots]) for slots in words])
+            yield pd.Series([text_features(ratios.of(_words(text))) for text in batch])
 
+    described = staged(documents.select("doc_id", features("text").alias("features")), "toxicity-features")
     sample = (
-        known.where(calibrating)
-        .select("doc_id", features("text").alias("features"), "toxic")
+        described.join(marked, "doc_id")
+        .where(calibrating)
+        .select("doc_id", "features", "toxic")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(CALIBRATION_TEXTS)
         .toPandas()
@@ -155,8 +181,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     *weights, constant = map(float, fitted_weights(known_features, sample.toxic.to_numpy()))
     evidence = sum((F.col("features")[k] * weight for k, weight in enumerate(weights)), F.lit(constant))
     return (
-        documents.select("doc_id", features("text").alias("features"))
-        .select("doc_id", (fold(F.col("doc_id")) == HELD_OUT_FOLD).alias("held_out"), (1 / (1 + F.exp(-evidence))).alias("score"))
+        described.select("doc_id", (fold(F.col("doc_id")) == HELD_OUT_FOLD).alias("held_out"), (1 / (1 + F.exp(-evidence))).alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
 

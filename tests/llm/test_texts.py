@@ -6,11 +6,13 @@ import os
 import random
 from base64 import b32encode
 from hashlib import sha1
+from itertools import count
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from ledgerline.llm.chat_template import (
     compiled,
@@ -217,6 +219,19 @@ def test_held_out_toxicity(spark):
     assert sorted(toxicity_scores(table, flipped).collect()) == sorted(rows)
 
 
+def test_a_toxic_word_is_not_taken_for_an_ordinary_one(spark):
+    """The insult is a made-up word whose fingerprint ends in the same 20 bits as that of a common word."""
+    ending = xxh3_64_intdigest(b"w1") % (1 << 20)
+    insult = next(word for k in count() if xxh3_64_intdigest((word := f"grob{k}").encode()) % (1 << 20) == ending)
+    rng = random.Random(3)
+    texts = [[f"w{int(rng.paretovariate(0.8))}" for _ in range(40)] for _ in range(1000)]
+    for words in texts[::5]:
+        words[rng.randrange(40)] = insult
+    marks = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(1000)], "doc_id long, toxic int")
+    rows = toxicity_scores(documents(spark, map(" ".join, texts)), marks).where("held_out").collect()
+    assert np.mean([row.predicted == (row.doc_id % 5 == 0) for row in rows]) > 0.97
+
+
 # --- chat ----------------------------------------------------------------------
 
 
