@@ -2,13 +2,15 @@
 
 Each pass gives every vector a code of concatenated random-hyperplane bits and
 sorts all vectors by it, so vectors at a small angle tend to stand close
-together. Only a bounded window of neighbours is compared. Verified pairs of
+together. Only a bounded window of neighbours is compared, in as many passes
+as the number of vectors calls for. Verified pairs of
 all passes are united into components, and inside a component, links are then
 counted exactly, block against block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +23,26 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.staging import staged
 
 THRESHOLD = 0.9
-PASSES = 16
+#: Share of the pairs just at the threshold that the passes are to find.
+RECALL = 0.999
+FEWEST_PASSES = 16
 WINDOW = 64
 BLOCK = 1024
 PARTITION_ROWS = 16_384
 SORT_KEY = ["pass_no", "size", "code", "id"]
 
 
+def passes_needed(rows: int, window: int, threshold: float, recall: float = RECALL) -> int:
+    """Passes after which a pair at the threshold has met with probability ``recall``.
+
+    Two vectors meet when they share the leading bits that narrow all rows
+    down to one window; each bit agrees with a chance given by their angle.
+    """
+    agree = 1 - math.acos(threshold) / math.pi
+    meet = min(agree ** max(math.log2(max(rows, 1) / window), 0), 0.99)
+    return max(FEWEST_PASSES, math.ceil(math.log(1 - recall) / math.log1p(-meet)))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length one in double precision, safe for very large and small values."""
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -42,18 +57,18 @@ def _coded(passes: int):
     """Emit each vector once per pass with that pass's 63-bit code."""
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        planes: dict[int, np.ndarray] = {}
+        planes: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for size, rows in batch.groupby(batch.vector.map(len)):
                 if size not in planes:
-                    planes[size] = np.random.default_rng(size).standard_normal((size, passes * 63))
+                    rng = np.random.default_rng(size)
+                    planes[size] = [rng.standard_normal((size, 63)) for _ in range(passes)]
                 units = _unit(np.stack(rows.vector.to_list()).astype(np.float64))
-                bits = ((units @ planes[size]) > 0).reshape(len(rows), passes, 63)
-                codes = bits @ (1 << np.arange(62, -1, -1, dtype=np.int64))
                 packed = [unit.tobytes() for unit in units]
-                for k in range(passes):
+                for k, plane in enumerate(planes[size]):
+                    codes = ((units @ plane) > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
                     yield pd.DataFrame(
-                        {"pass_no": k, "size": size, "code": codes[:, k], "id": rows.id.to_numpy(), "vector": packed}
+                        {"pass_no": k, "size": size, "code": codes, "id": rows.id.to_numpy(), "vector": packed}
                     )
 
     return code
@@ -142,7 +157,7 @@ def vector_components(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     threshold: float = THRESHOLD,
-    passes: int = PASSES,
+    passes: int | None = None,
     window: int = WINDOW,
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row.
@@ -150,8 +165,9 @@ def vector_components(
     ``n_links`` counts the other vectors at a cosine of at least ``threshold``
     within the row's component, ``component_id`` is the smallest id reachable
     by links and ``kept`` marks that row. Equal vectors are compared once, as
-    a class with a number of copies. More ``passes`` or a wider ``window``
-    find links near the threshold more surely; nothing below it is linked.
+    a class with a number of copies. By default there are as many ``passes`` as
+    find ``RECALL`` of the links just at the threshold among so many vectors;
+    nothing below it is linked.
 
     Vectors that are null, empty, zero or hold null or non-finite components,
     and rows without an id, link with nothing. Vectors of different lengths
@@ -174,7 +190,9 @@ def vector_components(
         "vector-classes",
     )
 
-    partitions = max(1, classes.count() * passes // PARTITION_ROWS)
+    n_classes = classes.count()
+    passes = passes or passes_needed(n_classes, window, threshold)
+    partitions = max(1, n_classes * passes // PARTITION_ROWS)
     found = staged(
         classes.select("id", "vector")
         .mapInPandas(_coded(passes), "pass_no int, size int, code long, id long, vector binary")

@@ -60,6 +60,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all((found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True) for k, _ in odd)
 
 
+def test_lone_pairs_at_the_threshold_are_found_among_many_vectors(spark):
+    """A window of one row makes a small table as hard to search as a large one with the usual window."""
+    rng = np.random.default_rng(11)
+    units = rng.standard_normal((3000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = rng.standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([units, 0.901 * units + np.sqrt(1 - 0.901**2) * aside])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    assert vector_components(table, window=1).where("n_links = 1").count() >= 0.99 * len(vectors)
+
+
 def edited(words, rng, edits):
     words = list(words)
     for _ in range(edits):
