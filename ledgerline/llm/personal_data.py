@@ -58,11 +58,30 @@ SPELLED_RUN = re.compile(
 )
 RUN_PART = re.compile(rf"(?i)(?<!\w)(?:(plus|más)|({DOT_WORDS})|({DIGIT})|([0-9]+))(?!\w)")
 BRACKETED = re.compile(rf"(?i)\s*[\[({{<]\s*(?:({AT_WORDS}|@)|({DOT_WORDS}|\.))\s*[\])}}>]\s*")
-SPOKEN_ADDRESS = re.compile(
-    rf"(?i)(?<=[\w%+-])(\s+(?:{AT_WORDS})\s+)(?!(?:the|a|an|this|our)\s)[a-z0-9-]+(?:(?:\s+(?:{DOT_WORDS})\s+|\.)[a-z0-9-]+)*"
-    rf"\s+(?:{DOT_WORDS})\s+(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu)(?!\w)"
+# Endings of spoken domains: common general ones and those of all countries.
+ENDINGS = (
+    "com org net edu gov mil int info biz name pro app dev xyz online site shop store tech cloud blog email "
+    "mobi jobs museum travel cat asia ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh "
+    "bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do "
+    "dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn "
+    "hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls "
+    "lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np "
+    "nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm "
+    "sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve "
+    "vg vi vn vu wf ws ye yt za zm zw"
+)
+# After "at", these begin a phrase and no domain.
+NO_DOMAIN = "the|an?|this|that|these|those|our|my|your|his|her|its|their|each|every|any|some|one|no|which|what"
+AT = re.compile(rf"(?i)(?<=[\w%+-])(?:\s+(?:{AT_WORDS})\s+|@)")
+# No domain has more than 127 labels.
+SPOKEN_DOMAIN = re.compile(
+    rf"(?i)(?!(?:{NO_DOMAIN})\s)[a-z0-9-]++(?:(?:\s+(?:{DOT_WORDS})\s+|\.)[a-z0-9-]++){{0,125}}"
+    rf"(?:\.[a-z0-9-]++|\s+(?:{DOT_WORDS})\s+(?:{ENDINGS.replace(' ', '|')}))(?!\w)"
 )
 SPOKEN_DOT = re.compile(rf"(?i)\s+(?:{DOT_WORDS})\s+")
+DOT_BEFORE = re.compile(rf"(?i)(?<=[\w%+-])\s+(?:{DOT_WORDS})\s+\Z")
+LONGEST_DOT = 20
+LONGEST_LOCAL_PART = 64
 HINT = re.compile(rf"(?i)[\s\[({{<](?:{DOT_WORDS}|{AT_WORDS}|@)\s*[\])}}>]|\s(?:{DOT_WORDS})\s")
 
 
@@ -155,11 +174,32 @@ def _spelled_numbers(text: str) -> list[tuple[int, int, str]]:
     return sorted(edits)
 
 
-def _spoken_addresses(text: str) -> list[tuple[int, int, str]]:
-    edits = []
-    for address in SPOKEN_ADDRESS.finditer(text):
-        edits.append((*address.span(1), "@"))
-        edits += [(*dot.span(), ".") for dot in SPOKEN_DOT.finditer(text, address.end(1), address.end())]
+def _spoken_addresses(out: Rewritten) -> list[tuple[int, int, str]]:
+    """Edits that write addresses plainly whose at and dots are any mix of plain and spoken ones.
+
+    A spoken "at" alone makes no address ("found at example.com"): a dot of
+    the domain must be disguised too, now or before earlier edits.
+    """
+    text, edits, end = out.text, [], 0
+    for at in AT.finditer(text):
+        domain = SPOKEN_DOMAIN.match(text, at.end()) if at.start() > end else None
+        if not domain:
+            continue
+        dots = [(*dot.span(), ".") for dot in SPOKEN_DOT.finditer(text, *domain.span())]
+        rewritten = (text[k] == "." and out.ends[k] - out.starts[k] > 1 for k in range(*domain.span()))
+        if at[0] != "@" and not dots and not any(rewritten):
+            continue
+        start, local = at.start(), []
+        while at.start() - start <= LONGEST_LOCAL_PART:
+            while start > end and text[start - 1] in LOCAL_PART:
+                start -= 1
+            dot = DOT_BEFORE.search(text, max(end, start - LONGEST_DOT), start)
+            if not dot:
+                break
+            local.append((*dot.span(), "."))
+            start = dot.start()
+        edits += [*reversed(local), (*at.span(), "@"), *dots]
+        end = domain.end()
     return edits
 
 
@@ -175,7 +215,7 @@ def undisguised(text: str) -> Rewritten | None:
         out.replace(_spelled_numbers(out.text))
     if HINT.search(out.text):
         out.replace([(*m.span(), "@" if m[1] else ".") for m in BRACKETED.finditer(out.text)])
-        out.replace(_spoken_addresses(out.text))
+        out.replace(_spoken_addresses(out))
     return out if out.text != text else None
 
 

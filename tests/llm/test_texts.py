@@ -88,6 +88,13 @@ def test_quality_profile_counts_and_verdict(spark):
         ("card 4111 1111 1111 1111, not 4111 1111 1111 1112", [("card", "4111 1111 1111 1111")]),
         ("call +1 (171) 555-2028 now", [("phone", "+1 (171) 555-2028")]),
         ("joe (at) example [dot] com", [("email", "joe (at) example [dot] com")]),
+        ("ask jane [at] example dot com", [("email", "jane [at] example dot com")]),
+        ("ask jane at example [dot] com", [("email", "jane at example [dot] com")]),
+        ("ask jane@example dot com", [("email", "jane@example dot com")]),
+        ("jane dot doe at mail.example dot com", [("email", "jane dot doe at mail.example dot com")]),
+        ("jane (dot) doe at example dot ch, joe at example dot com dot br", [("email", "jane (dot) doe at example dot ch"), ("email", "joe at example dot com dot br")]),
+        ("found at example.com; at one point it rained, at that point in time", []),
+        ("dot at " * 30_000, []),
         ("jоe@exаmple.com", [("email", "jоe@exаmple.com")]),
         ("plus one five five five two one two three four five", [("phone", "plus one five five five two one two three four five")]),
         ("look at the dot com boom, un de la dos tres", []),
