@@ -7,6 +7,8 @@ from collections import defaultdict
 from hashlib import sha256
 from zlib import crc32
 
+from pyspark.sql.functions import spark_partition_id
+
 from ledgerline.llm import conversation_tree
 from ledgerline.llm.conversation_tree import conversation_tree as tree_of
 
@@ -57,7 +59,14 @@ def test_one_conversation_over_many_partitions(spark):
     """A conversation with most of all turns is scanned by several tasks."""
     rows = [(20, turn, "user", f"w{turn % 7} x") for turn in range(600)] + some_rows(20, 3)
     rows += [(33, turn, role, text) for conv_id, turn, role, text in rows if conv_id == 20]
-    assert sorted(map(tuple, tree_of(spark.createDataFrame(rows, SCHEMA)).collect())) == tree_by_hand(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = spark.createDataFrame(rows, SCHEMA)
+        dealt = table.repartitionByRange("conv_id", "turn").where("conv_id = 20")
+        assert dealt.select(spark_partition_id()).distinct().count() > 1
+        assert sorted(map(tuple, tree_of(table).collect())) == tree_by_hand(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_colliding_fingerprints_are_drawn_anew(spark, monkeypatch):
