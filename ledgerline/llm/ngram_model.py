@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyarrow import memory_map
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,9 @@ ORDER = 2
 FOLDS = 5
 HELD_OUT_FOLD = 1
 #: Text whose n-grams one task counts, or scores, at once.
-COUNTED_BYTES, SCORED_BYTES = 24_000_000, 8_000_000
+COUNTED_BYTES, SCORED_BYTES = 16_000_000, 8_000_000
 #: Training text whose n-grams fall, on average, in one range of keys.
-RANGE_BYTES = 24_000_000
+RANGE_BYTES = 16_000_000
 #: Bytes hashed at once.
 SLICE = 1 << 20
 #: Stand before the first and after the last word of a text.
@@ -43,7 +44,7 @@ SEPARATOR = re.compile(rb"[ \t-\r]")
 SOLID = np.array([not SEPARATOR.match(bytes([b])) for b in range(256)])
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * STEP)
 
-PIECES = "kind string, level int, key_range int, n long, grams binary, counts binary, path string, tallies array<long>"
+PIECES = "kind string, level int, key_range int, n long, sums binary, path string, tallies array<long>"
 NAMES = [part.split()[0] for part in PIECES.split(", ")]
 
 
@@ -124,12 +125,26 @@ def summed(columns: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, l
     return keys[first], [column[order[first]] for column in columns], sums
 
 
+def _packed(columns: list[np.ndarray], values: np.ndarray) -> bytes:
+    """N-grams and their values, compressed; sorted by the last word, of which only the steps are kept."""
+    order = np.argsort(columns[-1])
+    *others, last = (column[order] for column in columns)
+    parts = [np.diff(last, prepend=np.uint64(0)), *others, *values[:, order]]
+    return zstandard.compress(b"".join(part.tobytes() for part in parts), 1)
+
+
+def _unpacked(packed: bytes, n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Columns and values that were packed."""
+    last, *parts = np.frombuffer(zstandard.decompress(packed), np.uint64).reshape(-1, n)
+    return np.array([*parts[: width - 1], np.cumsum(last)]), np.array(parts[width - 1 :]).view(np.int64)
+
+
 def _pieces(kind: str, level: int, columns: list[np.ndarray], values: np.ndarray, bits: int) -> list[tuple]:
     """Sums cut by key ranges, one row per range that has any."""
     keys, columns, sums = summed(columns, values)
     cuts = np.searchsorted(keys, _range_starts(bits)).tolist() + [len(keys)]
     return [
-        (kind, level, k, high - low, b"".join(c[low:high].tobytes() for c in columns), sums[:, low:high].tobytes(), None, None)
+        (kind, level, k, high - low, _packed([column[low:high] for column in columns], sums[:, low:high]), None, None)
         for k, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False))
         if low < high
     ]
@@ -162,9 +177,10 @@ def _merged(folder: str, bits: int):
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         kind, level, key_range = rows.kind[0], int(rows.level[0]), int(rows.key_range[0])
-        pieces = [np.frombuffer(blob, np.uint64).reshape(-1, n) for blob, n in zip(rows.grams, rows.n, strict=True)]
-        counts = [np.frombuffer(blob, np.int64).reshape(-1, n) for blob, n in zip(rows.counts, rows.n, strict=True)]
-        keys, columns, sums = summed(list(np.concatenate(pieces, axis=1)), np.concatenate(counts, axis=1))
+        width = level if kind == "ngrams" else 1
+        pieces = [_unpacked(packed, n, width) for packed, n in zip(rows.sums, rows.n, strict=True)]
+        columns, counts = (np.concatenate(parts, axis=1) for parts in zip(*pieces, strict=True))
+        keys, columns, sums = summed(list(columns), counts)
         path = f"{folder}/{uuid.uuid4().hex}"
         files, place = FileSystem.from_uri(path)
         files.create_dir(place.rpartition("/")[0], recursive=True)
@@ -173,7 +189,7 @@ def _merged(folder: str, bits: int):
             out.write(sums.astype(np.float64 if kind == "words" else np.float32).tobytes())
         once = [int((sums[0] == times).sum()) for times in range(1, 5)]
         tallies = once if kind == "ngrams" else [int(sums[0].sum())]
-        found = [(kind, level, key_range, len(keys), None, None, path, tallies)]
+        found = [(kind, level, key_range, len(keys), None, path, tallies)]
         if kind == "ngrams":
             context = ngram_keys(columns[:-1]) if level > 1 else np.zeros(len(keys), np.uint64)
             kinds = np.stack([sums[0], sums[0] == 1, sums[0] == 2, sums[0] > 2]).astype(np.int64)
