@@ -32,7 +32,7 @@ ORDER = 2
 FOLDS = 5
 HELD_OUT_FOLD = 1
 #: Text whose n-grams one task counts, or scores, at once.
-COUNTED_BYTES, SCORED_BYTES = 16_000_000, 8_000_000
+COUNTED_BYTES, SCORED_BYTES = 8_000_000, 4_000_000
 #: Training text whose n-grams fall, on average, in one range of keys.
 RANGE_BYTES = 16_000_000
 #: Bytes hashed at once.
