@@ -32,8 +32,8 @@ STRETCHES = (1, 3)
 FOLDS = 5
 HELD_OUT_FOLD = 0
 CALIBRATION_FOLD = 1
-#: At most this many scored texts are used to fit the calibration.
-CALIBRATION_TEXTS = 50_000
+#: At most this many labelled texts are learned from, chosen by a hash of their ids before any text is read.
+LEARNED_TEXTS = 50_000
 #: Stands before the first word of a text.
 START = np.uint64(1)
 # A-Z to lower case; ASCII punctuation, which may cling to a word, to spaces.
@@ -147,16 +147,16 @@ def fold(doc_id: Column) -> Column:
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every document.
 
-    Only labels outside the held-out fold are learned from; the model sees
-    nothing of a document but its text. Null and empty texts get the score of
+    Only labels outside the held-out fold are learned from, ``LEARNED_TEXTS`` of
+    them at most; the model sees nothing of a document but its text. Null and empty texts get the score of
     a text without evidence. Documents without an id are scored but never
     learned from. Labels other than 0 and 1 are ignored; a document labelled
     twice counts by its larger label.
     """
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     marked = marked.where(fold(F.col("doc_id")) != HELD_OUT_FOLD)
-    # Texts and labels both grow with the corpus: always a shuffled join.
-    known = documents.select("doc_id", "text").join(marked.hint("merge"), "doc_id")
+    chosen = staged(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED_TEXTS), "learned-labels")
+    known = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     calibrating = fold(F.col("doc_id")) == CALIBRATION_FOLD
     counted = staged(preceding_words(known.where(~calibrating).select("text", "toxic")), "preceding-words")
     model = toxicity_model(counted)
@@ -170,11 +170,10 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     described = staged(documents.select("doc_id", features("text").alias("features")), "toxicity-features")
     sample = (
-        described.join(marked, "doc_id")
+        described.join(F.broadcast(chosen), "doc_id")
         .where(calibrating)
         .select("doc_id", "features", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(CALIBRATION_TEXTS)
+        .orderBy("doc_id")
         .toPandas()
     )
     known_features = np.array(sample.features.to_list()).reshape(-1, 1 + len(STRETCHES))
