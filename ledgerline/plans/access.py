@@ -17,7 +17,7 @@ from ledgerline.operators import clean_tariffs, money, price_charges, with_user_
 from ledgerline.plans.calendar import month_series
 
 
-def _paid_access(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
+def paid_access(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Paid, dated charges with their price and the days of access they buy (one at least)."""
     ladder = clean_tariffs(tariffs).select(
         "product_id", "step", "price", F.greatest(F.coalesce("access_days", F.lit(1)), F.lit(1)).alias("days")
@@ -31,17 +31,23 @@ def subscription_access_periods(charges: DataFrame, tariffs: DataFrame) -> DataF
     access_from, access_until, charges). Days bought twice count once, and runs
     that touch without a free day between them are one."""
     bought = (
-        _paid_access(charges, tariffs)
+        paid_access(charges, tariffs)
         .groupBy("subscription_id", "product_id", F.col("transacted_on").alias("first_day"))
         .agg(F.max(F.expr("date_add(transacted_on, days - 1)")).alias("last_day"), F.count(F.lit(1)).alias("n"))
     )
-    order = Window.partitionBy("subscription_id", "product_id").orderBy("first_day")
+    return unbroken_periods(bought, ["subscription_id", "product_id"])
+
+
+def unbroken_periods(bought: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans of days (first_day, last_day, n), at most one per first day and ``keys``, joined where no free
+    day lies between them -> (*keys, access_from, access_until, charges), the last being the sum of n."""
+    order = Window.partitionBy(*keys).orderBy("first_day")
     reached = F.max("last_day").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_day") > F.date_add(reached, 1), F.lit(True))
     return (
         bought.withColumn("opens", opens.cast("int"))
         .withColumn("period", F.sum("opens").over(order))
-        .groupBy("subscription_id", "product_id", "period")
+        .groupBy(*keys, "period")
         .agg(
             F.min("first_day").alias("access_from"),
             F.max("last_day").alias("access_until"),
@@ -59,7 +65,7 @@ def revenue_recognition(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
     spread over the months they reach into.
     """
     alike = (
-        _paid_access(charges, tariffs)
+        paid_access(charges, tariffs)
         .where(F.col("price").isNotNull())
         .groupBy("product_id", "price", "days", "transacted_on")
         .agg(F.count(F.lit(1)).alias("n"))

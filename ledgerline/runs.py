@@ -26,6 +26,7 @@ from ledgerline.plans import (
     geography,
     jobs,
     lifecycle,
+    moments,
     payments,
     quality,
     revenue,
@@ -441,6 +442,20 @@ def incremental_transaction_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incremental_transaction_load(spark, source, f"{base}/lake", f"{base}/state")
 
 
+# --- states and access at one time ---------------------------------------------
+
+def charges_with_subscription_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each charge beside the state its subscription was in when the day of the charge began."""
+    t = LakeTables(spark, root)
+    return moments.charges_with_subscription_state(t.charges(), t.updates())
+
+
+def parallel_access_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Users with access to two products on the same days, and for how long."""
+    t = LakeTables(spark, root)
+    return moments.parallel_access_by_user(t.charges(), t.tariffs(), t.subscriptions())
+
+
 # --- building blocks ----------------------------------------------------------
 # Each shared step run on its own over the whole tables: filters and joins
 # return the row ids plus the columns they add, aggregates their counts.

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import runs
-from ledgerline.plans import changes, geography, lifecycle, payments, quality, revenue, subscriptions
+from ledgerline.plans import changes, geography, lifecycle, moments, payments, quality, revenue, subscriptions
 from tests.conftest import duck_over
 from tests.helpers import assert_same_rows
 
@@ -60,6 +60,8 @@ CASES = [
     (runs.referential_integrity_report, quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
     (runs.transactions_without_tariff, quality.TRANSACTIONS_WITHOUT_TARIFF_SQL),
     (runs.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
+    (runs.charges_with_subscription_state, moments.CHARGES_WITH_SUBSCRIPTION_STATE_SQL),
+    (runs.parallel_access_by_user, moments.PARALLEL_ACCESS_BY_USER_SQL),
     (runs.filter_active, subscriptions.FILTER_ACTIVE_SQL),
     (runs.filter_cancelled, subscriptions.FILTER_CANCELLED_SQL),
     (runs.filter_repeat_subscribers, subscriptions.FILTER_REPEAT_SUBSCRIBERS_SQL),
