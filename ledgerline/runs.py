@@ -10,6 +10,7 @@ folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,19 @@ from ledgerline.operators import unpriced_charges
 from ledgerline.plans import (
     access,
     approximate,
+    billing,
     changes,
+    closing,
     geography,
     jobs,
     lifecycle,
     moments,
     payments,
     quality,
+    release,
     revenue,
     subscriptions,
+    warehouse,
 )
 from ledgerline.sources import lake
 from ledgerline.tables import LakeTables
@@ -456,6 +461,36 @@ def parallel_access_by_user(spark: SparkSession, root: str) -> DataFrame:
     return moments.parallel_access_by_user(t.charges(), t.tariffs(), t.subscriptions())
 
 
+# --- books, billing and releases -------------------------------------------------
+
+def month_end_close(spark: SparkSession, root: str) -> DataFrame:
+    """Posts paid revenue month by month to a ledger whose closed months never change."""
+    t, ledger = LakeTables(spark, root), fresh_folder(spark, "ledger")
+    closing.close_months(spark, t.billing_transactions(), t.tariffs(), ledger)
+    return closing.ledger_report(closing.read_ledger(spark, ledger))
+
+
+def billing_run(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Charge requests for the subscriptions due on a run date, one ladder step down after a decline."""
+    t = LakeTables(spark, root)
+    tables = t.subscriptions(), t.billing_transactions(), t.tariffs()
+    return billing.billing_run(spark, *tables, fresh_folder(spark, "billing-run"), as_of)
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the star schema of charges and returns its fact table."""
+    return warehouse.build_warehouse(spark, LakeTables(spark, root), fresh_folder(spark, "warehouse"))
+
+
+def release_anonymous_users(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Releases users and subscriptions without identities. Without a secret a new one is drawn, so
+    that tokens can't be matched with those of other releases."""
+    t = LakeTables(spark, root)
+    return release.release_anonymous_users(
+        spark, t.users(), t.subscriptions(), fresh_folder(spark, "release"), secret or secrets.token_bytes(32)
+    )
+
+
 # --- building blocks ----------------------------------------------------------
 # Each shared step run on its own over the whole tables: filters and joins
 # return the row ids plus the columns they add, aggregates their counts.

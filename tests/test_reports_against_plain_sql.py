@@ -7,7 +7,19 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import runs
-from ledgerline.plans import changes, geography, lifecycle, moments, payments, quality, revenue, subscriptions
+from ledgerline.plans import (
+    billing,
+    changes,
+    closing,
+    geography,
+    lifecycle,
+    moments,
+    payments,
+    quality,
+    revenue,
+    subscriptions,
+    warehouse,
+)
 from tests.conftest import duck_over
 from tests.helpers import assert_same_rows
 
@@ -62,6 +74,9 @@ CASES = [
     (runs.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
     (runs.charges_with_subscription_state, moments.CHARGES_WITH_SUBSCRIPTION_STATE_SQL),
     (runs.parallel_access_by_user, moments.PARALLEL_ACCESS_BY_USER_SQL),
+    (runs.month_end_close, closing.LEDGER_REPORT_SQL),
+    (runs.billing_run, billing.BILLING_RUN_SQL),
+    (runs.build_warehouse, warehouse.CHARGE_FACTS_SQL),
     (runs.filter_active, subscriptions.FILTER_ACTIVE_SQL),
     (runs.filter_cancelled, subscriptions.FILTER_CANCELLED_SQL),
     (runs.filter_repeat_subscribers, subscriptions.FILTER_REPEAT_SUBSCRIBERS_SQL),
