@@ -145,12 +145,14 @@ def record_fields(line) -> Column:
 
 
 def _valid(kind: str, field: Column) -> Column | None:
-    if kind in ("int", "long"):
+    if kind in ("int", "long", "code"):
         return field.rlike(INTEGER_PATTERN)
     if kind in ("date", "stamp_date"):
         return field.rlike(DATE_TEXT_PATTERN)
     if kind == "price":
         return field.rlike(PRICE_FIELD_PATTERN)
+    if kind == "label":
+        return field != "NULL"
     return None
 
 
@@ -190,7 +192,7 @@ def validate_extract_records(lines: DataFrame) -> DataFrame:
     (file_name, line_number, line, folder, reason).
 
     A record must have its folder's field count, no empty required field and,
-    in numeric, date and price fields, text of the right shape. All rules are
+    in code, numeric, date and price fields, text of the right shape. All rules are
     column expressions evaluated in one pass over the lines.
     """
     # The split is materialised once as a column and every rule reads it.

@@ -7,9 +7,8 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.workspace import file_system
 
@@ -66,14 +65,12 @@ def archive_folder(spark: SparkSession, root: str, folder: str, archive_root: st
 
 def archived_files(spark: SparkSession, archive_root: str) -> DataFrame:
     """Every archived file as it is now -> (file_name, bytes, sha256); file_name is relative to the root."""
-    fs, path = file_system(spark, archive_root)
-    prefix = fs.makeQualified(path).toString().rstrip("/") + "/"
-    listed = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .load(archive_root)
-        .select(F.substring("path", len(prefix) + 1, 1 << 20).alias("file_name"))
-    )
+    # Spark's own file sources pass over empty files, which are archived like any other.
+    files, place = FileSystem.from_uri(archive_root)
+    found = files.get_file_info(FileSelector(place, allow_not_found=True, recursive=True))
+    names = [(info.path[len(place.rstrip("/")) + 1 :],) for info in found if info.is_file and info.extension == "csv"]
+    tasks = max(1, min(len(names), 4 * spark.sparkContext.defaultParallelism))
+    listed = spark.createDataFrame(names, "file_name string").repartition(tasks)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name in (name for batch in batches for name in batch.file_name):

@@ -9,6 +9,8 @@ skipped. ``kind`` says how a field's text is read:
 * ``stamp_date`` - the date part of a timestamp written
   yyyy-MM-dd HH:mm:ss.SSS (validated like ``date``)
 * ``price`` - digits with a decimal comma or dot
+* ``code`` - text that names a number: an optional sign followed by digits
+* ``label`` - text for which the word NULL stands for a missing value
 * ``text`` - kept exactly as written
 
 ``required`` marks fields that may not be empty in a valid record.
@@ -39,12 +41,12 @@ LAYOUTS: dict[str, tuple[Field, ...]] = {
     ),
     "subscriptions": (
         Field("id_assinatura", "subscription_id", "long"),
-        Field("codigo_usuario", "user_code", "text"),
+        Field("codigo_usuario", "user_code", "code"),
         Field("cod_produto", "product_id", "int"),
         Field("data_assinatura", "subscribed_on", "date"),
         Field("data_cancelamento", "cancelled_on", "date", required=False),
         Field("proxima_tarifacao", "next_billing_on", "date", required=False),
-        Field("status_assinatura", "subscription_status", "text"),
+        Field("status_assinatura", "subscription_status", "label"),
     ),
     "transactions": (
         Field("id_transacao", "transaction_id", "long"),

@@ -158,27 +158,52 @@ def test_land_extracts_refuses_existing_target(spark, extract_files, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/billing/data/users").count() == expected["users"]
 
 
-def test_quarantine_matches_python_rules(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/extract_lines.parquet")
+# What each field of a record must be: a whole number, date, price, status or any text; "?" may be empty.
+RECORD_RULES = {
+    "users": ["number", "text", "text", "number", "text", "text"],
+    "subscriptions": ["number", "number", "number", "date", "date?", "date?", "status"],
+    "transactions": ["number", "number", "number", "number", "date?", "number?", "number"],
+    "products": ["number", "text", "text", "date"],
+    "payment_methods": ["number", "text"],
+    "tariffs": ["number", "number", "text", "price", "number"],
+}
+FIELD_RULES = {
+    "number": INT.fullmatch,
+    "date": DATE.fullmatch,
+    "price": re.compile("[0-9]+[.,][0-9]+").fullmatch,
+    "status": lambda value: value != "NULL",
+    "text": lambda value: True,
+}
+
+
+def reason_by_hand(folder, line):
+    fields, rules = line.removesuffix("\r").split(";"), RECORD_RULES[folder]
+    if len(fields) != len(rules):
+        return "field_count"
+    if any(value == "" and not rule.endswith("?") for value, rule in zip(fields, rules, strict=True)):
+        return "missing_required"
+    if not all(value == "" or FIELD_RULES[rule.rstrip("?")](value) for value, rule in zip(fields, rules, strict=True)):
+        return "bad_value"
+    return None
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quarantine_matches_python_rules(spark, data_dir, tables):
+    lines = spark.read.parquet(f"{data_dir}/{tables}/extract_lines.parquet")
+    # Made-up records whose owner or status says nothing.
+    made_up = [
+        ("landing/subscriptions/x.csv", 2, "1;abc;1;2024-01-01;;;ACTIVE"),
+        ("landing/subscriptions/x.csv", 3, "1;+12;1;2024-01-01;;;NULL\r"),
+        ("landing/subscriptions/x.csv", 4, "1;+12;1;2024-01-01;;;null"),
+    ]
+    lines = lines.select("file_name", "line_number", "line").union(spark.createDataFrame(made_up, "f string, n bigint, l string"))
     want = {}
-    for r in lines.collect():
-        text = r.line[:-1] if r.line.endswith("\r") else r.line
-        if r.line_number == 1 or text == "":
-            continue
-        layout = LAYOUTS[r.file_name.split("/")[1]]
-        fields = text.split(";")
-        if len(fields) != len(layout):
-            want[(r.file_name, r.line_number)] = "field_count"
-        elif any(f.required and v == "" for f, v in zip(layout, fields)):
-            want[(r.file_name, r.line_number)] = "missing_required"
-        elif any(v != "" and (
-            (f.kind in ("int", "long") and not INT.fullmatch(v))
-            or (f.kind in ("date", "stamp_date") and not DATE.fullmatch(v))
-            or (f.kind == "price" and not re.fullmatch(r"[0-9]+[.,][0-9]+", v))
-        ) for f, v in zip(layout, fields)):
-            want[(r.file_name, r.line_number)] = "bad_value"
-    got = {(r.file_name, r.line_number): r.reason for r in quality.quarantine_bad_records(lines).collect()}
-    assert got == want and got
+    for file_name, number, line in lines.collect():
+        if number != 1 and line.removesuffix("\r") and (reason := reason_by_hand(file_name.split("/")[1], line)):
+            want[file_name, number] = reason
+    found = {(r.file_name, r.line_number): r.reason for r in quality.quarantine_bad_records(lines).collect()}
+    assert found == want
+    assert [found.get(row[:2]) for row in made_up] == ["bad_value", "bad_value", None]
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
