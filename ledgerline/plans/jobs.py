@@ -66,17 +66,31 @@ FIRST_RUN = "start"
 MARK_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
-def high_water_mark(spark: SparkSession, state_path: str):
-    """The cut of the last finished run, or None before the first run."""
+def stored_marks(spark: SparkSession, state_path: str) -> list[dt.datetime]:
+    """The cuts of all finished runs, in order."""
     fs, folder = file_system(spark, state_path)
     if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(dt.datetime.strptime(name, MARK_FORMAT) for name in names if re.fullmatch(r"[0-9]{8}T[0-9]{12}", name))
+
+
+def high_water_mark(spark: SparkSession, state_path: str):
+    """The cut of the last finished run, or None before the first run."""
+    return max(stored_marks(spark, state_path), default=None)
+
+
+def read_increments(spark: SparkSession, lake_path: str, state_path: str) -> DataFrame | None:
+    """What finished runs loaded; None before the first one.
+
+    A run's partition is named after the mark it started from, so it counts
+    once a later mark is stored. A run that stopped before that stays unseen.
+    """
+    marks = stored_marks(spark, state_path)
+    if not marks:
         return None
-    marks = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if re.fullmatch(r"[0-9]{8}T[0-9]{12}", name):
-            marks.append(dt.datetime.strptime(name, MARK_FORMAT))
-    return max(marks) if marks else None
+    starts = [FIRST_RUN, *(mark.strftime(MARK_FORMAT) for mark in marks[:-1])]
+    return spark.read.parquet(*(f"{lake_path.rstrip('/')}/load_after={start}" for start in starts))
 
 
 def append_increment(source: DataFrame, lake_path: str, mark, cut) -> None:
@@ -133,7 +147,9 @@ def incremental_transaction_load(spark: SparkSession, source: DataFrame, lake_pa
     mark = high_water_mark(spark, state_path)
     for cut in cuts if cuts is not None else month_end_cuts(source):
         mark = run_increment(spark, source, lake_path, state_path, cut, mark)
-    lake = spark.read.parquet(lake_path)
+    lake = read_increments(spark, lake_path, state_path)
+    if lake is None:
+        lake = source.limit(0)
     return lake.groupBy("transaction_id").agg(F.min("recorded_at").alias("recorded_at"), F.count(F.lit(1)).alias("loads"))
 
 

@@ -129,7 +129,7 @@ def nightly_refresh(
 
     subs = spark.read.parquet(merged).drop("last_update_id", "last_changed_at")
     # The incremental load holds each transaction_id once, so it is read as is.
-    charges = spark.read.parquet(charges_path).drop("load_after") if last_arrival else t.charges()
+    charges = jobs.read_increments(spark, charges_path, state) if last_arrival else t.charges()
     reports = batch_reports(subs, charges, t.users(), t.tariffs(), t.payment_methods())
     for name, df in reports.items():
         path = f"{lake_root}/reports/{name}"

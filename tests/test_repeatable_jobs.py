@@ -20,8 +20,11 @@ def test_a_run_stopped_before_its_mark_loads_nothing_twice(spark, tmp_path):
     source, lake, state = _arrivals(spark), str(tmp_path / "lake"), str(tmp_path / "state")
     first, second, third = (dt.datetime(2024, 1, 1) + dt.timedelta(hours=h) for h in (30, 60, 99))
     jobs.run_increment(spark, source, lake, state, first)
+    assert jobs.read_increments(spark, lake, f"{state}-of-nothing") is None
     jobs.append_increment(source, lake, first, second)  # stops here: the mark is never stored
+    assert jobs.read_increments(spark, lake, state).agg(F.max("recorded_at")).first()[0] == first
     jobs.run_increment(spark, source, lake, state, third)
+    assert jobs.read_increments(spark, lake, state).count() == 100
     loads = spark.read.parquet(lake).groupBy("transaction_id").count()
     assert loads.count() == 100 and loads.agg(F.max("count")).first()[0] == 1
 
