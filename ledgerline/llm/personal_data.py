@@ -29,9 +29,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Letters of other scripts that look like these Latin letters.
 LOOKALIKES = dict(
     zip(
-        "АВЕКМНОРСТХУІЈЅавеорсухіјѕԁԛԝһΑΒΕΖΗΙΚΜΝΟΡΤΥΧονρ",
-        "ABEKMHOPCTXYIJSaeeopcyxijsdqwhABEZHIKMNOPTYXovp",
-        strict=False,
+        "АВЕКМНОРСТХУІЈЅаеорсухіјѕԁԛԝһΑΒΕΖΗΙΚΜΝΟΡΤΥΧαγικνορυχ",
+        "ABEKMHOPCTXYIJSaeopcyxijsdqwhABEZHIKMNOPTYXayikvopux",
+        strict=True,
     )
 )
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
@@ -72,6 +72,14 @@ ENDINGS = (
 )
 # After "at", these begin a phrase and no domain.
 NO_DOMAIN = "the|an?|this|that|these|those|our|my|your|his|her|its|their|each|every|any|some|one|no|which|what"
+# Before a spoken "at", these belong to a sentence and are no name.
+NO_NAME = frozenset(
+    "look looks looked looking meet meets met meeting see sees seen saw find finds found shop shops shopped shopping "
+    "buy buys bought order orders ordered book booked work works worked working live lives lived stay stayed arrive "
+    "arrived start starts started begin begins began stop stopped stare stared laugh laughed point pointed register "
+    "registered join joined visit read online available sold hosted published posted listed is are was were be been "
+    "and or not only just back up us me him them it you here there".split()
+)
 AT = re.compile(rf"(?i)(?<=[\w%+-])(?:\s+(?:{AT_WORDS})\s+|@)")
 # No domain has more than 127 labels.
 SPOKEN_DOMAIN = re.compile(
@@ -80,9 +88,10 @@ SPOKEN_DOMAIN = re.compile(
 )
 SPOKEN_DOT = re.compile(rf"(?i)\s+(?:{DOT_WORDS})\s+")
 DOT_BEFORE = re.compile(rf"(?i)(?<=[\w%+-])\s+(?:{DOT_WORDS})\s+\Z")
+SPOKEN_IP = re.compile(rf"(?i)(?<![\w.])[0-9]{{1,3}}(?:(?:\s+(?:{DOT_WORDS})\s+|\.)[0-9]{{1,3}}){{3}}(?![\w.])")
 LONGEST_DOT = 20
 LONGEST_LOCAL_PART = 64
-HINT = re.compile(rf"(?i)[\s\[({{<](?:{DOT_WORDS}|{AT_WORDS}|@)\s*[\])}}>]|\s(?:{DOT_WORDS})\s")
+HINT = re.compile(rf"(?i)[\s\[({{<](?:{DOT_WORDS}|{AT_WORDS}|[@.])\s*[\])}}>]|\s(?:{DOT_WORDS})\s")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -178,7 +187,8 @@ def _spoken_addresses(out: Rewritten) -> list[tuple[int, int, str]]:
     """Edits that write addresses plainly whose at and dots are any mix of plain and spoken ones.
 
     A spoken "at" alone makes no address ("found at example.com"): a dot of
-    the domain must be disguised too, now or before earlier edits.
+    the domain must be disguised too, now or before earlier edits. Nor does one
+    after a word of ``NO_NAME`` ("looked at example dot com").
     """
     text, edits, end = out.text, [], 0
     for at in AT.finditer(text):
@@ -189,6 +199,8 @@ def _spoken_addresses(out: Rewritten) -> list[tuple[int, int, str]]:
         rewritten = (text[k] == "." and out.ends[k] - out.starts[k] > 1 for k in range(*domain.span()))
         if at[0] != "@" and not dots and not any(rewritten):
             continue
+        if at[0] != "@" and text[max(end, at.start() - LONGEST_LOCAL_PART) : at.start()].lower().split()[-1] in NO_NAME:
+            continue
         start, local = at.start(), []
         while at.start() - start <= LONGEST_LOCAL_PART:
             while start > end and text[start - 1] in LOCAL_PART:
@@ -215,6 +227,7 @@ def undisguised(text: str) -> Rewritten | None:
         out.replace(_spelled_numbers(out.text))
     if HINT.search(out.text):
         out.replace([(*m.span(), "@" if m[1] else ".") for m in BRACKETED.finditer(out.text)])
+        out.replace([(*dot.span(), ".") for ip in SPOKEN_IP.finditer(out.text) for dot in SPOKEN_DOT.finditer(out.text, *ip.span())])
         out.replace(_spoken_addresses(out))
     return out if out.text != text else None
 
@@ -283,8 +296,9 @@ def personal_data_in(documents: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents with identifiers masked and ``n_chars`` counted anew, columns unchanged."""
-    return documents.withColumn("text", masked(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
+    """The documents with identifiers masked and ``n_chars``, if there is one, counted anew; columns unchanged."""
+    clean = documents.withColumn("text", masked(F.col("text")))
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else clean
 
 
 def document_personal_data(spark: SparkSession, lake_folder: str) -> DataFrame:

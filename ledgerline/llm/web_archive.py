@@ -13,6 +13,7 @@ import uuid
 from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from hashlib import sha1
 from io import BufferedReader
 from urllib.parse import quote
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import staged
+from ledgerline.operators.spread import spread_join
 from ledgerline.workspace import fresh_folder
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -42,10 +44,12 @@ def _page_id(record_id: str | None) -> int | None:
     return int(number) if number else None
 
 
-def warc_record(page_id: object, url: str | None, payload: bytes, sha1: str, refers_to: object, date: str) -> bytes:
-    """One record: the page as an HTTP response, or only its head if another record holds the payload."""
+def warc_record(
+    page_id: object, url: str | None, payload: bytes, size: int, sha1: str, refers_to: object, date: str
+) -> bytes:
+    """One record: the page as an HTTP response, or only its head if another record holds the payload of that size."""
     revisit = not pd.isna(refers_to)
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     body = head if revisit else head + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
@@ -73,15 +77,26 @@ def trained_dictionary(records: list[bytes]) -> bytes:
 
 def _records(rows: pd.DataFrame, date: str) -> Iterator[bytes]:
     for row in rows.itertuples(index=False):
-        yield warc_record(row.page_id, row.url, row.html.encode(), row.sha1, row.refers_to, date)
+        yield warc_record(row.page_id, row.url, (row.html or "").encode(), row.size, row.sha1, row.refers_to, date)
 
 
 def _linked_pages(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Pages with the digest of their content and, unless they hold it themselves, the page that does."""
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
-    holders = rows.where(F.octet_length("html") >= least_bytes).groupBy("sha1").agg(F.max("page_id").alias("holder"))
-    return rows.join(holders.hint("merge"), "sha1", "left").select(
-        "page_id", "url", "html", "sha1", F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")).alias("refers_to")
+    """Pages with the size and digest of their content; those that another page holds it for name that one.
+
+    However often a content occurs, only ids and digests meet by digest. The
+    content itself is dealt out by page, and revisits go without it.
+    """
+    filled = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", "url", filled.alias("html"), F.octet_length(filled).alias("size"), F.sha1(filled).alias("sha1"))
+    shared = rows.where(F.col("size") >= least_bytes)
+    holders = shared.groupBy(F.col("sha1").alias("held")).agg(F.max("page_id").alias("holder"))
+    holds = (F.col("sha1") == F.col("held")) & F.col("page_id").eqNullSafe(F.col("holder"))
+    nobody = F.lit(None).cast("long").alias("refers_to")
+    responses = rows.where(F.col("size") < least_bytes).unionByName(shared.join(holders.hint("merge"), holds, "left_semi"))
+    others = shared.drop("html").join(holders.hint("merge"), holds, "left_anti")
+    revisits = spread_join(others, holders.withColumnRenamed("held", "sha1"), ["sha1"], "page_id")
+    return responses.select("*", nobody).unionByName(
+        revisits.withColumnRenamed("holder", "refers_to"), allowMissingColumns=True
     )
 
 
@@ -102,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     sample = (
         pages.join(F.broadcast(chosen.distinct()), "page_id", "left_semi")
         .select("page_id", "url", F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_RECORD_BYTES).alias("html"))
-        .select("*", F.sha1("html").alias("sha1"), F.lit(None).cast("long").alias("refers_to"))
+        .select("*", F.octet_length("html").alias("size"), F.sha1("html").alias("sha1"), F.lit(None).cast("long").alias("refers_to"))
     )
     dictionary = trained_dictionary(list(_records(sample.toPandas(), date)))
 
@@ -113,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
             if out is None:
                 files, place = FileSystem.from_uri(path)
                 files.create_dir(place.rpartition("/")[0], recursive=True)
-                out = files.open_output_stream(place)
+                out = files.open_output_stream(place, compression=None)
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
             for record in _records(batch, date):
                 out.write(compressor.compress(record))
@@ -132,9 +147,13 @@ def _fields(stream: BufferedReader) -> dict[str, str]:
 
 
 def archived_records(path: str) -> Iterator[tuple]:
-    """What each record of an archive says: id, url, type, holder, payload size and digest, and the payload."""
+    """Each record of an archive: id, url, type, holder, payload size and digest, and the payload.
+
+    Size and digest of a response are those of the payload as it was read; a
+    ValueError is raised if its header gives others.
+    """
     files, place = FileSystem.from_uri(path)
-    with files.open_input_stream(place) as raw:
+    with files.open_input_stream(place, compression=None) as raw:
         _, size = struct.unpack("<II", raw.read(8))
         dictionary = zstandard.ZstdCompressionDict(raw.read(size))
         reader = zstandard.ZstdDecompressor(dict_data=dictionary).stream_reader(raw, read_across_frames=True)
@@ -144,15 +163,11 @@ def archived_records(path: str) -> Iterator[tuple]:
             length = int(fields["Content-Length"])
             head, _, payload = stream.read(length).partition(b"\r\n\r\n")
             stream.read(4)
-            yield (
-                _page_id(fields["WARC-Record-ID"]),
-                fields.get("WARC-Target-URI"),
-                fields["WARC-Type"],
-                _page_id(fields.get("WARC-Refers-To")),
-                int(head.rpartition(b"Content-Length: ")[2]),
-                fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                payload,
-            )
+            page_id = _page_id(fields["WARC-Record-ID"])
+            said = int(head.rpartition(b"Content-Length: ")[2]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+            if fields["WARC-Type"] == "response" and said != (len(payload), b32encode(sha1(payload).digest()).decode()):
+                raise ValueError(f"{path}: the payload of page {page_id} is damaged, it differs from its header")
+            yield page_id, fields.get("WARC-Target-URI"), fields["WARC-Type"], _page_id(fields.get("WARC-Refers-To")), *said, payload
 
 
 def read_archives(archives: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import struct
 from base64 import b32encode
 from hashlib import sha1
 from itertools import count
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
@@ -29,7 +32,14 @@ from ledgerline.llm.personal_data import KINDS, find_spans, mask_personal_data,
 from ledgerline.llm.repetition import document_quality, drop_repetitive, suffix_order
 from ledgerline.llm.token_pieces import Encoder, default_vocabulary
 from ledgerline.llm.toxicity import fold, toxicity_scores
-from ledgerline.llm.web_archive import archived_records, read_archives, write_archives
+from ledgerline.llm.web_archive import (
+    DICTIONARY_FRAME,
+    archived_records,
+    read_archives,
+    trained_dictionary,
+    warc_record,
+    write_archives,
+)
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, kept int"
 
@@ -95,6 +105,11 @@ def test_quality_profile_counts_and_verdict(spark):
         ("jane (dot) doe at example dot ch, joe at example dot com dot br", [("email", "jane (dot) doe at example dot ch"), ("email", "joe at example dot com dot br")]),
         ("found at example.com; at one point it rained, at that point in time", []),
         ("dot at " * 30_000, []),
+        ("ask jane@example[.]com or 10.0.0[.]1", [("email", "jane@example[.]com"), ("ip", "10.0.0[.]1")]),
+        ("the host 192 dot 168 dot 1 dot 10 is down", [("ip", "192 dot 168 dot 1 dot 10")]),
+        ("write jane@exαmple.com", [("email", "jane@exαmple.com")]),
+        ("she looked at google dot com, so meet at noon dot com", []),
+        ("1 point 5 or 2 point 3, up 10 dot 20 dot 30", []),
         ("jоe@exаmple.com", [("email", "jоe@exаmple.com")]),
         ("plus one five five five two one two three four five", [("phone", "plus one five five five two one two three four five")]),
         ("look at the dot com boom, un de la dos tres", []),
@@ -106,11 +121,40 @@ def test_identifiers_plain_and_disguised(text, found):
     assert [(KINDS[kind], text[start:end]) for kind, start, end in find_spans(text)[1]] == found
 
 
+def spans_by_pattern(text):
+    """The plain identifiers by the patterns that define them."""
+    found = [("email", m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        if all(int(part) <= 255 for part in m[0].split(".")):
+            found.append(("ip", m.span()))
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()][::-1]
+        total = sum(digits[::2]) + sum(d * 2 - 9 * (d > 4) for d in digits[1::2])
+        if 13 <= len(digits) <= 19 and total % 10 == 0:
+            found.append(("card", m.span()))
+    for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+        if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
+            found.append(("phone", m.span()))
+    return found
+
+
+def test_plain_identifiers_equal_their_patterns():
+    rng, kinds = random.Random(8), set()
+    for alphabet in ("a@.-", "0129.", "0123456789 -", "+0123456789 ().-", "a1@.+ 25-_%é"):
+        for _ in range(2_000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(1, 60)))
+            wanted = spans_by_pattern(text)
+            assert [(KINDS[kind], (start, end)) for kind, start, end in find_spans(text)[0]] == wanted, text
+            kinds.update(kind for kind, _ in wanted)
+    assert kinds == set(KINDS)
+
+
 def test_masking_keeps_columns_and_nulls(spark):
     table = documents(spark, ["to a@b.cc and +49 171 5552028", None, "", "clean"])
     masked = mask_personal_data(table).orderBy("doc_id").collect()
     assert [row.text for row in masked] == ["to [EMAIL] and [PHONE]", None, "", "clean"]
     assert mask_personal_data(table).columns == table.columns
+    assert mask_personal_data(table.drop("n_chars")).columns == table.drop("n_chars").columns
     assert [row.spans for row in personal_data_in(table).orderBy("doc_id").collect()] == ["email:3:9,phone:14:29", "", "", ""]
 
 
@@ -281,5 +325,20 @@ def test_archives_hold_every_page(spark, tmp_path):
         _, _, kind, refers_to, size, digest, payload = stored[key]
         assert (size, digest) == (len(data), b32encode(sha1(data).digest()).decode())
         assert (kind, refers_to, payload) == (("response", None, data) if holder in (key, None) else ("revisit", holder, b""))
+    path = archives.first().path.removeprefix("file:")
+    with open(path, "rb") as stored_file:  # as it is on disk: the dictionary's frame first, not packed once more
+        assert struct.unpack("<I", stored_file.read(4)) == (DICTIONARY_FRAME,)
     assert read_archives(archives).count() == 62
+    assert {row.page_id: row.payload_digest for row in read_archives(archives).collect()} == {k: stored[k][5] for k in stored}
     assert read_archives(write_archives(table.limit(0), str(tmp_path / "none"))).count() == 0
+
+
+def test_payload_that_differs_from_its_header_is_refused(tmp_path):
+    """A made-up record whose header gives another text's digest."""
+    record = warc_record(1, "http://h/1", b"stored", 6, sha1(b"meant!").hexdigest(), None, "2024-01-01T00:00:00Z")
+    dictionary = trained_dictionary([record])
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    path = tmp_path / "wrong.warc.zst"
+    path.write_bytes(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary + compressor.compress(record))
+    with pytest.raises(ValueError, match="page 1 .* differs"):
+        list(archived_records(str(path)))
