@@ -277,10 +277,27 @@ def document_components(spark: SparkSession, lake_folder: str) -> DataFrame:
 
 
 def keep_one_per_component(documents: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group of similar ones, columns unchanged.
+    """One document of each group of similar ones, columns unchanged.
 
-    Documents without a doc_id stay.
+    That with the smallest doc_id stays; one without any comes last. Documents
+    are told apart by id and text, so a different text under the id of a copy
+    stays. Of rows that repeat both, one stays. Null and blank texts are
+    similar to nothing and all stay.
     """
-    found = jaccard_components(documents)
-    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return documents.join(copies, documents["doc_id"] == copies["copy_id"], "left_anti")
+    row_key = F.xxhash64(documents["doc_id"], documents["text"])
+    names = documents.select(row_key.alias("row_key"), F.col("doc_id").alias("name")).distinct()
+    found = jaccard_components(documents.select(row_key.alias("doc_id"), "text")).where("n_shingles > 0")
+    members = staged(
+        found.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("n")).join(names, "row_key"),
+        "similar-documents",
+    )
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("name").isNull(), "name", "row_key")).getField("row_key").alias("first_key")
+    )
+    stays = F.col("row_key") == F.col("first_key")
+    judged = members.join(first, members["row_key"] == first["first_key"], "left")
+    others = judged.where(F.col("first_key").isNull() | (F.col("n") > 1)).select("row_key")
+    repeated = judged.where(stays & (F.col("n") > 1)).select("row_key")
+    once = documents.join(others, row_key == others["row_key"], "left_anti")
+    one_of_repeated = documents.join(repeated, row_key == repeated["row_key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionAll(one_of_repeated)

@@ -111,6 +111,14 @@ def test_text_components_equal_brute_force(spark):
     assert jaccard_components(table.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, copies without an id, and different texts under one id."""
+    first, second = (" ".join(f"{stem}{k}" for k in range(30)) for stem in "ab")
+    rows = [(1, first), (1, first), (2, first), (None, first), (2, second), (None, second), (3, None), (3, None), (4, " ")]
+    kept = keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, second), (3, None), (3, None), (4, " ")], key=str)
+
+
 def test_tree_walk_finds_all_similar_sets():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 30, rng.integers(1, 25))) for _ in range(120)]
