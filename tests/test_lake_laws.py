@@ -12,7 +12,6 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans.billing import billing_run
 from ledgerline.plans.closing import close_months, ledger_report, posted_months, read_ledger
