@@ -2,17 +2,22 @@
 
 A rolling hash picks trigger positions from the bytes around them, which cuts
 every text into phrases such that equal passages are cut alike. A phrase holds
-all passages that share its trigger. Phrases that occur again are repeats as a
-whole; this settles copied text without looking inside. Of the different
-phrases around one trigger, the dictionary, all suffixes are sorted, which
-brings equal passages together. The parse, the phrases in corpus order, tells
-which of them came first.
+all passages that share its trigger, and no passage is longer than a phrase,
+so the parse is needed only as the order of phrases in the corpus. Of equal
+phrases the first one stays; this settles copied text without looking inside.
+Different phrases around one trigger are the dictionary. They are cut once
+more, into parts whose passages share their middle, and the suffixes of parts
+with the same middle are sorted, which brings equal passages together.
+
+Only what stays is sent back to its text: however often a passage occurs, it
+has one first place, so text copied everywhere meets in no single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,8 +31,10 @@ PASSAGE = 100
 #: Bytes whose hash can make a trigger; every passage holds one among its first PASSAGE - TRIGGER + 1 positions.
 TRIGGER = 32
 CHOICES = PASSAGE - TRIGGER + 1
-#: Triggers with more phrases than this are compared passage by passage instead of in one task.
-CROWDED = 50_000
+#: Passages of a part start at most this far apart; it divides CHOICES.
+PART = 23
+#: Bytes that all passages of a part share.
+MIDDLE = PASSAGE - PART + 1
 CHUNK_BYTES = 4_000_000
 # A phrase's place in its text: start, number of passages and a checksum of the text, which tells texts with one doc_id apart.
 COUNT_BITS, CHECK_BITS = 7, 20
@@ -54,15 +61,12 @@ class Hashes:
         return [mixed((sums[w:] - sums[:-w]) * self.down[: len(data) + 1 - w]) for w in widths]
 
 
-def parse(data: np.ndarray, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases of a text as trigger hash, first passage start and number of passages.
+def parse(triggers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases of a text of ``PASSAGE`` bytes or more as trigger position, first passage start and number of passages.
 
     The trigger of a passage is the smallest hash among its first ``CHOICES``
     positions, leftmost if equal, so it depends on the passage alone.
     """
-    if len(data) < PASSAGE:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    (triggers,) = hashes.of(data, TRIGGER)
     lowest = (triggers & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(triggers), dtype=np.uint64)
     width = 1
     while 2 * width <= CHOICES:
@@ -71,7 +75,7 @@ def parse(data: np.ndarray, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.
     lowest = np.minimum(lowest[: len(lowest) - CHOICES + width], lowest[CHOICES - width :])
     chosen = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    return triggers[chosen[starts]], starts, np.diff(starts, append=len(chosen))
+    return chosen[starts], starts, np.diff(starts, append=len(chosen))
 
 
 def _check(text: bytes) -> int:
@@ -96,56 +100,71 @@ def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held = [], 0
         for key, text in zip(batch.doc_key, batch.text, strict=True):
             text = (text or "").encode()
-            data = np.frombuffer(text, np.uint8)
-            triggers, starts, counts = parse(data, hashes)
-            if not len(starts):
+            if len(text) < PASSAGE:
                 continue
-            first, last = starts, starts + counts - 1
-            (passages,) = hashes.of(data, PASSAGE)
-            phrase = mixed(passages[first] + counts.astype(np.uint64)) ^ passages[last]
+            triggers, passages = hashes.of(np.frombuffer(text, np.uint8), TRIGGER, PASSAGE)
+            chosen, starts, counts = parse(triggers)
+            phrase = mixed(passages[starts] + counts.astype(np.uint64)) ^ passages[starts + counts - 1]
             place = _place(starts, counts, _check(text))
-            parts.append((np.full(len(starts), key), triggers.view(np.int64), phrase.view(np.int64), place))
+            parts.append((np.full(len(starts), key), triggers[chosen].view(np.int64), phrase.view(np.int64), place))
             held += len(starts)
             if held > 200_000:
-                yield _frame(parts)
+                yield _first_of_each(parts)
                 parts, held = [], 0
         if parts:
-            yield _frame(parts)
-
-
-def _frame(parts: list[tuple]) -> pd.DataFrame:
-    names = ["doc_key", "trigger", "phrase", "place"]
-    return pd.DataFrame({name: np.concatenate(side) for name, side in zip(names, zip(*parts, strict=True), strict=True)})
-
-
-def _cut(single: bool):
-    """The bytes of wanted phrases, or the hashes of each of their passages."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = Hashes()
-        for batch in batches:
-            for key, text, places in zip(batch.doc_key, batch.text, batch.places, strict=True):
-                text = (text or "").encode()
-                data, check = np.frombuffer(text, np.uint8), _check(text)
-                starts, counts = _own_places(places, check)
-                if not len(starts):
-                    continue
-                if single:
-                    (passages,) = hashes.of(data, PASSAGE)
-                    every = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, counts, strict=True)])
-                    found = pd.DataFrame({"trigger": passages[every].view(np.int64), "place": _place(every, 1, check)})
-                else:
-                    triggers, firsts, _ = parse(data, hashes)
-                    found = pd.DataFrame(
-                        {
-                            "trigger": triggers[np.searchsorted(firsts, starts)].view(np.int64),
-                            "place": _place(starts, counts, check),
-                            "bytes": [text[s : s + n + PASSAGE - 1] for s, n in zip(starts, counts, strict=True)],
-                        }
-                    )
-                yield found.assign(doc_key=key)
-
-    return cut
+            yield _first_of_each(parts)
+
+
+def _first_of_each(parts: list[tuple]) -> pd.DataFrame:
+    """The first place of every phrase among these texts, so that copies are not shuffled one by one."""
+    key, trigger, phrase, place = (np.concatenate(side) for side in zip(*parts, strict=True))
+    order = np.lexsort((place, key, phrase))
+    order = order[np.diff(phrase[order], prepend=~phrase[order[0]]) != 0]
+    return pd.DataFrame({"doc_key": key[order], "trigger": trigger[order], "phrase": phrase[order], "place": place[order]})
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The wanted phrases, cut where a passage's distance to the trigger passes a multiple of ``PART``.
+
+    Equal passages are equally far from their trigger, so they fall in parts
+    with the same middle.
+    """
+    hashes = Hashes()
+    for batch in batches:
+        found, held = [], 0
+        for key, text, places in zip(batch.doc_key, batch.text, batch.places, strict=True):
+            text = (text or "").encode()
+            check = _check(text)
+            starts, counts = _own_places(places, check)
+            if not len(starts):
+                continue
+            triggers, middles = hashes.of(np.frombuffer(text, np.uint8), TRIGGER, MIDDLE)
+            chosen, firsts, _ = parse(triggers)
+            # The last start a part can have is where the shared middle begins.
+            last = chosen[np.searchsorted(firsts, starts)][:, None] - np.arange(0, CHOICES, PART)
+            begin = np.maximum(starts[:, None], last - PART + 1)
+            size = np.minimum((starts + counts)[:, None], last + 1) - begin
+            last, begin, size = last[size > 0], begin[size > 0], size[size > 0]
+            cut = [text[b : b + n + PASSAGE - 1] for b, n in zip(begin.tolist(), size.tolist(), strict=True)]
+            found.append((np.full(len(cut), key), middles[last].view(np.int64), _place(begin, size, check), cut))
+            held += len(cut)
+            if held > 20_000:
+                yield _frame(found)
+                found, held = [], 0
+        if found:
+            yield _frame(found)
+
+
+def _frame(found: list[tuple]) -> pd.DataFrame:
+    key, middle, place, cut = zip(*found, strict=True)
+    return pd.DataFrame(
+        {
+            "doc_key": np.concatenate(key),
+            "middle": np.concatenate(middle),
+            "place": np.concatenate(place),
+            "bytes": list(chain.from_iterable(cut)),
+        }
+    )
 
 
 def equal_passages(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,13 +191,13 @@ def equal_passages(phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return owner, start, np.unique(pairs, return_inverse=True)[1]
 
 
-def _later_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Places of passages that also stand in an earlier phrase; phrases come by trigger, then corpus order."""
+def _first_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Places of passages that stand in no earlier part; parts come by middle, then corpus order."""
     held = None
     for batch in batches:
         rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        last = rows.trigger.iloc[-1] if len(rows) else None
-        ready = rows.trigger != last
+        last = rows.middle.iloc[-1] if len(rows) else None
+        ready = rows.middle != last
         if rows.bytes.map(len).sum() < CHUNK_BYTES or not ready.any():
             held = rows
             continue
@@ -189,36 +208,45 @@ def _later_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _settled(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.drop_duplicates(["trigger", "doc_key", "place"])
+    rows = rows.drop_duplicates(["middle", "doc_key", "place"])
+    shared = rows.duplicated("middle", keep=False)
+    # Passages of one part all differ, since their distances to the trigger do.
+    alone, rows = rows.loc[~shared, ["doc_key", "place"]], rows[shared]
+    if not len(rows):
+        return alone
     owner, start, rank = equal_passages(rows.bytes.to_list())
-    first = np.zeros(len(rank), bool)
-    first[np.unique(rank, return_index=True)[1]] = True
-    owner, start = owner[~first], start[~first]
+    first = np.unique(rank, return_index=True)[1]
+    first.sort()
+    owner, start = owner[first], start[first]
     opens = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
     counts = np.diff(opens, append=len(owner))
     place = rows.place.to_numpy()[owner[opens]]
     begins = (place >> (COUNT_BITS + CHECK_BITS)) + start[opens]
-    return pd.DataFrame(
-        {
-            "doc_key": rows.doc_key.to_numpy()[owner[opens]],
-            "place": _place(begins, counts, place & ((1 << CHECK_BITS) - 1)),
-        }
-    )
+    kept = {
+        "doc_key": rows.doc_key.to_numpy()[owner[opens]],
+        "place": _place(begins, counts, place & ((1 << CHECK_BITS) - 1)),
+    }
+    return pd.concat([alone, pd.DataFrame(kept)], ignore_index=True)
 
 
 def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text less its repeated passages, with the number of bytes and runs removed."""
+    """Each text less the passages that have no first place in it, with the number of bytes and runs removed."""
     for batch in batches:
         rows = []
         for text, places in zip(batch.text, batch.places, strict=True):
             text = (text or "").encode()
-            if places is None or not len(places):
+            if len(text) < PASSAGE:
                 rows.append((len(text), 0, 0, text))
                 continue
-            starts, counts = _own_places(places, _check(text))
-            edges = np.zeros(len(text) + 1, np.int64)
+            starts, counts = _own_places([] if places is None else places, _check(text))
+            edges = np.zeros(len(text) - PASSAGE + 2, np.int64)
             np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + counts + PASSAGE - 1, -1)
+            np.add.at(edges, starts + counts, -1)
+            # Runs of repeated passages: where each begins, and the passage after its end.
+            turns = np.flatnonzero(np.diff(np.cumsum(edges[:-1]) == 0, prepend=False, append=False))
+            edges = np.zeros(len(text) + 1, np.int64)
+            np.add.at(edges, turns[::2], 1)
+            np.add.at(edges, turns[1::2] + PASSAGE - 1, -1)
             removed = np.cumsum(edges[:-1]) > 0
             runs = np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1)
             rows.append((len(text), int(removed.sum()), runs, np.frombuffer(text, np.uint8)[~removed].tobytes()))
@@ -238,40 +266,31 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(-(2**63))).cast("long").alias("doc_key"), "doc_id", "text")
     trigger = Window.partitionBy("trigger")
-    marks = staged(
+    same = Window.partitionBy("trigger", "phrase").orderBy("doc_key", "place")
+    firsts = staged(
         texts.select("doc_key", "text")
         .mapInPandas(_phrases, "doc_key long, trigger long, phrase long, place long")
         .repartition("trigger")
-        .withColumn("rank", F.rank().over(Window.partitionBy("trigger", "phrase").orderBy("doc_key", "place")))
+        .withColumn("nth", F.row_number().over(same))
+        .where("nth = 1")
         .withColumn("varied", F.min("phrase").over(trigger) != F.max("phrase").over(trigger))
-        .withColumn("crowded", F.sum((F.col("rank") == 1).cast("int")).over(trigger) > CROWDED)
-        .where("rank > 1 or varied")
-        .select("doc_key", "place", (F.col("rank") > 1).alias("whole"), "crowded"),
-        "phrase-marks",
+        .select("doc_key", "place", "varied"),
+        "first-phrases",
     )
 
-    def wanted(condition: str) -> DataFrame:
-        places = marks.where(condition).groupBy("doc_key").agg(F.collect_list("place").alias("places"))
-        # The texts are shuffled once for all joins.
-        return texts.join(places.hint("merge"), "doc_key")
+    def by_text(found: DataFrame) -> DataFrame:
+        # The texts are shuffled once for both joins.
+        return found.groupBy("doc_key").agg(F.collect_list("place").alias("places")).hint("merge")
 
     within = (
-        wanted("not whole and not crowded")
-        .mapInPandas(_cut(single=False), "trigger long, place long, bytes binary, doc_key long")
-        .repartition("trigger")
-        .sortWithinPartitions("trigger", "doc_key", "place")
-        .mapInPandas(_later_passages, "doc_key long, place long")
-    )
-    singly = (
-        wanted("not whole and crowded")
-        .mapInPandas(_cut(single=True), "trigger long, place long, doc_key long")
-        .withColumn("rank", F.rank().over(Window.partitionBy("trigger").orderBy("doc_key", "place")))
-        .where("rank > 1")
-        .select("doc_key", "place")
+        texts.join(by_text(firsts.where("varied")), "doc_key")
+        .mapInPandas(_parts, "doc_key long, middle long, place long, bytes binary")
+        .repartition("middle")
+        .sortWithinPartitions("middle", "doc_key", "place")
+        .mapInPandas(_first_passages, "doc_key long, place long")
     )
-    removed = marks.where("whole").select("doc_key", "place").unionByName(within).unionByName(singly)
-    places = removed.groupBy("doc_key").agg(F.collect_list("place").alias("places"))
-    return texts.join(places.hint("merge"), "doc_key", "left").mapInPandas(
+    places = by_text(firsts.where("not varied").select("doc_key", "place").unionByName(within))
+    return texts.join(places, "doc_key", "left").mapInPandas(
         _without_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

@@ -145,9 +145,9 @@ def without_repeats(rows, length=100):
     return out
 
 
-@pytest.mark.parametrize("crowded", [0, 50_000])
-def test_repeated_passages_equal_brute_force(spark, monkeypatch, crowded):
-    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
+@pytest.mark.parametrize("chunk", [1_000, 4_000_000])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, chunk):
+    monkeypatch.setattr(repeated_passages, "CHUNK_BYTES", chunk)
     rng = random.Random(9)
 
     def prose(n):
@@ -162,3 +162,14 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, crowded):
     assert remove_repeated_passages(table.limit(0)).count() == 0
     again = remove_repeated_passages(table.where("doc_id = 35").union(table.where("doc_id = 35"))).collect()
     assert [row.n_removed for row in again] == [0, 0]
+
+
+@pytest.mark.parametrize("length", [40, 85, 99, 100, 130])
+def test_a_line_that_most_texts_share_between_different_words(spark, length):
+    rng = random.Random(length)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(length))
+    sides = ["".join(rng.choice("xyz") for _ in range(rng.choice([1, 2, 70]))) for _ in range(120)]
+    rows = [(k, side + line + rng.choice(sides)) for k, side in enumerate(sides)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = remove_repeated_passages(table).withColumn("kept", F.sha2("kept", 256)).collect()
+    assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, row.kept) for row in found} == without_repeats(rows)
