@@ -31,8 +31,11 @@ from ledgerline.plans import (
     lifecycle,
     moments,
     payments,
+    profile,
     quality,
+    refunds,
     release,
+    retries,
     revenue,
     subscriptions,
     warehouse,
@@ -407,6 +410,12 @@ def sample_transactions_by_product(spark: SparkSession, root: str) -> DataFrame:
     return approximate.sample_transactions_by_product(LakeTables(spark, root).charges())
 
 
+def column_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and blank values, distinct values and range of every column of the source tables."""
+    t = LakeTables(spark, root)
+    return profile.column_profile_report({name: t.read(name) for name in profile.PROFILED})
+
+
 # --- cleaning ----------------------------------------------------------------
 
 def clean_decimal_comma(spark: SparkSession, root: str) -> DataFrame:
@@ -477,6 +486,18 @@ def billing_run(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1
     return billing.billing_run(spark, *tables, fresh_folder(spark, "billing-run"), as_of)
 
 
+def refund_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Proposes refunds for paid charges that bought only days already paid for."""
+    t = LakeTables(spark, root)
+    return refunds.propose_refunds(spark, t.charges(), t.tariffs(), fresh_folder(spark, "refund-proposals"))
+
+
+def retry_results_by_step(spark: SparkSession, root: str) -> DataFrame:
+    """Which ladder step was tried after a declined charge, and how often it was paid."""
+    t = LakeTables(spark, root)
+    return retries.retry_results_by_step(t.charges(), t.tariffs())
+
+
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Builds the star schema of charges and returns its fact table."""
     return warehouse.build_warehouse(spark, LakeTables(spark, root), fresh_folder(spark, "warehouse"))

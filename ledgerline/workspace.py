@@ -41,12 +41,23 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def table_versions(spark: SparkSession, folder: str) -> tuple[str | None, str]:
-    """(path of the newest complete version, path for the next one) of a table
-    kept as numbered folders; a version that was never finished is skipped."""
+def _versions(spark: SparkSession, folder: str) -> tuple[list[str], int]:
+    """Paths of the complete versions, oldest first, and the highest number in use."""
     fs, root = file_system(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
     numbers = sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6}", name))
     paths = [f"{folder.rstrip('/')}/v{number:06d}" for number in numbers]
     complete = [path for path in paths if fs.exists(file_system(spark, f"{path}/_SUCCESS")[1])]
-    return (complete[-1] if complete else None), f"{folder.rstrip('/')}/v{(numbers[-1] if numbers else 0) + 1:06d}"
+    return complete, numbers[-1] if numbers else 0
+
+
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all finished versions of a table kept as numbered folders, oldest first."""
+    return _versions(spark, folder)[0]
+
+
+def table_versions(spark: SparkSession, folder: str) -> tuple[str | None, str]:
+    """(path of the newest complete version, path for the next one) of a table
+    kept as numbered folders; a version that was never finished is skipped."""
+    complete, last = _versions(spark, folder)
+    return (complete[-1] if complete else None), f"{folder.rstrip('/')}/v{last + 1:06d}"

@@ -15,7 +15,10 @@ from ledgerline.plans import (
     lifecycle,
     moments,
     payments,
+    profile,
     quality,
+    refunds,
+    retries,
     revenue,
     subscriptions,
     warehouse,
@@ -76,6 +79,9 @@ CASES = [
     (runs.parallel_access_by_user, moments.PARALLEL_ACCESS_BY_USER_SQL),
     (runs.month_end_close, closing.LEDGER_REPORT_SQL),
     (runs.billing_run, billing.BILLING_RUN_SQL),
+    (runs.refund_proposals, refunds.REFUND_PROPOSALS_SQL),
+    (runs.retry_results_by_step, retries.RETRY_RESULTS_BY_STEP_SQL),
+    (runs.column_profile_report, profile.COLUMN_PROFILE_SQL),
     (runs.build_warehouse, warehouse.CHARGE_FACTS_SQL),
     (runs.filter_active, subscriptions.FILTER_ACTIVE_SQL),
     (runs.filter_cancelled, subscriptions.FILTER_CANCELLED_SQL),
