@@ -23,6 +23,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_LONGEST_REPEAT = 100
 CHUNK_WORDS = 100_000
+#: Common prefixes are compared symbol by symbol, for all suffixes at once, up to this length.
+SHORT = 32
 
 PROFILE = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -33,26 +35,47 @@ PROFILE = (
 def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of an integer sequence and the common prefix length of neighbours.
 
-    Prefix doubling: ranks of passages of 1, 2, 4, ... symbols until all differ.
-    The kept ranks then give each common prefix from the longest step down.
+    Prefix doubling: ranks of passages of 1, 2, 4, ... symbols until all
+    differ. Only the last ranks are kept, so memory grows with the sequence alone.
+    """
+    n, width = len(symbols), 1
+    rank = np.unique(symbols, return_inverse=True)[1]
+    while rank.max(initial=0) + 1 < n:
+        pairs = rank * np.int64(n + 1)
+        pairs[: max(0, n - width)] += rank[width:] + 1
+        rank, width = np.unique(pairs, return_inverse=True)[1], 2 * width
+    order = np.argsort(rank, kind="stable")
+    return order, common_prefixes(symbols, order)
+
+
+def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Length of the common prefix of each two neighbours in suffix order.
+
+    Where a suffix and the one sorted before it follow equal symbols, their
+    common prefix is that of the suffix one symbol earlier, less one. Only the
+    others are compared, which takes n log n steps in all, however long they are.
     """
     n = len(symbols)
-    ranks = [np.unique(symbols, return_inverse=True)[1]]
-    while ranks[-1].max(initial=0) + 1 < n:
-        width = 1 << (len(ranks) - 1)
-        after = np.zeros(n, np.int64)
-        after[: max(0, n - width)] = ranks[-1][width:] + 1
-        ranks.append(np.unique(ranks[-1] * np.int64(n + 1) + after, return_inverse=True)[1])
-    order = np.argsort(ranks[-1], kind="stable")
-    left, right = order[:-1], order[1:]
-    common = np.zeros(max(0, n - 1), np.int64)
-    for level in range(len(ranks) - 1, -1, -1):
-        a, b = left + common, right + common
-        inside = (a < n) & (b < n)
-        rank = ranks[level]
-        same = inside & (rank[np.where(inside, a, 0)] == rank[np.where(inside, b, 0)])
-        common += same * (1 << level)
-    return order, common
+    before = np.full(n, -1)
+    before[order[1:]] = order[:-1]
+    compared = np.ones(n, bool)
+    compared[1:] = (before[1:] < 1) | (symbols[:-1] != symbols[before[1:] - 1])
+    length = np.zeros(n, np.int64)
+    open_ends = np.flatnonzero(compared & (before >= 0))
+    for step in range(SHORT):
+        open_ends = open_ends[np.maximum(open_ends, before[open_ends]) + step < n]
+        open_ends = open_ends[symbols[open_ends + step] == symbols[before[open_ends] + step]]
+        length[open_ends] = step + 1
+    for at in open_ends.tolist():
+        other, same, size = int(before[at]), SHORT, SHORT
+        while size:
+            size = min(size, n - same - max(at, other))
+            differ = symbols[at + same : at + same + size] != symbols[other + same : other + same + size]
+            first = int(differ.argmax()) if differ.any() else size
+            same, size = same + first, 2 * size if first == size else 0
+        length[at] = same
+    last = np.maximum.accumulate(np.where(compared, np.arange(n), 0))
+    return (length[last] - (np.arange(n) - last))[order[1:]]
 
 
 def repeated_words(texts: list[np.ndarray], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +112,6 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-
 def quality_profile(text: Column) -> Column:
     """Struct of repetition measures and the verdict for a text column (see ``PROFILE``).
 

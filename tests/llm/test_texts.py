@@ -54,8 +54,9 @@ def documents(spark, texts):
 
 def test_suffix_order_and_common_prefixes():
     rng = np.random.default_rng(2)
-    for n in (1, 2, 50, 200):
-        symbols = rng.integers(0, 3, n)
+    plain = [rng.integers(0, 3, n) for n in (0, 1, 2, 50, 200)]
+    block = rng.integers(0, 50, 90)
+    for symbols in [*plain, np.zeros(300, np.int64), np.arange(600) % 7, np.concatenate([block, [1], block, [2], block[5:]])]:
         order, common = suffix_order(symbols)
         suffixes = [symbols[k:].tolist() for k in order]
         assert suffixes == sorted(suffixes)
