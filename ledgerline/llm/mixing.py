@@ -10,6 +10,7 @@ however small the most wanted cell is.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,7 +52,8 @@ def _described(documents: DataFrame) -> DataFrame:
 def tempered_targets(cells: DataFrame, margin: str, power: float = TEMPERING) -> DataFrame:
     """(margin, target) with each category's token share raised to ``power`` and scaled to one."""
     totals = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-    return totals.select(margin, (F.col("part") / F.sum("part").over(Window.partitionBy())).alias("target"))
+    whole = totals.agg(F.sum("part")).first()[0]
+    return totals.select(margin, F.try_divide("part", F.lit(whole).cast("double")).alias("target"))
 
 
 def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,7 +61,7 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
 
     ``cells`` has one row per combination with its ``tokens``. Cells without
     tokens or target get no weight. If targets contradict each other, the
-    weights of the last sweep are returned.
+    weights of the last sweep are returned, with a warning that names the gap.
     """
     state = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for margin, shares in targets.items():
@@ -79,8 +81,11 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
         worst = gaps[0]
         for gap in gaps[1:]:
             worst = worst.unionByName(gap)
-        if (worst.agg(F.max("gap")).first()[0] or 0) <= TOLERANCE:
+        left = worst.agg(F.max("gap")).first()[0] or 0
+        if left <= TOLERANCE:
             break
+    else:
+        warnings.warn(f"The targets can't all be met: a share is off by {left:.2g}", stacklevel=2)
     return state.drop(*(f"{margin}_target" for margin in targets))
 
 
@@ -93,8 +98,8 @@ def _drawn(documents: DataFrame, targets: Mapping[str, DataFrame] | None) -> Dat
     described = _described(documents)
     cells = staged(described.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     targets = targets or {margin: tempered_targets(cells, margin) for margin in MARGINS}
-    everything = Window.partitionBy()
-    factor = F.col("weight") * F.sum("tokens").over(everything) / F.col("tokens")
+    whole = cells.agg(F.sum("tokens")).first()[0]
+    factor = F.col("weight") * F.lit(whole).cast("double") / F.col("tokens")
     factors = staged(raked(cells, targets).select(*MARGINS, factor.alias("factor")), "factors")
     wanted = F.when(F.col("tokens") > 0, F.coalesce("factor", F.lit(0.0))).otherwise(0.0)
     uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))

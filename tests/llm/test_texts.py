@@ -173,6 +173,18 @@ def test_raking_meets_every_margin(spark):
         assert dict(result.groupBy(margin).agg(F.sum("weight")).collect()) == pytest.approx(shares, abs=1e-5)
 
 
+def test_targets_that_contradict_each_other_are_reported(spark):
+    cells = spark.createDataFrame([("x", "p", 5), ("y", "q", 5)], "source string, lang string, tokens long")
+    wanted = {"source": {"x": 0.9, "y": 0.1}, "lang": {"p": 0.5, "q": 0.5}}
+    targets = {m: spark.createDataFrame([*shares.items()], f"{m} string, target double") for m, shares in wanted.items()}
+    with pytest.warns(UserWarning, match="off by 0.4"):
+        assert raked(cells, targets).count() == 2
+
+
+def test_documents_without_words_are_not_mixed(spark):
+    assert [row.kept for row in mixing_plan(documents(spark, ["", None, " "])).collect()] == [False] * 3
+
+
 def test_mixing_draws_by_probability(spark):
     table = documents(spark, [f"word{k} and more" for k in range(600)] + [None, ""])
     plan = mixing_plan(table).collect()
