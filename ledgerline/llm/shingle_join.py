@@ -4,7 +4,7 @@ Documents with equal shingle sets form one class. A class that holds more
 shingles of its own than a similar partner could lack is out, which leaves
 the few documents that share most of their text. Their sets are ordered from
 rare to frequent shingles; similar sets share a shingle among the first ones,
-so grouping by those gives the candidates. Inside a candidate group the sets
+so each set is compared with those that share one of them. Inside a candidate group the sets
 form a prefix tree in frequent-first order: all queries walk it together, the
 overlap of a path is computed once for every set below it, and a subtree is
 left when its remaining lengths cannot reach the needed overlap.
@@ -189,6 +189,20 @@ def _join_blocks(percent: int):
     return join
 
 
+def candidate_groups(ordered: DataFrame, percent: int) -> DataFrame:
+    """(set_key, component): groups such that any two similar sets share at least one.
+
+    ``ordered`` holds each set's shingles from rare to frequent. Similar sets
+    share one of their first shingles, and every shingle sends its holders to
+    the group of the smallest of them. A group is thus one set and those that
+    share a rare shingle with it; chains of such sets are not united.
+    """
+    n_first = F.size("ordered") - least_overlap(percent).cast("int") + 1
+    first = ordered.select("set_key", F.explode(F.slice("ordered", F.lit(1), n_first)).alias("shingle"))
+    centres = first.groupBy("shingle").agg(F.min("set_key").alias("component"), F.count("*").alias("n")).where("n > 1")
+    return first.join(centres, "shingle").select("set_key", "component").distinct()
+
+
 def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets, from (set_key, n_shingles, shingle) rows."""
     ordered = staged(
@@ -200,12 +214,7 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         .where(F.size("ordered") >= least_overlap(percent)),
         "ordered-sets",
     )
-    n_first = F.size("ordered") - least_overlap(percent).cast("int") + 1
-    first = ordered.select("set_key", F.explode(F.slice("ordered", F.lit(1), n_first)).alias("shingle"))
-    centres = first.groupBy("shingle").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(first.join(centres, "shingle").select(F.col("set_key").alias("a"), "b"))
-
-    members = ordered.join(candidates.withColumnRenamed("node", "set_key"), "set_key")
+    members = ordered.join(candidate_groups(ordered, percent), "set_key")
     blocks = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("ordered")) / BLOCK_SHINGLES)).alias("blocks")
     )
@@ -296,8 +305,9 @@ def keep_one_per_component(documents: DataFrame) -> DataFrame:
     )
     stays = F.col("row_key") == F.col("first_key")
     judged = members.join(first, members["row_key"] == first["first_key"], "left")
-    others = judged.where(F.col("first_key").isNull() | (F.col("n") > 1)).select("row_key")
-    repeated = judged.where(stays & (F.col("n") > 1)).select("row_key")
+    # Tables of their own, so that Spark knows their sizes and moves no texts where they are small.
+    others = staged(judged.where(F.col("first_key").isNull() | (F.col("n") > 1)).select("row_key"), "not-kept-whole")
+    repeated = staged(judged.where(stays & (F.col("n") > 1)).select("row_key"), "repeated-rows")
     once = documents.join(others, row_key == others["row_key"], "left_anti")
     one_of_repeated = documents.join(repeated, row_key == repeated["row_key"], "left_semi").dropDuplicates(["doc_id", "text"])
     return once.unionAll(one_of_repeated)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import repeated_passages
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.repeated_passages import remove_repeated_passages
-from ledgerline.llm.shingle_join import jaccard_components, keep_one_per_component, tree_links
+from ledgerline.llm.shingle_join import candidate_groups, jaccard_components, keep_one_per_component, tree_links
 from ledgerline.llm.vector_links import vector_components
 
 
@@ -119,6 +119,17 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, second), (3, None), (3, None), (4, " ")], key=str)
 
 
+def test_texts_sharing_paragraphs_in_a_chain_form_no_large_group(spark):
+    """Each set shares half of itself with the next one, a third of their union: too little for a link."""
+    rows = [(k, 20, list(range(10 * k, 10 * k + 20))) for k in range(60)]
+    groups = candidate_groups(spark.createDataFrame(rows, "set_key long, n_shingles long, ordered array<long>"), 40).collect()
+    members = {}
+    for key, group in groups:
+        members.setdefault(group, set()).add(key)
+    assert max(map(len, members.values())) <= 3
+    assert all(any({k, k + 1} <= group for group in members.values()) for k in range(59))
+
+
 def test_tree_walk_finds_all_similar_sets():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 30, rng.integers(1, 25))) for _ in range(120)]
