@@ -72,6 +72,11 @@ def test_spread_join_equals_a_plain_join(spark, how):
     assert "owner#" in join and "_slice#" in join
 
 
+def test_spread_join_never_sends_the_repeated_lookup_whole(spark):
+    spread = spread_join(spark.range(500), spark.range(400), ["id"], "id", "left")
+    assert "Broadcast" not in spread._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spread_join_refuses_joins_that_repeat_lookup_rows(spark):
     with pytest.raises(ValueError):
         spread_join(spark.range(3), spark.range(3), ["id"], "id", "full")
