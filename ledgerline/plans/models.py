@@ -127,7 +127,8 @@ def churn_propensity_model(
     started = subscriptions.where(F.col("subscribed_on") <= F.lit(observed))
     past = materialise(
         churn_features(started, charges, users, observed)
-        .join(ended, "subscription_id")
+        # As many rows as there are subscriptions: merged, never sent whole to every executor.
+        .join(ended.hint("merge"), "subscription_id")
         .withColumn("holdout", holdout_flag("subscription_id"))
     )
     active = churn_features(subscriptions.where(F.col("cancelled_on").isNull()), charges, users, snapshot_day)
