@@ -16,6 +16,7 @@ def land_files_stream(
     lake_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Appends every record of the extract files matching ``landing_glob`` to
     the lake table at ``lake_path``, typed with ``folder``'s layout and tagged
@@ -24,6 +25,10 @@ def land_files_stream(
     The file source remembers which files it has read and the Parquet sink
     commits each batch once (both in ``checkpoint`` and the sink's log), so
     after a stop and restart every file is landed exactly once.
+
+    With ``available_now`` the query lands the files that are there and ends.
+    It lists the folder once for that; a query that keeps running lists it again
+    and again, which is slow once many files have arrived.
     """
     text = (
         spark.readStream.schema(text_schema(folder))
@@ -35,6 +40,7 @@ def land_files_stream(
     return (
         type_extract(text, folder)
         .writeStream.outputMode("append")
+        .trigger(**({"availableNow": True} if available_now else {"processingTime": "0 seconds"}))
         .format("parquet")
         .option("path", lake_path)
         .option("checkpointLocation", checkpoint)

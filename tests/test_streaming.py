@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from ledgerline.streaming import charges as charge_streams
 from ledgerline.streaming import updates as update_streams
+from ledgerline.streaming.landing import land_files_stream, landed_per_file
 from ledgerline.workspace import table_versions
 
 SCHEMA = (
@@ -57,6 +58,19 @@ def test_dedupe_and_daily_revenue_across_restart(spark, tmp_path):
     assert totals == [(d1, 1, 2, Decimal("14.98")), (d2, 1, 1, Decimal("7.49"))]
 
 
+def test_landing_what_is_there_ends_and_goes_on_later(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in (1, 2, 3):
+        (tmp_path / "in" / f"{number}.csv").write_text("header\n" + ";".join("1" * 7) + "\n" * number)
+        if number > 1:
+            query = land_files_stream(
+                spark, str(tmp_path / "in" / "*.csv"), "transactions", str(tmp_path / "lake"), str(tmp_path / "cp"), available_now=True
+            )
+            assert query.awaitTermination(60)
+    landed = landed_per_file(spark, str(tmp_path / "lake")).collect()
+    assert sorted((row.source_path[-5:], row.landed) for row in landed) == [("1.csv", 1), ("2.csv", 1), ("3.csv", 1)]
+
+
 def test_compacted_totals_equal_all_batches(spark, tmp_path):
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     batches = [[_charge(1, d1), _charge(2, d2)], [_charge(3, d1)], [_charge(4, d1), _charge(5, d2)], [_charge(6, d1)]]
