@@ -12,7 +12,7 @@ from ledgerline.operators.relational import (
     sort_lookup_sized,
     top_k,
 )
-from ledgerline.operators.spread import spread_join
+from ledgerline.operators.spread import dealt, spread_join
 from ledgerline.operators.subscribers import (
     with_user_key,
     join_subscribers,
@@ -43,6 +43,7 @@ __all__ = [
     "money",
     "count_non_null",
     "distinct_of",
+    "dealt",
     "spread_join",
     "sum_by",
     "window_share",

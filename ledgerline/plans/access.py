@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
-from ledgerline.operators import clean_tariffs, money, price_charges, with_user_key
+from ledgerline.operators import clean_tariffs, dealt, money, price_charges, with_user_key
 from ledgerline.plans.calendar import month_series
 
 
@@ -26,16 +26,17 @@ def paid_access(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
     return paid.select("subscription_id", "product_id", "step", "transacted_on").join(ladder, ["product_id", "step"])
 
 
-def subscription_access_periods(charges: DataFrame, tariffs: DataFrame) -> DataFrame:
+def subscription_access_periods(charges: DataFrame, tariffs: DataFrame, lots: int | None = None) -> DataFrame:
     """Unbroken runs of days with access -> (subscription_id, product_id,
     access_from, access_until, charges). Days bought twice count once, and runs
-    that touch without a free day between them are one."""
+    that touch without a free day between them are one. ``lots`` is the number of tasks for large tables."""
     bought = (
-        paid_access(charges, tariffs)
+        dealt(paid_access(charges, tariffs), lots, "subscription_id", "product_id", "transacted_on")
         .groupBy("subscription_id", "product_id", F.col("transacted_on").alias("first_day"))
         .agg(F.max(F.expr("date_add(transacted_on, days - 1)")).alias("last_day"), F.count(F.lit(1)).alias("n"))
     )
-    return unbroken_periods(bought, ["subscription_id", "product_id"])
+    keys = ["subscription_id", "product_id"]
+    return unbroken_periods(dealt(bought, lots, *keys), keys)
 
 
 def unbroken_periods(bought: DataFrame, keys: list[str]) -> DataFrame:
