@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start
-from ledgerline.operators import join_payment_methods, sort_lookup_sized, window_share, with_user_key
+from ledgerline.operators import dealt, join_payment_methods, sort_lookup_sized, window_share, with_user_key
 from ledgerline.plans.plain_sql import CHARGES
 
 
@@ -88,7 +88,7 @@ def preferred_method_by_user(charges: DataFrame, subscriptions: DataFrame, metho
     ).join(lookup, "method_id", "inner").select("user_id", "method_id", "method_name", "uses", "total")
 
 
-def failed_charge_recovery(charges: DataFrame, window_days: int = 7) -> DataFrame:
+def failed_charge_recovery(charges: DataFrame, window_days: int = 7, lots: int | None = None) -> DataFrame:
     """Share of declined charges followed by a paid charge on the same
     subscription within ``window_days`` days (both ends included), per product
     -> (product_id, declined, recovered, recovery_rate).
@@ -97,10 +97,11 @@ def failed_charge_recovery(charges: DataFrame, window_days: int = 7) -> DataFram
     declines and whether any was paid; a range window over the following
     ``window_days`` days of the same subscription, all products included,
     tells whether a day's declines were recovered. Even a subscription billed
-    many times a day stays a small window partition.
+    many times a day stays a small window partition. ``lots`` is the number of
+    tasks for large tables.
     """
     days = (
-        charges.where(F.col("transacted_on").isNotNull())
+        dealt(charges.where(F.col("transacted_on").isNotNull()), lots, "subscription_id", "transacted_on", "product_id")
         .groupBy("subscription_id", "transacted_on", "product_id")
         .agg(
             F.max((F.col("transaction_status") == 1).cast("int")).alias("paid"),
@@ -114,7 +115,8 @@ def failed_charge_recovery(charges: DataFrame, window_days: int = 7) -> DataFram
     )
     recovered = (F.max("paid").over(ahead) > 0) & F.col("subscription_id").isNotNull()
     out = (
-        days.withColumn("recovered", recovered)
+        dealt(days, lots, "subscription_id")
+        .withColumn("recovered", recovered)
         .where("declined > 0")
         .groupBy("product_id")
         .agg(

@@ -24,7 +24,7 @@ def test_tasks_for_charges_grow_with_the_table(spark, sf001, small_lots):
     assert sorted(t.charges().select("transaction_id").collect()) == before
 
 
-@pytest.mark.parametrize("report", [runs.subscription_access_periods])
+@pytest.mark.parametrize("report", [runs.subscription_access_periods, runs.failed_charge_recovery])
 def test_reports_on_large_tables_are_the_same(spark, sf001, small_lots, report):
     before = sorted(report(spark, sf001).collect(), key=str)
     small_lots()
