@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline import runs, workspace
+from ledgerline.streaming import attempts
 from ledgerline.tables import LakeTables
 
 
@@ -29,3 +30,18 @@ def test_reports_on_large_tables_are_the_same(spark, sf001, small_lots, report):
     before = sorted(report(spark, sf001).collect(), key=str)
     small_lots()
     assert sorted(report(spark, sf001).collect(), key=str) == before
+
+
+def test_charge_bursts_of_a_large_table_are_the_same(spark, sf001, small_lots, tmp_path):
+    path = str(tmp_path / "attempts")
+    days = LakeTables(spark, sf001).charges().selectExpr(
+        "subscription_id", "to_date(recorded_at) AS day", "struct(recorded_at, transaction_id, transaction_status) AS attempt"
+    )
+    days.groupBy("subscription_id", "day").agg({"attempt": "collect_set"}).toDF(*attempts.ATTEMPT_KEYS, "attempts").selectExpr(
+        "*", "0 AS batch_id"
+    ).write.partitionBy("batch_id").parquet(path)
+    before = sorted(attempts.read_charge_bursts(spark, path).collect(), key=str)
+    small_lots()
+    dealt = attempts.read_charge_bursts(spark, path)
+    assert dealt.rdd.getNumPartitions() == workspace.lots_of(spark, path) > spark.sparkContext.defaultParallelism
+    assert before and sorted(dealt.collect(), key=str) == before
