@@ -4,6 +4,7 @@ query stopped and restarted in between."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import re
 from decimal import Decimal
@@ -11,6 +12,7 @@ from decimal import Decimal
 from ledgerline.streaming import charges as charge_streams
 from ledgerline.streaming import updates as update_streams
 from ledgerline.streaming.landing import land_files_stream, landed_per_file
+from ledgerline.streaming.state import STATE_ON_DISK
 from ledgerline.workspace import table_versions
 
 SCHEMA = (
@@ -138,3 +140,48 @@ def test_hourly_revenue_emits_closed_windows_only(spark, tmp_path):
          lambda s: charge_streams.hourly_revenue_stream(s, tariffs, str(tmp_path / "hourly"), str(tmp_path / "cp"), lateness="1 hour"))
     got = sorted((r.window_start.hour, r.transaction_count, r.revenue) for r in spark.read.parquet(str(tmp_path / "hourly")).collect())
     assert got == [(10, 2, Decimal("5.00")), (11, 1, Decimal("2.50"))]
+
+
+def _dedupe(tmp_path):
+    return lambda s: charge_streams.dedupe_charges_stream(s, str(tmp_path / "lake"), str(tmp_path / "cp"))
+
+
+def _state_files(tmp_path, ending):
+    return glob.glob(str(tmp_path / "cp" / "state" / "**" / f"*.{ending}"), recursive=True)
+
+
+def test_seen_charges_are_remembered_on_disk(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    _run(spark, tmp_path, [[_charge(1, day)], [_charge(1, day), _charge(2, day)]], _dedupe(tmp_path))
+    assert sorted(r.transaction_id for r in spark.read.parquet(str(tmp_path / "lake")).collect()) == [1, 2]
+    assert _state_files(tmp_path, "zip") and not _state_files(tmp_path, "delta")
+    assert all(spark.conf.get(name, None) is None for name in STATE_ON_DISK)
+
+
+def test_a_stream_that_kept_its_state_in_memory_goes_on(spark, tmp_path):
+    day, name = dt.date(2024, 1, 1), "spark.sql.streaming.stateStore.providerClass"
+    begin, starts = _dedupe(tmp_path), []
+
+    def start(stream):
+        if not starts:
+            spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+        try:
+            starts.append(begin(stream))
+        finally:
+            spark.conf.unset(name)
+        return starts[-1]
+
+    source = tmp_path / "source"
+    source.mkdir()
+    _arrive(spark, [_charge(1, day)], str(source), 0)
+    stream = charge_streams.read_charge_stream(spark, f"{source}/*", spark.createDataFrame([], SCHEMA).schema)
+    for batch in ([_charge(3, day)], [_charge(1, day), _charge(2, day)]):
+        query = start(stream)
+        query.processAllAvailable()
+        query.stop()
+        _arrive(spark, batch, str(source), len(starts))
+    query = start(stream)
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(r.transaction_id for r in spark.read.parquet(str(tmp_path / "lake")).collect()) == [1, 2, 3]
+    assert _state_files(tmp_path, "delta")
