@@ -45,27 +45,33 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def _classifier(categorical: list[str], numeric: list[str]) -> Pipeline:
+def _classifier(categorical: list[str], numeric: list[str], **training) -> Pipeline:
     encoded = [f"{c}_vec" for c in categorical]
     return Pipeline(
         stages=[
             OneHotEncoder(inputCols=categorical, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + numeric, outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, **training),
         ]
     )
 
 
-def _fit_and_score(rows: DataFrame, id_column: str, categorical: list[str], numeric: list[str]):
-    """Trains on the non-holdout rows with a label; returns (model, holdout AUC)."""
+def counted(rows: DataFrame, columns: list[str], name: str = "alike") -> DataFrame:
+    """Each different combination of ``columns`` once, with the number of rows that hold it."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias(name))
+
+
+def _fit_and_score(rows: DataFrame, categorical: list[str], numeric: list[str], **weight):
+    """Trains on the non-holdout rows with a label; returns (model, holdout AUC).
+    ``weightCol`` names the column that tells how many rows each one stands for."""
     labelled = rows.where(F.col("label").isNotNull())
     train = labelled.where(~F.col("holdout"))
     test = labelled.where(F.col("holdout"))
-    model = _classifier(categorical, numeric).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC").evaluate(
-        model.transform(test)
-    )
+    model = _classifier(categorical, numeric, **weight).fit(train)
+    auc = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", **weight
+    ).evaluate(model.transform(test))
     return model, auc
 
 
@@ -134,7 +140,7 @@ def churn_propensity_model(
     active = churn_features(subscriptions.where(F.col("cancelled_on").isNull()), charges, users, snapshot_day)
     ages = Imputer(inputCols=["age"], outputCols=["age_filled"], strategy="median").fit(past)
     numeric = ["days_since_start", "charges", "declines", "reversals", "declined_share", "age_filled"]
-    model, auc = _fit_and_score(ages.transform(past), "subscription_id", ["product"], numeric)
+    model, auc = _fit_and_score(ages.transform(past), ["product"], numeric)
     return model.transform(ages.transform(active)).select(
         "subscription_id",
         "product_id",
@@ -194,7 +200,11 @@ def payment_decline_model(charges: DataFrame, subscriptions: DataFrame) -> DataF
     )
     rows = materialise(rows)
     categorical = ["method", "product", "ladder_step", "subscription_product"]
-    model, auc = _fit_and_score(rows, "transaction_id", categorical, ["prior_attempts", "prior_declines", "prior_decline_share"])
+    numeric = ["prior_attempts", "prior_declines", "prior_decline_share"]
+    # Training goes over its rows many times, so attempts with equal features are one row with their number as weight.
+    # The scaler knows no weights, but the regression standardises by weight whatever scale it is given.
+    alike = materialise(counted(rows, [*categorical, *numeric, "label", "holdout"]))
+    model, auc = _fit_and_score(alike, categorical, numeric, weightCol="alike")
     return model.transform(rows).select(
         "transaction_id",
         F.col("label").cast("boolean").alias("declined"),

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerline import runs
@@ -88,3 +89,24 @@ def test_segments_cover_every_user_reproducibly(spark, sf001):
     sizes = Counter(first.values())
     assert 2 <= len(sizes) <= 4
     assert min(sizes.values()) >= 0.01 * users
+
+
+def test_rows_counted_once_train_the_same_model(spark):
+    # Made-up attempts: few different features, each held by many rows.
+    rows = spark.range(4000).selectExpr(
+        "id % 3 AS kind",
+        "CAST(id % 7 AS double) AS tries",
+        "CAST(xxhash64(id) % 5 > id % 3 AS double) AS label",
+        "id % 5 = 0 AS holdout",
+    )
+    alike = models.counted(rows, rows.columns)
+    assert alike.count() < 100
+    plain, plain_auc = models._fit_and_score(rows, ["kind"], ["tries"])
+    weighted, auc = models._fit_and_score(alike, ["kind"], ["tries"], weightCol="alike")
+    chances = [
+        [r.p for r in m.transform(rows.select("kind", "tries").distinct()).orderBy("kind", "tries").select(
+            vector_to_array("probability")[1].alias("p")).collect()]
+        for m in (plain, weighted)
+    ]
+    assert chances[1] == pytest.approx(chances[0], abs=1e-4)
+    assert auc == pytest.approx(plain_auc, abs=1e-6)
