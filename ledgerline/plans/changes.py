@@ -77,8 +77,14 @@ def as_merge_target(subscriptions: DataFrame) -> DataFrame:
 
 
 def unknown_subscription_updates(updates: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Updates whose subscription_id is not in the subscription table (rejects)."""
-    return spread_join(updates, subscriptions.select("subscription_id"), ["subscription_id"], "update_id", "left_anti")
+    """Updates whose subscription_id is not in the subscription table (rejects).
+
+    Each id is looked up once, however many updates name it; a missing id is unknown."""
+    unknown = updates.select("subscription_id").distinct().join(
+        subscriptions.select("subscription_id"), "subscription_id", "left_anti"
+    )
+    same_id = F.col("u.subscription_id").eqNullSafe(F.col("unknown.subscription_id"))
+    return updates.alias("u").join(unknown.alias("unknown"), same_id, "left_semi")
 
 
 def apply_subscription_updates(subscriptions: DataFrame, updates: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from ledgerline.functions.dates import wall_clock
 
 from ledgerline.operators.pricing import clean_tariffs
 from ledgerline.plans.changes import as_merge_target, merge_subscription_updates, unknown_subscription_updates
-from ledgerline.plans.quality import good_records, quarantine_bad_records
+from ledgerline.plans.quality import bad_part, good_part, validate_extract_records
 from ledgerline.plans.revenue import revenue_by_product
 from ledgerline.sources.lake import csv_options, read_csv_text, sink_csv, write_charges_by_month
 from ledgerline.workspace import file_system
@@ -159,8 +160,13 @@ def validate_extracts(spark: SparkSession, extract_lines: DataFrame, quarantine_
     """Splits raw extract records: bad ones go to ``quarantine_path``, good
     ones to ``validated_path``, partitioned by source folder. Both replace
     earlier output. Returns the quarantine table as written."""
-    good_records(extract_lines).write.mode("overwrite").partitionBy("folder").parquet(validated_path)
-    quarantine_bad_records(extract_lines).write.mode("overwrite").parquet(quarantine_path)
+    # Both outputs read the records from disk, so that each record is checked once.
+    validated = validate_extract_records(extract_lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        good_part(validated).write.mode("overwrite").partitionBy("folder").parquet(validated_path)
+        bad_part(validated).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        validated.unpersist()
     return spark.read.parquet(quarantine_path)
 
 

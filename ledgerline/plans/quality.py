@@ -209,16 +209,24 @@ def validate_extract_records(lines: DataFrame) -> DataFrame:
     return records.select("file_name", "line_number", "line", "folder", reason.alias("reason"))
 
 
+def bad_part(validated: DataFrame) -> DataFrame:
+    """The bad ones of records from ``validate_extract_records``."""
+    return validated.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason", "line")
+
+
+def good_part(validated: DataFrame) -> DataFrame:
+    """The good ones of records from ``validate_extract_records``."""
+    return validated.where(F.col("reason").isNull()).drop("reason")
+
+
 def quarantine_bad_records(lines: DataFrame) -> DataFrame:
     """Bad extract records with their reason -> (file_name, line_number, reason, line)."""
-    return validate_extract_records(lines).where(F.col("reason").isNotNull()).select(
-        "file_name", "line_number", "reason", "line"
-    )
+    return bad_part(validate_extract_records(lines))
 
 
 def good_records(lines: DataFrame) -> DataFrame:
     """Extract records that pass validation -> (file_name, line_number, line, folder)."""
-    return validate_extract_records(lines).where(F.col("reason").isNull()).drop("reason")
+    return good_part(validate_extract_records(lines))
 
 
 def extract_file_summary(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ log and alert on what the night produced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, as_completed
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,25 @@ def _rows(spark: SparkSession, step: str, table: str, path: str) -> DataFrame:
     )
 
 
+#: Tables written at the same time: the cores that one leaves idle work on the others.
+TABLES_AT_ONCE = 4
+
+
+def write_tables(tables: dict[str, DataFrame], at_once: int = TABLES_AT_ONCE) -> None:
+    """Writes each DataFrame to its path, replacing earlier output, ``at_once`` of them at a time.
+
+    After a failure no further table is begun, and the failure is raised."""
+    with ThreadPoolExecutor(at_once) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(df.write.mode("overwrite").parquet), path) for path, df in tables.items()
+        ]
+        try:
+            for write in as_completed(writes):
+                write.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def batch_reports(
     subs: DataFrame, charges: DataFrame, users: DataFrame, tariffs: DataFrame, methods: DataFrame
 ) -> dict[str, DataFrame]:
@@ -131,10 +153,9 @@ def nightly_refresh(
     # The incremental load holds each transaction_id once, so it is read as is.
     charges = jobs.read_increments(spark, charges_path, state) if last_arrival else t.charges()
     reports = batch_reports(subs, charges, t.users(), t.tariffs(), t.payment_methods())
-    for name, df in reports.items():
-        path = f"{lake_root}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append(("report", name, path))
+    paths = {name: f"{lake_root}/reports/{name}" for name in reports}
+    write_tables({paths[name]: df for name, df in reports.items()})
+    written += [("report", name, path) for name, path in paths.items()]
 
     out = [_rows(spark, step, table, path) for step, table, path in written]
     result = out[0]
