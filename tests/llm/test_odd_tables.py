@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,25 @@ def test_stages(spark, documents, name, stage):
     assert rows and {tuple(row) for row in rows} <= whole
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "near_duplicates", "personal_data", "packed_sequences"])
+def test_stages_limit_the_bytes_of_a_batch(spark, documents, name):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch.text.str.len().sum()]})
+
+    long_texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+    spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+    try:
+        dict(corpus_pipeline.STAGES)[name](spark, documents, "")
+        found = [row.size for row in long_texts.mapInPandas(sizes, "size long").collect()]
+        assert sum(found) == 20_000_000 and max(found) < 5_000_000
+        spark.conf.set(corpus_pipeline.BATCH_BYTES, "1m")
+        dict(corpus_pipeline.STAGES)[name](spark, documents, "")
+        assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == "1m"
+    finally:
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+
+
 @pytest.mark.parametrize(
     "operator",
     [document_quality, jaccard_components, personal_data_in, mixing_plan, pack_documents, remove_repeated_passages],
